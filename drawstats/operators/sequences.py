@@ -28,8 +28,10 @@ def with_positions(clean: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
 
 
 def item_hits(positioned: DataFrame) -> DataFrame:
-    """Hits of every item: (series_id, item, pos, draw_id)."""
-    return positioned.select("series_id", "pos", "draw_id", F.explode("items").alias("item"))
+    """Hits of every item: (series_id, item, pos, draw_id), with N and K."""
+    return positioned.select(
+        "series_id", "pos", "draw_id", "universe_size", "draw_size", F.explode("items").alias("item")
+    )
 
 
 def waits(hits: DataFrame, keys: Sequence[str], block: int = DEFAULT_BLOCK) -> DataFrame:
