@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drawstats.functions.parsing import strip
 
@@ -12,7 +13,7 @@ from drawstats.functions.parsing import strip
 CONNECTING_WORDS = ["de", "da", "do", "dos"]
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode composed form (NFC), so decomposed accents compare equal.
 

@@ -33,12 +33,15 @@ REASONS = [
     "null_date",
 ]
 
-_EARLIEST = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+
+def _earliest():
+    """A timestamp before any landing, standing in for a null landed_at."""
+    return F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def landing_order() -> Column:
     """Sort key of a record's version: landed_at (nulls earliest), batch_id."""
-    return F.struct(F.coalesce(F.col("landed_at"), _EARLIEST).alias("t"), F.col("batch_id").alias("b"))
+    return F.struct(F.coalesce(F.col("landed_at"), _earliest()).alias("t"), F.col("batch_id").alias("b"))
 
 
 def current_records(draws: DataFrame) -> DataFrame:

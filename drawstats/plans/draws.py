@@ -11,7 +11,10 @@ from drawstats.operators import sequences as S
 from drawstats.plans.frequency import clean_history
 from drawstats.plans.sequences import positioned_history
 
-AWARDED = F.coalesce(F.col("winners_1"), F.lit(0)) > 0
+
+def awarded():
+    """A top-tier winner: winners_1 above 0, a null counting as none."""
+    return F.coalesce(F.col("winners_1"), F.lit(0)) > 0
 
 
 def select_draw_range(spark: SparkSession, base: str, count: int = 100) -> DataFrame:
@@ -22,14 +25,14 @@ def select_draw_range(spark: SparkSession, base: str, count: int = 100) -> DataF
 def award_status(spark: SparkSession, base: str) -> DataFrame:
     """Each clean draw flagged as awarded or as a rollover."""
     return clean_history(spark, base).select(
-        "series_id", "draw_id", AWARDED.alias("awarded"), (~AWARDED).alias("rollover")
+        "series_id", "draw_id", awarded().alias("awarded"), (~awarded()).alias("rollover")
     )
 
 
 def recent_awards(spark: SparkSession, base: str, count: int = 12) -> DataFrame:
     """Award flags of the clean draws among the last ``count`` draw ids."""
     return FR.last_ids(clean_history(spark, base), count).select(
-        "series_id", "draw_id", AWARDED.alias("awarded")
+        "series_id", "draw_id", awarded().alias("awarded")
     )
 
 
@@ -53,7 +56,7 @@ def history_summary(spark: SparkSession, base: str, after: int = 0) -> DataFrame
         F.coalesce(F.sum(F.when(later, F.coalesce(F.col("winners_1"), F.lit(0)))), F.lit(0))
         .cast("long")
         .alias("top_winners"),
-        F.count_if(later & AWARDED).alias("awarded"),
+        F.count_if(later & awarded()).alias("awarded"),
     )
 
 
@@ -61,9 +64,9 @@ def award_hit_rate(spark: SparkSession, base: str) -> DataFrame:
     """Award rate by the latest id and by the last award's position."""
     p = positioned_history(spark, base)
     agg = p.groupBy("series_id").agg(
-        F.count_if(AWARDED).alias("hits"),
+        F.count_if(awarded()).alias("hits"),
         F.max("draw_id").alias("_m"),
-        F.max(F.when(AWARDED, F.col("pos"))).alias("last_hit_pos"),
+        F.max(F.when(awarded(), F.col("pos"))).alias("last_hit_pos"),
     )
     return agg.select(
         "series_id",
