@@ -72,16 +72,12 @@ def expected_date(runs: DataFrame, series: DataFrame) -> DataFrame:
     return joined.withColumn("expected_date", expected)
 
 
-def _earliest():
-    """A timestamp before any landing, standing in for a null landed_at."""
-    return F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def stored_as_of(runs: DataFrame, clean: DataFrame) -> DataFrame:
     """Per run, the date of the largest-id clean draw landed by ``run_at``."""
-    landed = clean.select(
+    # A record with no landing time cannot be shown to have landed by a run.
+    landed = clean.filter(F.col("landed_at").isNotNull()).select(
         "series_id",
-        F.coalesce("landed_at", _earliest()).alias("_t"),
+        F.col("landed_at").alias("_t"),
         F.struct("draw_id", "draw_date").alias("_best"),
     ).withColumn("_day", F.to_date("_t"))
     per_day = landed.groupBy("series_id", "_day").agg(F.max("_best").alias("_best"))

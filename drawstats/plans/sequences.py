@@ -129,9 +129,10 @@ def ranked_streaks(spark: SparkSession, base: str) -> DataFrame:
         F.date_format("last_date", "dd-MM-yyyy").alias("last_date"),
         "length",
         "winners",
-        F.format_string(
-            "%.2f", F.round(F.col("winners").cast("decimal(38,6)") / F.col("length"), 2)
-        ).alias("per_draw"),
+        F.round(F.col("winners").cast("decimal(38,6)") / F.col("length"), 2)
+        .cast("decimal(38,2)")
+        .cast("string")
+        .alias("per_draw"),
     )
 
 
