@@ -2,16 +2,20 @@
 
 The chi-square upper tail runs on the JVM through Commons Math, which ships
 with Spark, so it stays out of Python.  The exact binomial test and the
-Clopper-Pearson interval have no Spark built-in; they are small scalar
-helpers evaluated in a pandas UDF on already reduced rows (one per item).
-The regularized incomplete beta function is the standard continued-fraction
-evaluation (modified Lentz), accurate to about 1e-14.
+Clopper-Pearson interval have no Spark built-in; they are numpy functions
+over whole arrays, evaluated in a pandas UDF on already reduced rows (one
+per item), so one Arrow batch is one set of vector operations.  The
+regularized incomplete beta function is the standard continued-fraction
+evaluation (modified Lentz), accurate to about 1e-14; searches over outcomes
+and quantiles are bisections run on every row of the batch at once.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,126 +38,183 @@ def chi2_upper_tail(statistic: Column, df: Column) -> Column:
 
 _EPS = 1e-15
 _TINY = 1e-300
+_lgamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+def _floats(*values):
+    return [np.atleast_1d(np.asarray(v, dtype=float)) for v in np.broadcast_arrays(*values)]
 
 
-def _betacf(a: float, b: float, x: float) -> float:
+def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Continued fraction of the incomplete beta function, element-wise.
+
+    Elements leave the working set as they converge, so a batch costs what
+    its elements need rather than what its slowest element needs.
+    """
     qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
+
+    def guard(v):
+        return np.where(np.abs(v) < _TINY, _TINY, v)
+
+    out = np.empty_like(x)
+    idx = np.arange(x.size)
+    c = np.ones_like(x)
+    d = 1.0 / guard(1.0 - qab * x / qap)
+    h = d.copy()
     for m in range(1, 100000):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
+        d = 1.0 / guard(1.0 + aa * d)
+        c = guard(1.0 + aa / c)
         h *= d * c
         aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
+        d = 1.0 / guard(1.0 + aa * d)
+        c = guard(1.0 + aa / c)
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-        + a * math.log(x) + b * math.log1p(-x)
+        done = np.abs(delta - 1.0) < _EPS
+        if done.any():
+            out[idx[done]] = h[done]
+            keep = ~done
+            if not keep.any():
+                return out
+            idx, a, b, x, c, d, h = idx[keep], a[keep], b[keep], x[keep], c[keep], d[keep], h[keep]
+            qab, qap, qam = a + b, a + 1.0, a - 1.0
+    out[idx] = h
+    return out
+
+
+def betainc(a, b, x) -> np.ndarray:
+    """Regularized incomplete beta I_x(a, b), element-wise."""
+    a, b, x = _floats(a, b, x)
+    inside = (x > 0.0) & (x < 1.0)
+    xs = np.where(inside, x, 0.5)
+    direct = xs < (a + 1.0) / (a + b + 2.0)
+    lbt = _lgamma(a + b) - _lgamma(a) - _lgamma(b) + a * np.log(xs) + b * np.log1p(-xs)
+    pa, pb, px = np.where(direct, a, b), np.where(direct, b, a), np.where(direct, xs, 1.0 - xs)
+    part = np.exp(lbt) * _betacf(pa, pb, px) / pa
+    value = np.where(direct, part, 1.0 - part)
+    return np.where(x <= 0.0, 0.0, np.where(x >= 1.0, 1.0, value))
+
+
+def binom_cdf(k, n, p) -> np.ndarray:
+    """P(X <= k) for X ~ Binomial(n, p), element-wise."""
+    k, n, p = _floats(k, n, p)
+    mid = (k >= 0) & (k < n)
+    tail = betainc(np.where(mid, n - k, 1.0), np.where(mid, k + 1, 1.0), 1.0 - p)
+    return np.where(k < 0, 0.0, np.where(k >= n, 1.0, tail))
+
+
+def binom_log_pmf(k, n, p) -> np.ndarray:
+    """log P(X = k) for X ~ Binomial(n, p), element-wise, for 0 < p < 1."""
+    k, n, p = _floats(k, n, p)
+    return (
+        _lgamma(n + 1) - _lgamma(k + 1) - _lgamma(n - k + 1)
+        + k * np.log(p) + (n - k) * np.log1p(-p)
     )
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
 
 
-def binom_cdf(k: int, n: int, p: float) -> float:
-    """P(X <= k) for X ~ Binomial(n, p)."""
-    if k < 0:
-        return 0.0
-    if k >= n:
-        return 1.0
-    return betainc(n - k, k + 1, 1.0 - p)
+def _first_true(lo: np.ndarray, hi: np.ndarray, ok) -> np.ndarray:
+    """Per element, the smallest i in lo..hi with ok(i); hi+1 if none.
 
+    ``ok`` must be monotone (false then true) over each element's range.
+    """
+    lo, hi = lo.copy(), hi.copy()
+    while True:
+        active = lo <= hi
+        if not active.any():
+            return lo
+        mid = np.where(active, (lo + hi) // 2, lo)
+        good = ok(mid)
+        hi = np.where(active & good, mid - 1, hi)
+        lo = np.where(active & ~good, mid + 1, lo)
+
+
+def binom_two_sided(x, n, p):
+    """Exact two-sided p-value: the mass of outcomes no likelier than x.
 
-def binom_log_pmf(k: int, n: int, p: float) -> float:
-    if p <= 0.0:
-        return 0.0 if k == 0 else -math.inf
-    if p >= 1.0:
-        return 0.0 if k == n else -math.inf
-    return (
-        math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
-        + k * math.log(p) + (n - k) * math.log1p(-p)
+    Outcomes count when their mass is at most mass(x) * (1 + 1e-7).  The
+    mass falls away from the mode on both sides, so the outcomes on the far
+    side of the mean form one tail, found by bisection instead of a pass
+    over 0..n.  Accepts scalars or arrays.
+    """
+    scalar = np.ndim(x) == 0 and np.ndim(n) == 0 and np.ndim(p) == 0
+    x, n, p = _floats(x, n, p)
+    x, n, p = np.atleast_1d(x), np.atleast_1d(n), np.atleast_1d(p)
+    inner = (n > 0) & (p > 0.0) & (p < 1.0)
+    ps = np.where(inner, p, 0.5)
+    ns = np.where(inner, n, 1.0)
+    xs = np.where(inner, np.clip(x, 0, ns), 0.0)
+    m = ns * ps
+    limit = binom_log_pmf(xs, ns, ps) + math.log1p(1e-7)
+    below = xs < m
+
+    # x below the mean: the far tail is first..n, outcomes above the mean.
+    first = _first_true(
+        np.ceil(m), ns.copy(), lambda i: binom_log_pmf(i, ns, ps) <= limit
     )
+    low_side = binom_cdf(xs, ns, ps) + (1.0 - binom_cdf(first - 1, ns, ps))
+    # x above the mean: the far tail is 0..y-1, outcomes below the mean.
+    y = _first_true(
+        np.zeros_like(ns), np.floor(m), lambda i: binom_log_pmf(i, ns, ps) > limit
+    )
+    high_side = binom_cdf(y - 1, ns, ps) + (1.0 - binom_cdf(xs - 1, ns, ps))
 
-
-def _first_at_most(lo: int, hi: int, ok) -> int:
-    """Smallest i in lo..hi with ok(i), for ok monotone false..true; hi+1 if none."""
-    while lo <= hi:
-        mid = (lo + hi) // 2
-        if ok(mid):
-            hi = mid - 1
-        else:
-            lo = mid + 1
-    return lo
+    value = np.clip(np.where(below, low_side, high_side), 0.0, 1.0)
+    value = np.where(xs == m, 1.0, value)
+    edge = np.where(p <= 0.0, (x == 0).astype(float), (x == n).astype(float))
+    value = np.where(n <= 0, 1.0, np.where(inner, value, edge))
+    return float(value[0]) if scalar else value
 
 
-def binom_two_sided(x: int, n: int, p: float) -> float:
-    """Exact two-sided p-value: the mass of outcomes no likelier than x.
+def _beta_quantile(q: float, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The q-quantile of Beta(a, b): Newton steps kept inside a bisection bracket.
 
-    Outcomes count when their mass is at most mass(x) * (1 + 1e-7).  The
-    mass falls away from the mode on both sides, so the outcomes on the far
-    side form one tail, found by bisection instead of a pass over 0..n.
+    The start is the normal approximation; a step that leaves the bracket
+    is replaced by halving it, so every element converges.
     """
-    if n <= 0:
-        return 1.0
-    if p <= 0.0:
-        return 1.0 if x == 0 else 0.0
-    if p >= 1.0:
-        return 1.0 if x == n else 0.0
-    m = n * p
-    if x == m:
-        return 1.0
-    limit = binom_log_pmf(x, n, p) + math.log1p(1e-7)
-    if x < m:
-        start = math.ceil(m)
-        first = _first_at_most(start, n, lambda i: binom_log_pmf(i, n, p) <= limit)
-        y = n - first + 1
-        value = binom_cdf(x, n, p) + (1.0 - binom_cdf(n - y, n, p))
-    else:
-        end = math.floor(m)
-        # Outcomes 0..end with small mass form a prefix 0..y-1.
-        last_small = _first_at_most(0, end, lambda i: binom_log_pmf(i, n, p) > limit) - 1
-        y = last_small + 1
-        value = binom_cdf(y - 1, n, p) + (1.0 - binom_cdf(x - 1, n, p))
-    return min(1.0, max(0.0, value))
-
-
-def _beta_quantile(q: float, a: float, b: float) -> float:
-    lo, hi = 0.0, 1.0
+    lbeta = _lgamma(a) + _lgamma(b) - _lgamma(a + b)
+    z = math.sqrt(2.0) * _erfinv(2.0 * q - 1.0)
+    mean = a / (a + b)
+    sd = np.sqrt(a * b / ((a + b) ** 2 * (a + b + 1.0)))
+    lo, hi = np.zeros_like(a), np.ones_like(a)
+    t = np.clip(mean + z * sd, 1e-12, 1.0 - 1e-12)
+    done = np.zeros(t.shape, dtype=bool)
     for _ in range(200):
-        mid = (lo + hi) / 2
-        if betainc(a, b, mid) < q:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-15:
+        f = betainc(a, b, t) - q
+        lo, hi = np.where(f < 0, t, lo), np.where(f < 0, hi, t)
+        dens = np.exp((a - 1.0) * np.log(t) + (b - 1.0) * np.log1p(-t) - lbeta)
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            step = t - f / dens
+        bad = ~np.isfinite(step) | (step < lo) | (step > hi)
+        nxt = np.where(bad, (lo + hi) / 2, step)
+        done |= (np.abs(nxt - t) <= 1e-13 * t) | (hi - lo < 1e-15) | (f == 0)
+        t = np.where(done, t, nxt)
+        if done.all():
+            break
+    return t
+
+
+def _erfinv(y: float) -> float:
+    """Inverse error function of a scalar, by Newton steps on math.erf."""
+    x = 0.0
+    for _ in range(100):
+        err = math.erf(x) - y
+        x -= err / (2.0 / math.sqrt(math.pi) * math.exp(-x * x))
+        if abs(err) < 1e-16:
             break
-    return (lo + hi) / 2
+    return x
 
 
-def clopper_pearson(x: int, n: int, level: float = 0.95) -> tuple[float, float]:
-    """Exact confidence interval for a binomial proportion."""
+def clopper_pearson(x, n, level: float = 0.95):
+    """Exact confidence interval for a binomial proportion; scalars or arrays."""
+    scalar = np.ndim(x) == 0 and np.ndim(n) == 0
+    x, n = (np.atleast_1d(v) for v in _floats(x, n))
     alpha = 1.0 - level
-    low = 0.0 if x == 0 else _beta_quantile(alpha / 2, x, n - x + 1)
-    high = 1.0 if x == n else _beta_quantile(1 - alpha / 2, x + 1, n - x)
+    low = _beta_quantile(alpha / 2, np.maximum(x, 1.0), np.maximum(n - x + 1, 1.0))
+    high = _beta_quantile(1 - alpha / 2, x + 1, np.maximum(n - x, 1.0))
+    low = np.where(x <= 0, 0.0, low)
+    high = np.where(x >= n, 1.0, high)
+    if scalar:
+        return float(low[0]), float(high[0])
     return low, high

@@ -93,11 +93,11 @@ _BINOM = T.StructType(
 
 @F.pandas_udf(_BINOM)
 def _binomial(x: pd.Series, n: pd.Series, p: pd.Series) -> pd.DataFrame:
-    rows = []
-    for xi, ni, pi in zip(x, n, p):
-        lo, hi = clopper_pearson(int(xi), int(ni))
-        rows.append((binom_two_sided(int(xi), int(ni), float(pi)), lo, hi))
-    return pd.DataFrame(rows, columns=["p_value", "ci_low", "ci_high"])
+    xs, ns, ps = (s.to_numpy(dtype=float) for s in (x, n, p))
+    low, high = clopper_pearson(xs, ns)
+    return pd.DataFrame(
+        {"p_value": binom_two_sided(xs, ns, ps), "ci_low": low, "ci_high": high}
+    )
 
 
 def binomial(summary: DataFrame, p: Column) -> DataFrame:
