@@ -89,7 +89,7 @@ def clean_draws(draws: DataFrame, series: DataFrame) -> DataFrame:
     """Current, valid draws with items in ascending order, plus N and K."""
     current = with_series(current_records(draws), series)
     ok = rule_failure(F.col("universe_size"), F.col("draw_size")).isNull()
-    return current.filter(ok).withColumn("items", F.array_sort("items"))
+    return current.filter(ok).withColumn("items", F.sort_array("items"))
 
 
 def record_reasons(draws: DataFrame, series: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def pack(
     keys = list(keys)
     blk = F.floor((F.col("pos") - 1) / F.lit(block)).cast("long")
     per_block = hits.groupBy(*keys, blk.alias("_blk")).agg(
-        F.array_sort(F.collect_list("pos")).alias("_hits")
+        F.sort_array(F.collect_list("pos")).alias("_hits")
     )
     blocks = lengths.select(
         *keys,
@@ -66,7 +66,7 @@ def pack(
     )
     joined = text.groupBy(*keys).agg(
         F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("_blk", "_text"))), lambda s: s["_text"]),
+            F.transform(F.sort_array(F.collect_list(F.struct("_blk", "_text"))), lambda s: s["_text"]),
             "",
         ).alias("bits")
     )

@@ -33,25 +33,30 @@ def indicator(items: Column, universe_size: Column) -> Column:
 def value_runs(sorted_items: Column) -> Column:
     """Maximal runs of consecutive integers in an ascending array.
 
-    Returns array<struct<first_item:int, length:int>> in item order.
+    Returns array<struct<first_item:int, length:int>> in item order.  Run
+    starts and run ends are found independently (an item starts a run when
+    its predecessor is not one less, and ends one when its successor is not
+    one more); the k-th start pairs with the k-th end.  Every lambda reads
+    the items by position only, so a draw costs a few passes over its items.
     """
     n = F.size(sorted_items)
+    positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
     starts = F.filter(
-        F.sequence(F.lit(1), n),
-        lambda i: (i == 1) | (F.element_at(sorted_items, i) != F.element_at(sorted_items, F.greatest(i - 1, F.lit(1))) + 1),
+        positions,
+        lambda i: (i == 1) | (F.element_at(sorted_items, F.greatest(i - 1, F.lit(1))) + 1 != F.element_at(sorted_items, i)),
     )
-    return F.when(
-        n > 0,
-        F.transform(
-            starts,
-            lambda s, j: F.struct(
-                F.element_at(sorted_items, s).alias("first_item"),
-                (
-                    F.when(j + 1 < F.size(starts), F.element_at(starts, j + 2)).otherwise(n + 1) - s
-                ).cast("int").alias("length"),
-            ),
+    ends = F.filter(
+        positions,
+        lambda i: (i == n) | (F.element_at(sorted_items, F.least(i + 1, n)) != F.element_at(sorted_items, i) + 1),
+    )
+    runs = F.zip_with(
+        starts,
+        ends,
+        lambda s, e: F.struct(
+            F.element_at(sorted_items, s).alias("first_item"), (e - s + 1).cast("int").alias("length")
         ),
-    ).otherwise(F.array().cast("array<struct<first_item:int,length:int>>"))
+    )
+    return F.when(n > 0, runs).otherwise(F.array().cast("array<struct<first_item:int,length:int>>"))
 
 
 def run_lengths(runs: Column) -> Column:

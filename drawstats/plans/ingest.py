@@ -196,7 +196,7 @@ def new_file_draws(spark: SparkSession, base: str, store: str | None = None) ->
     h = History(spark, base)
     checked = parsed_lines(spark, base, strict=False).withColumn("reason", line_failure())
     valid = checked.filter(F.col("reason").isNull()).withColumn(
-        "items", F.array_sort("items")
+        "items", F.sort_array("items")
     )
     best = _one_per_draw(valid, F.struct("file_name", "line_no"))
     stored = History(spark, store) if store else h

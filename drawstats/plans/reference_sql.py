@@ -313,6 +313,111 @@ WHERE reason IS NOT NULL GROUP BY series_id, reason
 """.format(validate=VALIDATE_DRAWS_SQL)
 
 # Jobs with a reference statement, by job name.
+ITEM_STATUS_SQL = CLEAN_HISTORY_CTE + """,
+ext AS (
+    SELECT series_id, max(draw_id) AS m, max(universe_size) AS n, max(draw_size) AS k
+    FROM clean GROUP BY series_id
+),
+grid AS (
+    SELECT series_id, m, n, k, unnest(range(1, n + 1))::INTEGER AS item FROM ext
+),
+per_item AS (
+    SELECT series_id, item, count(*) AS f, max(draw_id) AS last FROM occ GROUP BY ALL
+),
+prev AS (
+    SELECT o.series_id, o.item FROM occ o JOIN ext e USING (series_id) WHERE o.draw_id = e.m - 1
+)
+SELECT g.series_id, g.item,
+       CASE WHEN g.k IS NOT NULL AND coalesce(p.f, 0) * g.n < g.m * g.k
+                 AND (g.m - coalesce(p.last, 0)) * g.k >= g.n THEN 'atypical'
+            WHEN g.m - coalesce(p.last, 0) = 0 THEN
+                 CASE WHEN EXISTS (SELECT 1 FROM prev q WHERE q.series_id = g.series_id AND q.item = g.item)
+                      THEN 'repeat' ELSE 'drawn' END
+            ELSE 'none' END AS status
+FROM grid g LEFT JOIN per_item p USING (series_id, item)
+"""
+
+# Item statistics at every clean draw a of the last 100 draw ids, counting
+# every clean draw with id <= a, and the running peak of latency from the
+# first draw of the range.
+TIMELINE_CTE = CLEAN_HISTORY_CTE + """,
+ext AS (
+    SELECT series_id, max(draw_id) AS m, max(universe_size) AS n, max(draw_size) AS k
+    FROM clean GROUP BY series_id
+),
+snap AS (
+    SELECT c.series_id, c.draw_id AS a, c.winners_1, e.n, e.k
+    FROM clean c JOIN ext e USING (series_id) WHERE c.draw_id >= greatest(1, e.m - 99)
+),
+grid AS (
+    SELECT series_id, a, winners_1, n, k, unnest(range(1, n + 1))::INTEGER AS item FROM snap
+),
+tl AS (
+    SELECT g.series_id, g.a AS as_of, g.item, g.winners_1, g.n, g.k,
+           count(o.draw_id) AS f, coalesce(max(o.draw_id), 0) AS last
+    FROM grid g LEFT JOIN occ o
+      ON o.series_id = g.series_id AND o.item = g.item AND o.draw_id <= g.a
+    GROUP BY ALL
+),
+timeline AS (
+    SELECT series_id, as_of, item, f::BIGINT AS frequency, (as_of - last)::BIGINT AS latency,
+           CASE WHEN k IS NULL THEN NULL ELSE f * n < as_of * k AND (as_of - last) * k >= n END AS atypical,
+           max(as_of - last) OVER (PARTITION BY series_id, item ORDER BY as_of
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS peak_latency,
+           coalesce(winners_1, 0) <= 0 AS rollover
+    FROM tl
+)
+"""
+
+ITEM_TIMELINE_SQL = TIMELINE_CTE + """
+SELECT series_id, as_of, item, frequency, latency, atypical FROM timeline
+"""
+
+PEAK_LATENCY_SQL = TIMELINE_CTE + """
+SELECT series_id, as_of, item, peak_latency FROM timeline
+"""
+
+HISTORY_REPLAY_SQL = TIMELINE_CTE + """
+SELECT series_id, as_of, item, frequency, latency, atypical, peak_latency, rollover FROM timeline
+"""
+
+# Maximal runs of consecutive item values inside each clean draw: items of a
+# run share item - (rank of the item in its draw).
+VALUE_RUNS_CTE = CLEAN_HISTORY_CTE + """,
+ranked AS (
+    SELECT series_id, draw_id, universe_size, item,
+           item - row_number() OVER (PARTITION BY series_id, draw_id ORDER BY item) AS island
+    FROM (SELECT series_id, draw_id, universe_size, unnest(items) AS item FROM clean)
+),
+runs AS (
+    SELECT series_id, draw_id, any_value(universe_size) AS n,
+           min(item)::INTEGER AS first_item, count(*)::INTEGER AS length
+    FROM ranked GROUP BY series_id, draw_id, island
+)
+"""
+
+VALUE_RUNS_SQL = VALUE_RUNS_CTE + """
+SELECT series_id, draw_id, first_item, length FROM runs
+"""
+
+VALUE_RUN_PROFILE_SQL = VALUE_RUNS_CTE + """
+SELECT c.series_id, c.draw_id, count(r.length)::INTEGER AS runs,
+       coalesce(string_agg(r.length::VARCHAR, ' ' ORDER BY r.first_item), '') AS lengths
+FROM clean c LEFT JOIN runs r USING (series_id, draw_id)
+GROUP BY c.series_id, c.draw_id
+"""
+
+VALUE_RUN_HISTOGRAM_SQL = VALUE_RUNS_CTE + """
+SELECT series_id, length AS width, count(DISTINCT draw_id)::BIGINT AS draws
+FROM runs GROUP BY series_id, length
+"""
+
+VALUE_RUN_HISTOGRAM_LEGACY_SQL = VALUE_RUNS_CTE + """
+SELECT series_id, length AS width, count(DISTINCT draw_id)::BIGINT AS draws
+FROM runs WHERE first_item > 1 AND first_item + length - 1 < n
+GROUP BY series_id, length
+"""
+
 REFERENCE_SQL = {
     "item_stats": ITEM_STATS_SQL,
     "item_stats_as_of": ITEM_STATS_AS_OF_SQL,
@@ -343,4 +448,12 @@ REFERENCE_SQL = {
     "open_history": OPEN_HISTORY_SQL,
     "validate_draws": VALIDATE_DRAWS_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+    "item_status": ITEM_STATUS_SQL,
+    "item_timeline": ITEM_TIMELINE_SQL,
+    "peak_latency": PEAK_LATENCY_SQL,
+    "history_replay": HISTORY_REPLAY_SQL,
+    "value_runs": VALUE_RUNS_SQL,
+    "value_run_profile": VALUE_RUN_PROFILE_SQL,
+    "value_run_histogram": VALUE_RUN_HISTOGRAM_SQL,
+    "value_run_histogram_legacy": VALUE_RUN_HISTOGRAM_LEGACY_SQL,
 }

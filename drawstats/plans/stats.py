@@ -176,7 +176,7 @@ def smallest_fitting_order(spark: SparkSession, base: str, max_order: int = 8) -
     joined = grid.join(fit, [*ITEM, "r"], "left")
     agg = joined.groupBy(*ITEM).agg(
         F.min(F.when(F.col("p") >= INF.ALPHA, F.col("r"))).alias("fit_order"),
-        F.array_sort(F.collect_list(F.struct("r", "p"))).alias("_all"),
+        F.sort_array(F.collect_list(F.struct("r", "p"))).alias("_all"),
     )
     upto = F.coalesce(F.col("fit_order"), F.lit(max_order))
     p_values = F.transform(F.filter("_all", lambda s: s["r"] <= upto), lambda s: s["p"])

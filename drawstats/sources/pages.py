@@ -79,16 +79,17 @@ def page_rows(pages: DataFrame) -> DataFrame:
 def draws_from_rows(rows: DataFrame, draw_size: Column) -> DataFrame:
     """Typed draws from :func:`page_rows`, with K items per draw."""
     k = draw_size
+    # Tag-free, stripped text of every cell, computed once per cell.
+    texts = rows.withColumn("_text", F.transform("cells", _cell_text))
 
     def cell(i: Column | int) -> Column:
         index = F.lit(i) if isinstance(i, int) else i.cast("int")
-        return _cell_text(F.try_element_at("cells", index))
+        return F.try_element_at("_text", index)
 
     items = F.transform(
-        F.sequence(F.lit(3), k + 2), lambda i: parse_long(_cell_text(F.try_element_at("cells", i))).cast("int")
+        F.sequence(F.lit(3), k + 2), lambda i: parse_long(F.try_element_at("_text", i)).cast("int")
     )
-    out = rows.select(
-        "*",
+    parsed = [
         parse_long(cell(1)).alias("draw_id"),
         parse_date(cell(2), DAY_FIRST).alias("draw_date"),
         F.array_sort(items).alias("items"),
@@ -98,8 +99,11 @@ def draws_from_rows(rows: DataFrame, draw_size: Column) -> DataFrame:
         *[parse_long(cell(k + 4 + i)).alias(f"winners_{i}") for i in range(2, 6)],
         *[parse_amount(cell(k + 9 + i)).alias(c) for i, c in enumerate(PAYOUT_COLUMNS, start=1)],
         *[parse_amount(cell(k + 14 + i)).alias(c) for i, c in enumerate(POOL_COLUMNS, start=1)],
-    )
-    return out
+    ]
+    # The parsed fields pass through a generator, so each is evaluated once
+    # per row: a later filter on them (validation, the high-water mark)
+    # cannot be pushed below it and re-run the parsing per reference.
+    return texts.select(F.inline(F.array(F.struct(*[F.col(c) for c in rows.columns], *parsed))))
 
 
 def places(draw_rows: DataFrame) -> DataFrame:

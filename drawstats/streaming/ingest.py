@@ -55,7 +55,7 @@ def _process(spark: SparkSession, base: str, store: str):
         marks = spark.read.parquet(_marks_path(store))
         valid = (
             checked.filter(F.col("reason").isNull())
-            .withColumn("items", F.array_sort("items"))
+            .withColumn("items", F.sort_array("items"))
             .join(marks, "series_id", "left")
             .filter(F.col("draw_id") > F.coalesce(F.col("mark"), F.lit(0)))
             .select(*VALUE_COLUMNS, "file_name", "line_no")
