@@ -106,39 +106,47 @@ def binomial(summary: DataFrame, p: Column) -> DataFrame:
     return out.select("*", "_b.*").drop("_b").withColumn("reject", F.col("p_value") < ALPHA)
 
 
-def _log_choose_small(top: Column, small: Column) -> Column:
-    """log C(top, small) for a small integer ``small`` (a product of ratios)."""
-    return F.aggregate(
-        F.sequence(F.lit(1), F.greatest(small, F.lit(1)).cast("int")),
-        F.lit(0.0),
-        lambda acc, i: acc + F.when(i <= small, F.log((top - i + 1) / i)).otherwise(0.0),
-    )
+# Largest order r the closed forms below are unrolled for.
+MAX_ORDER = 8
+
+
+def _log_choose_small(top: Column, small: Column, bound: int) -> Column:
+    """log C(top, small) for an integer 0 <= small <= bound.
+
+    Written as the sum of log((top - i + 1) / i) for i = 1..small, unrolled
+    to ``bound`` terms so that it stays a plain, code-generated expression.
+    """
+    terms = [F.when(F.lit(i) <= small, F.log((top - i + 1) / i)).otherwise(0.0) for i in range(1, bound + 1)]
+    total = F.lit(0.0)
+    for t in terms:
+        total = total + t
+    return total
 
 
-def nb_log_mass(x: Column, r: Column, p: Column) -> Column:
-    """log P(X = x) for failures X before the r-th success at rate p."""
+def nb_log_mass(x: Column, r: Column, p: Column, max_r: int = MAX_ORDER) -> Column:
+    """log P(X = x) for failures X before the r-th success at rate p (r <= max_r)."""
     return (
-        _log_choose_small(x + r - 1, r - 1)
+        _log_choose_small(x + r - 1, r - 1, max_r - 1)
         + r * F.log(p)
         + x * F.log1p(-p)
     )
 
 
-def nb_upper_tail(m: Column, r: Column, p: Column) -> Column:
-    """P(X >= m): fewer than r successes in the first m + r - 1 trials."""
+def nb_upper_tail(m: Column, r: Column, p: Column, max_r: int = MAX_ORDER) -> Column:
+    """P(X >= m): fewer than r successes in the first m + r - 1 trials (r <= max_r)."""
     trials = m + r - 1
-    return F.aggregate(
-        F.sequence(F.lit(0), (r - 1).cast("int")),
-        F.lit(0.0),
-        lambda acc, j: acc
-        + F.exp(_log_choose_small(trials, j) + j * F.log(p) + (trials - j) * F.log1p(-p)),
-    )
+    total = F.lit(0.0)
+    for j in range(max_r):
+        term = F.exp(_log_choose_small(trials, F.lit(j), j) + j * F.log(p) + (trials - j) * F.log1p(-p))
+        total = total + F.when(F.lit(j) <= r - 1, term).otherwise(0.0)
+    return total
 
 
-def goodness_of_fit(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def goodness_of_fit(values: DataFrame, keys: Sequence[str], max_r: int = MAX_ORDER) -> DataFrame:
     """Pearson and likelihood-ratio fit of x to a negative binomial law.
 
-    ``values`` has (keys, x, r, p) with r and p constant per key.  Returns
+    ``values`` has (keys, x, r, p) with r and p constant per key and
+    1 <= r <= max_r.  Returns
     (keys, pearson, pearson_df, pearson_p, lr, lr_df, lr_p, reject, cells)
     for every key; p-values are null with fewer than 2 cells.
     """
@@ -161,8 +169,8 @@ def goodness_of_fit(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         "o", F.coalesce(F.col("o"), F.lit(0))
     )
     r, p, x = F.col("r"), F.col("p"), F.col("x")
-    untailed = F.col("_n") * F.exp(nb_log_mass(x, r, p))
-    expected = F.when(x == F.col("_max"), F.col("_n") * nb_upper_tail(x, r, p)).otherwise(untailed)
+    untailed = F.col("_n") * F.exp(nb_log_mass(x, r, p, max_r))
+    expected = F.when(x == F.col("_max"), F.col("_n") * nb_upper_tail(x, r, p, max_r)).otherwise(untailed)
     cells = cells.withColumn("_e", expected).withColumn("_u", untailed)
     sums = cells.groupBy(*keys).agg(
         F.sum(F.pow(F.col("o") - F.col("_e"), 2) / F.col("_e")).alias("pearson"),

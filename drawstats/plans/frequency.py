@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 
 from drawstats.operators import clean as C
 from drawstats.operators import frequency as FR
+from drawstats.session import pinned
 from drawstats.sources.tables import History
 
 
 def clean_history(spark: SparkSession, base: str) -> DataFrame:
+    """The clean draws of a history folder, materialized once per job when possible.
+
+    Most jobs read the clean history in several branches (per-series extents,
+    per-item counts, block summaries); pinning it runs the deduplication
+    shuffle once instead of once per branch.
+    """
     h = History(spark, base)
-    return C.clean_draws(h.draws, h.series)
+    return pinned(C.clean_draws(h.draws, h.series))
 
 
 def item_stats(spark: SparkSession, base: str) -> DataFrame:

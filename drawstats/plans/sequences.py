@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from drawstats.operators import sequences as S
 from drawstats.operators.ordinals import DEFAULT_BLOCK, number_rows
 from drawstats.plans.frequency import clean_history
+from drawstats.session import pinned
 
 ITEM = ["series_id", "item"]
 SERIES = ["series_id"]
 
 
 def positioned_history(spark: SparkSession, base: str, block: int = DEFAULT_BLOCK) -> DataFrame:
-    return S.with_positions(clean_history(spark, base), block)
+    """Clean draws numbered 1, 2, ... per series (``pos``), materialized once."""
+    return pinned(S.with_positions(clean_history(spark, base), block))
 
 
 def item_waits_df(spark: SparkSession, base: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Every item wait of the history, materialized once: most statistics read it twice."""
     hits = S.item_hits(positioned_history(spark, base, block))
-    return S.waits(hits, ITEM, block)
+    return pinned(S.waits(hits, ITEM, block))
 
 
 def item_streaks_df(spark: SparkSession, base: str, block: int = DEFAULT_BLOCK) -> DataFrame:

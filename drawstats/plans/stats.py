@@ -156,7 +156,7 @@ def _block_fits(spark: SparkSession, base: str, orders) -> DataFrame:
     values = blocks.join(p, ITEM).select(
         *ITEM, "r", (F.col("wait") - F.col("r")).alias("x"), "p"
     )
-    return INF.goodness_of_fit(values, [*ITEM, "r"])
+    return INF.goodness_of_fit(values, [*ITEM, "r"], max_r=max(orders))
 
 
 def negative_binomial_fit(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +36,22 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/drawstats/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` written once as a table in the shared checkpoint folder, if the session names one.
+
+    A job that reads one intermediate in several branches (a per-block
+    summary and its detail rows, or several statistics of one history)
+    would otherwise recompute it, shuffles included, once per branch.  The
+    written table also cuts the lineage, so a lost executor costs a re-read,
+    not a rerun of the deduplication, and its readers keep column pruning
+    and filter pushdown.  Without a shared folder the DataFrame stays lazy
+    and each branch recomputes it.
+    """
+    spark = df.sparkSession
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        return df
+    path = scratch_path(spark, "pinned")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
