@@ -418,6 +418,134 @@ FROM runs WHERE first_item > 1 AND first_item + length - 1 < n
 GROUP BY series_id, length
 """
 
+# Every item of the universe against every clean draw, in position order.
+ITEM_TRIALS_SQL = CLEAN_HISTORY_CTE + """
+SELECT series_id, item, pos, draw_id, list_contains(items, item) AS hit
+FROM (SELECT series_id, pos, draw_id, items, unnest(range(1, universe_size + 1))::INTEGER AS item
+      FROM positioned)
+"""
+
+AWARD_TRIALS_SQL = CLEAN_HISTORY_CTE + """
+SELECT series_id, pos, draw_id, coalesce(winners_1, 0) > 0 AS hit FROM positioned
+"""
+
+INDICATOR_STRINGS_SQL = CLEAN_HISTORY_CTE + """
+SELECT series_id, draw_id, low_first, reverse(low_first) AS high_first
+FROM (SELECT series_id, draw_id,
+             array_to_string(list_transform(range(1, universe_size + 1),
+                                            lambda i: CASE WHEN list_contains(items, i) THEN '1' ELSE '0' END), '')
+             AS low_first
+      FROM clean)
+"""
+
+PACK_TRIALS_SQL = CLEAN_HISTORY_CTE + """,
+trials AS (
+    SELECT series_id, item, pos, list_contains(items, item) AS hit
+    FROM (SELECT series_id, pos, items, unnest(range(1, universe_size + 1))::INTEGER AS item FROM positioned)
+),
+packed AS (
+    SELECT series_id, item, string_agg(CASE WHEN hit THEN '1' ELSE '0' END, '' ORDER BY pos) AS bits
+    FROM trials GROUP BY series_id, item
+)
+SELECT series_id, item, bits, length(bits)::BIGINT AS length, left(bits, 10) AS head, right(bits, 10) AS tail
+FROM packed
+"""
+
+WAITS_WITH_STREAKS_SQL = CLEAN_HISTORY_CTE + """
+SELECT w.series_id, w.item, w.end_pos, w.wait, s.start_pos AS streak_start, s.length AS streak_length
+FROM waits w LEFT JOIN streaks s
+  ON s.series_id = w.series_id AND s.item = w.item AND s.start_pos + s.length - 1 = w.end_pos
+"""
+
+# Runs of consecutive awarded positions, numbered per series before the
+# length filter.
+AWARD_STREAK_REPORT_SQL = CLEAN_HISTORY_CTE + """,
+awarded AS (
+    SELECT series_id, pos, draw_id, draw_date, winners_1,
+           pos - row_number() OVER (PARTITION BY series_id ORDER BY pos) AS island
+    FROM positioned WHERE winners_1 > 0
+),
+runs AS (
+    SELECT series_id, min(pos) AS start_pos,
+           arg_min(draw_id, pos) AS first_id, arg_min(draw_date, pos) AS first_date,
+           arg_max(draw_id, pos) AS last_id, arg_max(draw_date, pos) AS last_date,
+           count(*) AS length, sum(winners_1) AS winners
+    FROM awarded GROUP BY series_id, island
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY start_pos) AS streak FROM runs
+)
+SELECT series_id, streak::BIGINT AS streak, first_id, first_date, last_id, last_date,
+       length::BIGINT AS length, winners::BIGINT AS winners, winners / length AS per_draw
+FROM numbered WHERE length >= 2
+"""
+
+# Tukey's five numbers of a sorted list xs of n values: depths 1, h,
+# (n+1)/2, n+1-h and n with h = floor((n+3)/2)/2, each the mean of the
+# order statistics at the floor and ceiling of the depth.
+FIVE_NUMBER_COLUMNS = """
+       xs[1]::DOUBLE AS minimum,
+       (xs[floor(h)::INTEGER] + xs[ceil(h)::INTEGER]) / 2.0 AS lower_hinge,
+       (xs[floor((n + 1) / 2.0)::INTEGER] + xs[ceil((n + 1) / 2.0)::INTEGER]) / 2.0 AS median,
+       (xs[floor(n + 1 - h)::INTEGER] + xs[ceil(n + 1 - h)::INTEGER]) / 2.0 AS upper_hinge,
+       xs[n]::DOUBLE AS maximum"""
+
+FIVE_NUMBER_FREQUENCY_SQL = """
+SELECT series_id,""" + FIVE_NUMBER_COLUMNS + """
+FROM (SELECT series_id, xs, len(xs) AS n, ((len(xs) + 3) // 2) / 2.0 AS h
+      FROM (SELECT series_id, list_sort(list(frequency)) AS xs
+            FROM ({item_stats}) GROUP BY series_id))
+""".format(item_stats=ITEM_STATS_SQL)
+
+WAIT_BOX_CTE = CLEAN_HISTORY_CTE + """,
+five AS (
+    SELECT series_id, item, xs, n,""" + FIVE_NUMBER_COLUMNS + """
+    FROM (SELECT series_id, item, xs, len(xs) AS n, ((len(xs) + 3) // 2) / 2.0 AS h
+          FROM (SELECT series_id, item, list_sort(list(wait)) AS xs FROM waits GROUP BY series_id, item))
+),
+box AS (
+    SELECT series_id, item, lower_hinge, median, upper_hinge,
+           list_min(list_filter(xs, lambda x: x >= lower_hinge - 1.5 * (upper_hinge - lower_hinge))) AS lower_whisker,
+           list_max(list_filter(xs, lambda x: x <= upper_hinge + 1.5 * (upper_hinge - lower_hinge))) AS upper_whisker
+    FROM five
+)
+"""
+
+WAIT_BOX_STATS_SQL = WAIT_BOX_CTE + """
+SELECT b.series_id, b.item, b.lower_hinge, b.median, b.upper_hinge,
+       b.lower_whisker::BIGINT AS lower_whisker, b.upper_whisker::BIGINT AS upper_whisker,
+       count(*) FILTER (WHERE w.wait < b.lower_whisker OR w.wait > b.upper_whisker)::BIGINT AS outliers
+FROM box b JOIN waits w USING (series_id, item)
+GROUP BY ALL
+"""
+
+WAIT_OUTLIERS_SQL = WAIT_BOX_CTE + """
+SELECT w.series_id, w.item, w.ordinal::BIGINT AS ordinal, w.end_pos::BIGINT AS end_pos, w.wait::BIGINT AS wait
+FROM waits w JOIN box b USING (series_id, item)
+WHERE w.wait < b.lower_whisker OR w.wait > b.upper_whisker
+"""
+
+ECDF_VS_GEOMETRIC_SQL = CLEAN_HISTORY_CTE + """,
+xw AS (
+    SELECT w.series_id, w.item, w.wait - 1 AS x, e.k / e.n AS p
+    FROM waits w
+    JOIN (SELECT series_id, max(universe_size) AS n, max(draw_size) AS k FROM clean GROUP BY series_id) e
+      USING (series_id)
+    WHERE e.k IS NOT NULL
+),
+ext AS (
+    SELECT series_id, item, max(x) AS mx, count(*) AS total, any_value(p) AS p FROM xw GROUP BY ALL
+),
+grid AS (
+    SELECT series_id, item, total, p, unnest(range(0, mx + 1)) AS x FROM ext
+)
+SELECT g.series_id, g.item, g.x::BIGINT AS x,
+       (SELECT count(*) FROM xw w WHERE w.series_id = g.series_id AND w.item = g.item AND w.x <= g.x)
+           / g.total AS ecdf,
+       1 - pow(1 - g.p, g.x + 1) AS cdf
+FROM grid g
+"""
+
 REFERENCE_SQL = {
     "item_stats": ITEM_STATS_SQL,
     "item_stats_as_of": ITEM_STATS_AS_OF_SQL,
@@ -456,4 +584,14 @@ REFERENCE_SQL = {
     "value_run_profile": VALUE_RUN_PROFILE_SQL,
     "value_run_histogram": VALUE_RUN_HISTOGRAM_SQL,
     "value_run_histogram_legacy": VALUE_RUN_HISTOGRAM_LEGACY_SQL,
+    "item_trials": ITEM_TRIALS_SQL,
+    "award_trials": AWARD_TRIALS_SQL,
+    "indicator_strings": INDICATOR_STRINGS_SQL,
+    "pack_trials": PACK_TRIALS_SQL,
+    "waits_with_streaks": WAITS_WITH_STREAKS_SQL,
+    "award_streak_report": AWARD_STREAK_REPORT_SQL,
+    "five_number_frequency": FIVE_NUMBER_FREQUENCY_SQL,
+    "wait_box_stats": WAIT_BOX_STATS_SQL,
+    "wait_outliers": WAIT_OUTLIERS_SQL,
+    "ecdf_vs_geometric": ECDF_VS_GEOMETRIC_SQL,
 }
