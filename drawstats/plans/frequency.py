@@ -16,7 +16,7 @@ from drawstats.sources.tables import History
 
 
 def clean_history(spark: SparkSession, base: str) -> DataFrame:
-    """The clean draws of a history folder, materialized once per job when possible.
+    """The clean draws of a history folder, computed once per job.
 
     Most jobs read the clean history in several branches (per-series extents,
     per-item counts, block summaries); pinning it runs the deduplication

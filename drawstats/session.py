@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,19 +40,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def pinned(df: DataFrame) -> DataFrame:
-    """``df`` written once as a table in the shared checkpoint folder, if the session names one.
+    """``df`` kept once it is computed, so the branches of one job share it.
 
     A job that reads one intermediate in several branches (a per-block
     summary and its detail rows, or several statistics of one history)
     would otherwise recompute it, shuffles included, once per branch.  The
-    written table also cuts the lineage, so a lost executor costs a re-read,
-    not a rerun of the deduplication, and its readers keep column pruning
-    and filter pushdown.  Without a shared folder the DataFrame stays lazy
-    and each branch recomputes it.
+    first branch to compute a partition stores it (memory first, spilling to
+    the executor's disk); the others read it.  Nothing runs eagerly, and a
+    partition lost with its executor is recomputed from its lineage, which
+    stays short: a scan, the deduplication and a windowed numbering.
     """
-    spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        return df
-    path = scratch_path(spark, "pinned")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
