@@ -546,6 +546,71 @@ SELECT g.series_id, g.item, g.x::BIGINT AS x,
 FROM grid g
 """
 
+# The registered 0/1 series: per label the registration landed last (ties:
+# the larger text), accepted when it is a non-empty string of 0 and 1 only.
+REGISTERED_CTE = """
+WITH kept AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY label ORDER BY registered_at DESC, bits DESC) AS rn
+        FROM packed_series)
+    WHERE rn = 1
+),
+checked AS (
+    SELECT label, bits, active, registered_at,
+           CASE WHEN bits = '' THEN 'empty'
+                WHEN NOT regexp_full_match(bits, '[01]+') THEN 'bad_character' END AS reason
+    FROM kept
+),
+positions AS (
+    SELECT label, pos, substr(bits, pos, 1) = '1' AS hit
+    FROM (SELECT label, bits, unnest(range(1, length(bits) + 1)) AS pos FROM checked WHERE reason IS NULL)
+),
+reg_hits AS (
+    SELECT label, pos, row_number() OVER (PARTITION BY label ORDER BY pos) AS ordinal
+    FROM positions WHERE hit
+),
+reg_waits AS (
+    SELECT label, ordinal, pos AS end_pos,
+           pos - coalesce(lag(pos) OVER (PARTITION BY label ORDER BY pos), 0) AS wait
+    FROM reg_hits
+),
+reg_streaks AS (
+    SELECT label, row_number() OVER (PARTITION BY label ORDER BY min(pos)) AS ordinal,
+           min(pos) AS start_pos, count(*) AS length
+    FROM reg_hits GROUP BY label, pos - ordinal
+)
+"""
+
+REGISTER_SERIES_SQL = REGISTERED_CTE + """
+SELECT label, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN length(bits)::BIGINT END AS length,
+       CASE WHEN reason IS NULL THEN left(bits, 10) END AS head,
+       CASE WHEN reason IS NULL THEN right(bits, 10) END AS tail,
+       coalesce(label = (SELECT label FROM checked WHERE reason IS NULL AND active
+                         ORDER BY registered_at DESC, label DESC LIMIT 1), false) AS active
+FROM checked
+"""
+
+UNPACK_TRIALS_SQL = REGISTERED_CTE + """
+SELECT label, pos::BIGINT AS pos, hit FROM positions
+"""
+
+REGISTERED_WAITS_SQL = REGISTERED_CTE + """
+SELECT label, ordinal::BIGINT AS ordinal, end_pos::BIGINT AS end_pos, wait::BIGINT AS wait FROM reg_waits
+"""
+
+REGISTERED_STREAKS_SQL = REGISTERED_CTE + """
+SELECT label, ordinal::BIGINT AS ordinal, start_pos::BIGINT AS start_pos, length::BIGINT AS length
+FROM reg_streaks
+"""
+
+REGISTERED_WAITS_WITH_STREAKS_SQL = REGISTERED_CTE + """
+SELECT w.label, w.end_pos::BIGINT AS end_pos, w.wait::BIGINT AS wait,
+       s.start_pos::BIGINT AS streak_start, s.length::BIGINT AS streak_length
+FROM reg_waits w LEFT JOIN reg_streaks s
+  ON s.label = w.label AND s.start_pos + s.length - 1 = w.end_pos
+"""
+
 REFERENCE_SQL = {
     "item_stats": ITEM_STATS_SQL,
     "item_stats_as_of": ITEM_STATS_AS_OF_SQL,
@@ -594,4 +659,9 @@ REFERENCE_SQL = {
     "wait_box_stats": WAIT_BOX_STATS_SQL,
     "wait_outliers": WAIT_OUTLIERS_SQL,
     "ecdf_vs_geometric": ECDF_VS_GEOMETRIC_SQL,
+    "register_series": REGISTER_SERIES_SQL,
+    "unpack_trials": UNPACK_TRIALS_SQL,
+    "registered_waits": REGISTERED_WAITS_SQL,
+    "registered_streaks": REGISTERED_STREAKS_SQL,
+    "registered_waits_with_streaks": REGISTERED_WAITS_WITH_STREAKS_SQL,
 }
