@@ -611,6 +611,98 @@ FROM reg_waits w LEFT JOIN reg_streaks s
   ON s.label = w.label AND s.start_pos + s.length - 1 = w.end_pos
 """
 
+# Test statistics and their degrees of freedom.  DuckDB has no chi-square
+# tail, so these state every column of the tests except p_value and reject.
+UNIFORMITY_STATISTIC_SQL = CLEAN_HISTORY_CTE + """,
+counts AS (SELECT series_id, item, count(*) AS o FROM occ GROUP BY ALL),
+per AS (SELECT series_id, count(*) AS k, sum(o) AS total FROM counts GROUP BY series_id)
+SELECT series_id, sum((o - total / k) ** 2 / (total / k)) AS statistic, (any_value(k) - 1)::INTEGER AS df
+FROM counts JOIN per USING (series_id) WHERE k >= 2 GROUP BY series_id
+"""
+
+UNIFORMITY_CORRECTED_STATISTIC_SQL = """
+SELECT u.series_id, u.statistic * (s.universe_size - 1) / (s.universe_size - s.draw_size) AS statistic, u.df
+FROM ({uniformity}) u JOIN series s USING (series_id)
+WHERE s.draw_size IS NOT NULL AND s.draw_size < s.universe_size
+""".format(uniformity=UNIFORMITY_STATISTIC_SQL)
+
+RATE_SUMMARY_CTE = CLEAN_HISTORY_CTE + """,
+rates AS (
+    SELECT w.series_id, w.item, count(*) AS x, max(w.end_pos) AS n, e.k / e.nn AS p
+    FROM waits w
+    JOIN (SELECT series_id, max(universe_size) AS nn, max(draw_size) AS k FROM clean GROUP BY series_id) e
+      USING (series_id)
+    GROUP BY w.series_id, w.item, e.k, e.nn
+)
+"""
+
+PROPORTIONS_POOLED_STATISTIC_SQL = RATE_SUMMARY_CTE + """,
+pooled AS (SELECT series_id, sum(x) / sum(n) AS q, count(*) AS k FROM rates GROUP BY series_id)
+SELECT series_id, sum((x - n * q) ** 2 / (n * q * (1 - q))) AS statistic, (any_value(k) - 1)::INTEGER AS df
+FROM rates JOIN pooled USING (series_id)
+WHERE k >= 2 AND q > 0 AND q < 1
+GROUP BY series_id
+"""
+
+PROPORTIONS_FIXED_STATISTIC_SQL = RATE_SUMMARY_CTE + """
+SELECT series_id, sum((x - n * p) ** 2 / (n * p * (1 - p))) AS statistic, count(*)::INTEGER AS df
+FROM rates WHERE p IS NOT NULL GROUP BY series_id
+"""
+
+# Geometric fit of wait - 1 at p = K/N: cells 0..max, the last holding the
+# upper tail (1-p)^max for Pearson; untailed masses over non-empty cells for
+# the likelihood ratio.
+GEOMETRIC_FIT_STATISTIC_SQL = RATE_SUMMARY_CTE + """,
+xs AS (
+    SELECT w.series_id, w.item, w.wait - 1 AS x, r.p
+    FROM waits w JOIN rates r USING (series_id, item) WHERE r.p IS NOT NULL
+),
+ext AS (SELECT series_id, item, max(x) AS mx, count(*) AS total, any_value(p) AS p FROM xs GROUP BY ALL),
+obs AS (SELECT series_id, item, x, count(*) AS o FROM xs GROUP BY ALL),
+cells AS (
+    SELECT e.series_id, e.item, e.mx, e.total, e.p, g.x, coalesce(o.o, 0) AS o
+    FROM ext e, unnest(range(0, e.mx + 1)) AS g(x)
+    LEFT JOIN obs o ON o.series_id = e.series_id AND o.item = e.item AND o.x = g.x
+)
+SELECT series_id, item,
+       sum((o - CASE WHEN x = mx THEN total * (1 - p) ** x ELSE total * p * (1 - p) ** x END) ** 2
+           / CASE WHEN x = mx THEN total * (1 - p) ** x ELSE total * p * (1 - p) ** x END) AS pearson,
+       (count(*) - 1)::INTEGER AS pearson_df,
+       2 * sum(CASE WHEN o > 0 THEN o * ln(o / (total * p * (1 - p) ** x)) END) AS lr,
+       (count(*) FILTER (WHERE o > 0) - 1)::INTEGER AS lr_df
+FROM cells GROUP BY series_id, item HAVING count(*) >= 2
+"""
+
+# Kruskal-Wallis H over every wait of a series, items as groups, mid-ranks.
+KRUSKAL_WALLIS_WAITS_STATISTIC_SQL = CLEAN_HISTORY_CTE + """,
+ranked AS (
+    SELECT series_id, item, wait,
+           rank() OVER (PARTITION BY series_id ORDER BY wait)
+           + (count(*) OVER (PARTITION BY series_id, wait) - 1) / 2.0 AS r
+    FROM waits
+),
+groups AS (SELECT series_id, item, sum(r) AS rs, count(*) AS ng FROM ranked GROUP BY ALL),
+ties AS (SELECT series_id, sum(t ** 3 - t) AS tt FROM (SELECT series_id, wait, count(*) AS t FROM waits GROUP BY ALL)
+         GROUP BY series_id),
+totals AS (SELECT series_id, count(*) AS n FROM waits GROUP BY series_id)
+SELECT g.series_id,
+       CASE WHEN 1 - any_value(ti.tt) / (any_value(t.n) ** 3 - any_value(t.n)) > 0 THEN
+            (12.0 / (any_value(t.n) * (any_value(t.n) + 1)) * sum(g.rs ** 2 / g.ng) - 3 * (any_value(t.n) + 1))
+            / (1 - any_value(ti.tt) / (any_value(t.n) ** 3 - any_value(t.n))) END AS statistic,
+       (count(*) - 1)::INTEGER AS df
+FROM groups g JOIN ties ti USING (series_id) JOIN totals t USING (series_id)
+GROUP BY g.series_id HAVING count(*) >= 2
+"""
+
+STATISTIC_SQL = {
+    "uniformity_test": UNIFORMITY_STATISTIC_SQL,
+    "uniformity_test_corrected": UNIFORMITY_CORRECTED_STATISTIC_SQL,
+    "proportions_test_pooled": PROPORTIONS_POOLED_STATISTIC_SQL,
+    "proportions_test_fixed": PROPORTIONS_FIXED_STATISTIC_SQL,
+    "geometric_fit": GEOMETRIC_FIT_STATISTIC_SQL,
+    "kruskal_wallis_waits": KRUSKAL_WALLIS_WAITS_STATISTIC_SQL,
+}
+
 REFERENCE_SQL = {
     "item_stats": ITEM_STATS_SQL,
     "item_stats_as_of": ITEM_STATS_AS_OF_SQL,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from drawstats.plans import catalog, draws, frequency, ingest, quality, sequences, sets, stats
-from drawstats.plans.reference_sql import REFERENCE_SQL
+from drawstats.plans.reference_sql import REFERENCE_SQL, STATISTIC_SQL
 from tests.compare import assert_same, duck
 
 JOBS = {
@@ -73,3 +73,27 @@ def test_every_reference_has_a_job():
 def test_job_matches_reference(spark, data_root, folder, name):
     base = f"{data_root}/{folder}"
     assert_same(JOBS[name](spark, base), duck(base), REFERENCE_SQL[name])
+
+
+STATISTIC_JOBS = {
+    "uniformity_test": stats.uniformity_test,
+    "uniformity_test_corrected": stats.uniformity_test_corrected,
+    "proportions_test_pooled": stats.proportions_test_pooled,
+    "proportions_test_fixed": stats.proportions_test_fixed,
+    "geometric_fit": stats.geometric_fit,
+    "kruskal_wallis_waits": stats.kruskal_wallis_waits,
+}
+
+
+def test_every_statistic_has_a_job():
+    assert set(STATISTIC_SQL) == set(STATISTIC_JOBS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(STATISTIC_JOBS))
+def test_statistics_match_reference(spark, data_root, folder, name):
+    """Test statistics and degrees of freedom; p-values come from the chi-square tail."""
+    base = f"{data_root}/{folder}"
+    con = duck(base)
+    columns = con.sql(STATISTIC_SQL[name]).columns
+    assert_same(STATISTIC_JOBS[name](spark, base).select(*columns), con, STATISTIC_SQL[name])
