@@ -694,6 +694,82 @@ FROM groups g JOIN ties ti USING (series_id) JOIN totals t USING (series_id)
 GROUP BY g.series_id HAVING count(*) >= 2
 """
 
+
+def _fit_sql(keys: list[str]) -> str:
+    """Pearson and likelihood-ratio sums of x against the negative binomial law.
+
+    Expects a CTE ``xs`` with the ``keys``, x, p and r.  Cells run over 0..max
+    zero-filled; the last cell holds P(X >= max), fewer than r successes in
+    max + r - 1 trials.
+    """
+    k = ", ".join(keys)
+    on = " AND ".join(f"o.{c} = e.{c}" for c in keys)
+    return f""",
+ext AS (SELECT {k}, max(x) AS mx, count(*) AS total, any_value(p) AS p, any_value(r) AS r FROM xs GROUP BY {k}),
+obs AS (SELECT {k}, x, count(*) AS o FROM xs GROUP BY {k}, x),
+cells AS (
+    SELECT e.*, g.x AS cx, coalesce(o.o, 0) AS o,
+           exp(lgamma(g.x + e.r) - lgamma(g.x + 1) - lgamma(e.r)) * e.p ** e.r * (1 - e.p) ** g.x AS mass,
+           list_sum(list_transform(range(0, e.r), lambda j:
+               exp(lgamma(g.x + e.r) - lgamma(j + 1) - lgamma(g.x + e.r - j))
+               * e.p ** j * (1 - e.p) ** (g.x + e.r - 1 - j))) AS tail
+    FROM ext e, unnest(range(0, (e.mx + 1)::BIGINT)) AS g(x)
+    LEFT JOIN obs o ON {on} AND o.x = g.x
+)
+SELECT {k}, any_value(p) AS p,
+       sum((o - CASE WHEN cx = mx THEN total * tail ELSE total * mass END) ** 2
+           / CASE WHEN cx = mx THEN total * tail ELSE total * mass END) AS pearson,
+       (count(*) - 1)::INTEGER AS pearson_df,
+       2 * sum(CASE WHEN o > 0 THEN o * ln(o / (total * mass)) END) AS lr,
+       (count(*) FILTER (WHERE o > 0) - 1)::INTEGER AS lr_df
+FROM cells GROUP BY {k} HAVING count(*) >= 2
+"""
+
+
+NEGATIVE_BINOMIAL_FIT_STATISTIC_SQL = "SELECT series_id, item, r, pearson, pearson_df, lr, lr_df FROM (" + (
+    RATE_SUMMARY_CTE + """,
+blocks AS (
+    SELECT w.series_id, w.item, o.r, (w.ordinal - 1) // o.r AS blk, sum(w.wait) AS wait, count(*) AS c
+    FROM waits w, (VALUES (2), (3)) AS o(r)
+    GROUP BY ALL
+),
+xs AS (
+    SELECT b.series_id, b.item, b.r::INTEGER AS r, b.wait - b.r AS x, t.p
+    FROM blocks b JOIN rates t USING (series_id, item)
+    WHERE b.c = b.r AND t.p IS NOT NULL
+)""" + _fit_sql(["series_id", "item", "r"]) + ")"
+)
+
+AWARD_GEOMETRIC_FIT_STATISTIC_SQL = "SELECT series_id, p, pearson, pearson_df, lr, lr_df FROM (" + (
+    CLEAN_HISTORY_CTE + """,
+rate AS (
+    SELECT series_id, count(*) FILTER (WHERE winners_1 > 0) / max(draw_id) AS p FROM clean GROUP BY series_id
+),
+award_waits AS (
+    SELECT series_id, pos - coalesce(lag(pos) OVER (PARTITION BY series_id ORDER BY pos), 0) AS wait
+    FROM positioned WHERE winners_1 > 0
+),
+xs AS (
+    SELECT a.series_id, a.wait - 1 AS x, r.p, 1 AS r
+    FROM award_waits a JOIN rate r USING (series_id) WHERE r.p > 0 AND r.p < 1
+)""" + _fit_sql(["series_id"]) + ")"
+)
+
+CARRYOVER_UNIFORMITY_STATISTIC_SQL = CLEAN_HISTORY_CTE + """,
+counts AS (
+    SELECT a.series_id, a.item, count(*) AS o
+    FROM occ a JOIN occ b ON b.series_id = a.series_id AND b.item = a.item AND b.draw_id = a.draw_id - 1
+    GROUP BY ALL
+),
+per AS (SELECT series_id, count(*) AS k, sum(o) AS total FROM counts GROUP BY series_id)
+SELECT series_id, sum((o - total / k) ** 2 / (total / k)) AS statistic, (any_value(k) - 1)::INTEGER AS df
+FROM counts JOIN per USING (series_id) WHERE k >= 2 GROUP BY series_id
+"""
+
+KRUSKAL_WALLIS_STREAKS_STATISTIC_SQL = KRUSKAL_WALLIS_WAITS_STATISTIC_SQL.replace(
+    "FROM waits", "FROM (SELECT series_id, item, length AS wait FROM streaks)"
+)
+
 STATISTIC_SQL = {
     "uniformity_test": UNIFORMITY_STATISTIC_SQL,
     "uniformity_test_corrected": UNIFORMITY_CORRECTED_STATISTIC_SQL,
@@ -701,6 +777,10 @@ STATISTIC_SQL = {
     "proportions_test_fixed": PROPORTIONS_FIXED_STATISTIC_SQL,
     "geometric_fit": GEOMETRIC_FIT_STATISTIC_SQL,
     "kruskal_wallis_waits": KRUSKAL_WALLIS_WAITS_STATISTIC_SQL,
+    "kruskal_wallis_streaks": KRUSKAL_WALLIS_STREAKS_STATISTIC_SQL,
+    "negative_binomial_fit": NEGATIVE_BINOMIAL_FIT_STATISTIC_SQL,
+    "award_geometric_fit": AWARD_GEOMETRIC_FIT_STATISTIC_SQL,
+    "carryover_uniformity_test": CARRYOVER_UNIFORMITY_STATISTIC_SQL,
 }
 
 REFERENCE_SQL = {
