@@ -16,10 +16,10 @@ from drawstats.sources.tables import History
 
 
 def clean_history(spark: SparkSession, base: str) -> DataFrame:
-    """The clean draws of a history folder, computed once per job.
+    """The clean draws of a history folder, shared by a job's branches when enabled.
 
     Most jobs read the clean history in several branches (per-series extents,
-    per-item counts, block summaries); pinning it runs the deduplication
+    per-item counts, block summaries); sharing it runs the deduplication
     shuffle once instead of once per branch.
     """
     h = History(spark, base)

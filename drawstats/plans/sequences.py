@@ -15,12 +15,12 @@ SERIES = ["series_id"]
 
 
 def positioned_history(spark: SparkSession, base: str, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Clean draws numbered 1, 2, ... per series (``pos``), computed once per job."""
+    """Clean draws numbered 1, 2, ... per series (``pos``), shared by a job's branches when enabled."""
     return pinned(S.with_positions(clean_history(spark, base), block))
 
 
 def item_waits_df(spark: SparkSession, base: str, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Every item wait of the history, computed once per job: most statistics read it twice."""
+    """Every item wait of the history, shared when enabled: most statistics read it twice."""
     hits = S.item_hits(positioned_history(spark, base, block))
     return pinned(S.waits(hits, ITEM, block))
 

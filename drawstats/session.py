@@ -39,15 +39,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/drawstats/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Session setting: "true" keeps intermediates read by several branches of a
+# job (clean history, positions, item waits) once computed.
+SHARE_INTERMEDIATES = "spark.drawstats.shareIntermediates"
+
+
 def pinned(df: DataFrame) -> DataFrame:
-    """``df`` kept once it is computed, so the branches of one job share it.
+    """``df``, kept once computed when the session asks for shared intermediates.
 
     A job that reads one intermediate in several branches (a per-block
     summary and its detail rows, or several statistics of one history)
-    would otherwise recompute it, shuffles included, once per branch.  The
-    first branch to compute a partition stores it (memory first, spilling to
-    the executor's disk); the others read it.  Nothing runs eagerly, and a
-    partition lost with its executor is recomputed from its lineage, which
-    stays short: a scan, the deduplication and a windowed numbering.
+    otherwise recomputes it, shuffles included, once per branch.  On a large
+    history the deduplication shuffle dominates, and keeping its result
+    (memory first, spilling to the executors' disks) saves one full shuffle
+    per extra branch; a partition lost with its executor is recomputed from
+    a short lineage.  On small inputs recomputing is cheaper than caching,
+    so sharing is off unless ``spark.drawstats.shareIntermediates`` is true.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    share = df.sparkSession.conf.get(SHARE_INTERMEDIATES, "false").strip().lower() == "true"
+    return df.persist(StorageLevel.MEMORY_AND_DISK) if share else df

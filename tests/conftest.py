@@ -19,6 +19,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.drawstats.shareIntermediates", "true")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
