@@ -783,6 +783,18 @@ STATISTIC_SQL = {
     "carryover_uniformity_test": CARRYOVER_UNIFORMITY_STATISTIC_SQL,
 }
 
+# Place names: white space trimmed, composed Unicode, upper case; empty text
+# and the placeholder NULL in any case become null.  Every row is kept.
+NORMALIZE_WINNER_PLACES_SQL = """
+SELECT series_id, draw_id,
+       CASE WHEN c = '' OR upper(c) = 'NULL' THEN NULL ELSE upper(nfc_normalize(c)) END AS city,
+       CASE WHEN s = '' OR upper(s) = 'NULL' THEN NULL ELSE upper(nfc_normalize(s)) END AS state
+FROM (SELECT series_id, draw_id,
+             regexp_replace(city, '^\\s+|\\s+$', '', 'g') AS c,
+             regexp_replace(state, '^\\s+|\\s+$', '', 'g') AS s
+      FROM winners)
+"""
+
 REFERENCE_SQL = {
     "item_stats": ITEM_STATS_SQL,
     "item_stats_as_of": ITEM_STATS_AS_OF_SQL,
@@ -832,6 +844,7 @@ REFERENCE_SQL = {
     "wait_outliers": WAIT_OUTLIERS_SQL,
     "ecdf_vs_geometric": ECDF_VS_GEOMETRIC_SQL,
     "register_series": REGISTER_SERIES_SQL,
+    "normalize_winner_places": NORMALIZE_WINNER_PLACES_SQL,
     "unpack_trials": UNPACK_TRIALS_SQL,
     "registered_waits": REGISTERED_WAITS_SQL,
     "registered_streaks": REGISTERED_STREAKS_SQL,
