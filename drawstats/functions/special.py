@@ -36,8 +36,6 @@ def chi2_upper_tail(statistic: Column, df: Column) -> Column:
     return F.when(statistic.isNotNull() & df.isNotNull() & (df > 0), q)
 
 
-_EPS = 1e-15
-_TINY = 1e-300
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
 
@@ -45,43 +43,25 @@ def _floats(*values):
     return [np.atleast_1d(np.asarray(v, dtype=float)) for v in np.broadcast_arrays(*values)]
 
 
-def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Continued fraction of the incomplete beta function, element-wise.
+def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """1 + d1 / (1 + d2 / (1 + ...)), whose inverse scales the incomplete beta function.
 
-    Elements leave the working set as they converge, so a batch costs what
-    its elements need rather than what its slowest element needs.
+    The fraction is evaluated from its far end, with twice as many terms each
+    time until the value no longer changes.
     """
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-
-    def guard(v):
-        return np.where(np.abs(v) < _TINY, _TINY, v)
-
-    out = np.empty_like(x)
-    idx = np.arange(x.size)
-    c = np.ones_like(x)
-    d = 1.0 / guard(1.0 - qab * x / qap)
-    h = d.copy()
-    for m in range(1, 100000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 / guard(1.0 + aa * d)
-        c = guard(1.0 + aa / c)
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 / guard(1.0 + aa * d)
-        c = guard(1.0 + aa / c)
-        delta = d * c
-        h *= delta
-        done = np.abs(delta - 1.0) < _EPS
-        if done.any():
-            out[idx[done]] = h[done]
-            keep = ~done
-            if not keep.any():
-                return out
-            idx, a, b, x, c, d, h = idx[keep], a[keep], b[keep], x[keep], c[keep], d[keep], h[keep]
-            qab, qap, qam = a + b, a + 1.0, a - 1.0
-    out[idx] = h
-    return out
+    value, terms = np.full_like(x, np.nan), 16
+    while True:
+        before, value = value, np.ones_like(x)
+        for k in range(terms, 0, -1):
+            m = k // 2
+            if k % 2:
+                d = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+            else:
+                d = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+            value = 1 + d / value
+        if np.all(np.abs(value - before) <= 4e-15 * np.abs(value)):
+            return value
+        terms *= 2
 
 
 def betainc(a, b, x) -> np.ndarray:
@@ -92,7 +72,7 @@ def betainc(a, b, x) -> np.ndarray:
     direct = xs < (a + 1.0) / (a + b + 2.0)
     lbt = _lgamma(a + b) - _lgamma(a) - _lgamma(b) + a * np.log(xs) + b * np.log1p(-xs)
     pa, pb, px = np.where(direct, a, b), np.where(direct, b, a), np.where(direct, xs, 1.0 - xs)
-    part = np.exp(lbt) * _betacf(pa, pb, px) / pa
+    part = np.exp(lbt) / (pa * _beta_fraction(pa, pb, px))
     value = np.where(direct, part, 1.0 - part)
     return np.where(x <= 0.0, 0.0, np.where(x >= 1.0, 1.0, value))
 
@@ -105,6 +85,14 @@ def binom_cdf(k, n, p) -> np.ndarray:
     return np.where(k < 0, 0.0, np.where(k >= n, 1.0, tail))
 
 
+def binom_above(k, n, p) -> np.ndarray:
+    """P(X > k) for X ~ Binomial(n, p), element-wise, exact for tiny tails too."""
+    k, n, p = _floats(k, n, p)
+    mid = (k >= 0) & (k < n)
+    tail = betainc(np.where(mid, k + 1, 1.0), np.where(mid, n - k, 1.0), p)
+    return np.where(k < 0, 1.0, np.where(k >= n, 0.0, tail))
+
+
 def binom_log_pmf(k, n, p) -> np.ndarray:
     """log P(X = k) for X ~ Binomial(n, p), element-wise, for 0 < p < 1."""
     k, n, p = _floats(k, n, p)
@@ -153,12 +141,12 @@ def binom_two_sided(x, n, p):
     first = _first_true(
         np.ceil(m), ns.copy(), lambda i: binom_log_pmf(i, ns, ps) <= limit
     )
-    low_side = binom_cdf(xs, ns, ps) + (1.0 - binom_cdf(first - 1, ns, ps))
+    low_side = binom_cdf(xs, ns, ps) + binom_above(first - 1, ns, ps)
     # x above the mean: the far tail is 0..y-1, outcomes below the mean.
     y = _first_true(
         np.zeros_like(ns), np.floor(m), lambda i: binom_log_pmf(i, ns, ps) > limit
     )
-    high_side = binom_cdf(y - 1, ns, ps) + (1.0 - binom_cdf(xs - 1, ns, ps))
+    high_side = binom_cdf(y - 1, ns, ps) + binom_above(xs - 1, ns, ps)
 
     value = np.clip(np.where(below, low_side, high_side), 0.0, 1.0)
     value = np.where(xs == m, 1.0, value)

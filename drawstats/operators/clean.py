@@ -45,12 +45,13 @@ def landing_order() -> Column:
 
 
 def current_records(draws: DataFrame) -> DataFrame:
-    """The latest-landed record of every (series_id, draw_id)."""
+    """The latest-landed record of every (series_id, draw_id).
+
+    Each column has an aggregate of its own, so those that a job does not use
+    are never read or shuffled.
+    """
     fields = [c for c in DRAWS.fieldNames() if c not in KEY]
-    latest = draws.groupBy(*KEY).agg(
-        F.max_by(F.struct(*fields), landing_order()).alias("r")
-    )
-    return latest.select(*KEY, *[F.col(f"r.{c}").alias(c) for c in fields])
+    return draws.groupBy(*KEY).agg(*[F.max_by(c, landing_order()).alias(c) for c in fields])
 
 
 def rule_failure(universe: Column, size: Column) -> Column:
@@ -73,7 +74,7 @@ def rule_failure(universe: Column, size: Column) -> Column:
     )
 
 
-def with_series(df: DataFrame, series: DataFrame) -> DataFrame:
+def with_series(df: DataFrame, series: DataFrame, how: str = "inner") -> DataFrame:
     """Attach N and K of each row's series.
 
     ``series`` has one row per series; the join strategy is left to the
@@ -81,7 +82,7 @@ def with_series(df: DataFrame, series: DataFrame) -> DataFrame:
     broadcast threshold.
     """
     return df.join(
-        series.select("series_id", "universe_size", "draw_size"), "series_id", "inner"
+        series.select("series_id", "universe_size", "draw_size"), "series_id", how
     )
 
 
@@ -95,7 +96,7 @@ def clean_draws(draws: DataFrame, series: DataFrame) -> DataFrame:
 def record_reasons(draws: DataFrame, series: DataFrame) -> DataFrame:
     """Every distinct stored record with its first failing rule, or null.
 
-    Exact copies count once.  A record is 'superseded' when another record of
+    Exact copies count once.  Records of an unlisted series are out of range.  A record is 'superseded' when another record of
     the same key landed later.  Versions of one key are few, so the window
     over (series_id, draw_id) is bounded whatever the size of a series.
     """
@@ -103,7 +104,7 @@ def record_reasons(draws: DataFrame, series: DataFrame) -> DataFrame:
 
     distinct = draws.dropDuplicates()
     w = Window.partitionBy(*KEY).orderBy(landing_order().desc())
-    ranked = with_series(distinct, series).withColumn("_rank", F.row_number().over(w))
+    ranked = with_series(distinct, series, "left").withColumn("_rank", F.rank().over(w))
     reason = F.when(F.col("_rank") > 1, F.lit("superseded")).otherwise(
         rule_failure(F.col("universe_size"), F.col("draw_size"))
     )

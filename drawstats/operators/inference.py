@@ -61,7 +61,8 @@ def proportions(summary: DataFrame, keys: Sequence[str], p: Column | None = None
     """Test that all rates x/n of a key are equal (pooled) or equal to ``p``.
 
     ``summary`` has (keys, x, n) per category and, when ``p`` is given, the
-    column it refers to.  No continuity correction.
+    column it refers to.  No continuity correction.  A rate of 0 or 1 leaves
+    nothing to test, so the statistic is null.
     """
     keys = list(keys)
     if p is None:
@@ -75,7 +76,7 @@ def proportions(summary: DataFrame, keys: Sequence[str], p: Column | None = None
         rows = rows.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
         dof = F.col("k")
     term = F.pow(F.col("x") - F.col("n") * F.col("_q"), 2) / (
-        F.col("n") * F.col("_q") * (1 - F.col("_q"))
+        F.nullif(F.col("n") * F.col("_q") * (1 - F.col("_q")), F.lit(0.0))
     )
     stat = rows.groupBy(*keys).agg(F.sum(term).alias("statistic"), F.first(dof).alias("df"))
     stat = stat.filter(F.col("df") >= 1).withColumn("df", F.col("df").cast("int"))
@@ -106,7 +107,10 @@ def binomial(summary: DataFrame, p: Column) -> DataFrame:
     return out.select("*", "_b.*").drop("_b").withColumn("reject", F.col("p_value") < ALPHA)
 
 
-# Largest order r the closed forms below are unrolled for.
+# A smaller expected share counts as this, so that a very long wait gives a huge statistic.
+SMALLEST = 1e-280
+
+# Largest order r the closed forms below are unrolled for by default.
 MAX_ORDER = 8
 
 
@@ -161,21 +165,21 @@ def goodness_of_fit(values: DataFrame, keys: Sequence[str], max_r: int = MAX_ORD
         *[F.first(c).alias(c) for c in carried],
         F.count(F.lit(1)).alias("_nonempty"),
     )
-    grid = extent.select(
-        *keys, "_max", "_n", *carried, "_nonempty",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_max").cast("long"))).alias("x"),
-    )
-    cells = grid.join(counts.select(*keys, "x", "o"), [*keys, "x"], "left").withColumn(
-        "o", F.coalesce(F.col("o"), F.lit(0))
-    )
-    r, p, x = F.col("r"), F.col("p"), F.col("x")
-    untailed = F.col("_n") * F.exp(nb_log_mass(x, r, p, max_r))
-    expected = F.when(x == F.col("_max"), F.col("_n") * nb_upper_tail(x, r, p, max_r)).otherwise(untailed)
-    cells = cells.withColumn("_e", expected).withColumn("_u", untailed)
+    # The expected counts of all cells from 0 to the largest x add up to n, so
+    # the sum of (o - e)^2 / e over them is that of o^2 / e over the cells with
+    # observations, less n.  Empty cells need no rows, however long a wait is.
+    r = F.when(F.col("r") <= max_r, F.col("r")).otherwise(
+        F.raise_error(F.lit(f"an order above {max_r} needs a larger max_r"))
+    )
+    p, x = F.col("p"), F.col("x")
+    cells = counts.join(extent.select(*keys, "_max", "_n", "_nonempty"), keys)
+    log_mass = nb_log_mass(x, r, p, max_r)
+    expected = F.when(x == F.col("_max"), nb_upper_tail(x, r, p, max_r)).otherwise(F.exp(log_mass))
+    cells = cells.withColumn("_e", F.col("_n") * F.greatest(expected, F.lit(SMALLEST)))
     sums = cells.groupBy(*keys).agg(
-        F.sum(F.pow(F.col("o") - F.col("_e"), 2) / F.col("_e")).alias("pearson"),
-        F.sum(F.when(F.col("o") > 0, F.col("o") * F.log(F.col("o") / F.col("_u")))).alias("_lr"),
-        F.count(F.lit(1)).alias("cells"),
+        (F.sum(F.pow(F.col("o"), 2) / F.col("_e")) - F.first("_n")).alias("pearson"),
+        F.sum(F.col("o") * (F.log(F.col("o") / F.col("_n")) - log_mass)).alias("_lr"),
+        (F.first("_max") + 1).alias("cells"),
         F.first("_nonempty").alias("_nonempty"),
     )
     out = (

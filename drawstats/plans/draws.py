@@ -87,3 +87,21 @@ def pack_trials(spark: SparkSession, base: str) -> DataFrame:
     lengths = FR.universe(extent).select("series_id", "item", "length")
     packed = PK.pack(hits, lengths, ["series_id", "item"])
     return packed.select("series_id", "item", "bits", *PK.describe(F.col("bits")))
+
+
+def yearly_prize_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue taken and prizes paid per series and calendar year, exact to the cent."""
+    money = [
+        F.coalesce(F.col(f"winners_{t}").cast("decimal(19,0)") * F.col(f"payout_{t}"), F.lit(0).cast("decimal(38,2)"))
+        for t in range(1, 6)
+    ]
+    sums = clean_history(spark, base).groupBy("series_id", F.year("draw_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("draws"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        *[F.sum(m).cast("decimal(38,2)").alias(f"_tier_{t}") for t, m in enumerate(money, 1)],
+    )
+    prizes = sum((F.col(f"_tier_{t}") for t in range(2, 6)), F.col("_tier_1")).cast("decimal(38,2)")
+    share = prizes.cast("double") / F.nullif(F.col("revenue").cast("double"), F.lit(0.0))
+    return sums.select(
+        "series_id", "year", "draws", "revenue", prizes.alias("prizes"), F.col("_tier_1").alias("top_prizes"), share.alias("paid_share")
+    )

@@ -81,9 +81,9 @@ def _valid(df: DataFrame) -> DataFrame:
     return df.filter(F.col("draw_id").isNotNull() & ok)
 
 
-def _one_per_draw(df: DataFrame, order) -> DataFrame:
-    """One row per (series_id, draw_id): the largest by ``order``."""
-    fields = [c for c in VALUE_COLUMNS if c not in C.KEY]
+def _one_per_draw(df: DataFrame, order, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (series_id, draw_id), the largest by ``order``, with ``extra`` columns."""
+    fields = [c for c in VALUE_COLUMNS if c not in C.KEY] + list(extra)
     best = df.groupBy(*C.KEY).agg(F.max_by(F.struct(*fields), order).alias("r"))
     return best.select(*C.KEY, *[F.col(f"r.{c}").alias(c) for c in fields])
 
@@ -128,26 +128,30 @@ def run_refresh_from_pages(spark: SparkSession, source: str, store: str) -> dict
     page_series = series.filter(F.col("source") == "pages").select("series_id")
     parsed = parsed_pages(spark, source).join(page_series, "series_id", "left_semi")
     marks = high_water_marks(stored.draws, series)
-    valid = _one_per_draw(_valid(parsed), F.struct("page_id", "row_no"))
+    source_row = ("page_id", "row_no")
+    valid = _one_per_draw(_valid(parsed), F.struct(*source_row), source_row)
     # A reliable checkpoint in the shared checkpoint folder pins the new rows,
     # so the appends below cannot change what is being appended.
-    new_rows = above_mark(valid, marks).select(*VALUE_COLUMNS).checkpoint(eager=True)
+    new_rows = above_mark(valid, marks).select(*VALUE_COLUMNS, *source_row).checkpoint(eager=True)
     count = new_rows.count()
     reason = C.rule_failure(F.col("universe_size"), F.col("draw_size"))
     reason = F.when(F.col("draw_id").isNull(), F.lit("bad_id")).otherwise(reason)
-    parsed.filter(reason.isNotNull()).select(
+    bad = parsed.filter(reason.isNotNull()).select(
         "page_id", "row_no", "series_id", "draw_id", reason.alias("reason")
-    ).write.mode("append").parquet(f"{store.rstrip('/')}/quarantine_pages.parquet")
+    )
+    ST.append_absent(bad, f"{store.rstrip('/')}/quarantine_pages.parquet", source_row)
     if count:
-        # Winners first, skipping keys that already have places, so a rerun
-        # after a failure between the two appends adds no duplicates.
-        places = PG.places(parsed).join(new_rows.select(*C.KEY), C.KEY, "left_semi")
-        places = places.dropDuplicates(["series_id", "draw_id", "ordinal"])
-        places = places.join(stored.winners.select(*C.KEY).distinct(), C.KEY, "left_anti")
-        ST.append_winners(spark, store, places.select(
+        # The places come from the page row that gave the draw.  Winners go
+        # first, less the rows that are stored already, so a rerun after a
+        # failure between the two appends adds no duplicates, and a stray
+        # stored row of the same draw hides no place.
+        places = PG.places(parsed).join(new_rows.select(*source_row), [*source_row], "left_semi")
+        places = places.select(
             "series_id", "draw_id", TX.place_key(F.col("city")).alias("city"),
             TX.place_key(F.col("state")).alias("state"),
-        ))
+        )
+        present = stored.winners.select(places.columns).join(new_rows.select(*C.KEY), C.KEY, "left_semi")
+        ST.append_winners(spark, store, places.exceptAll(present).checkpoint(eager=True))
         ST.append_draws(spark, store, new_rows, ST.next_batch_id(spark, store))
     after = History(spark, store).draws
     report = {
@@ -215,9 +219,8 @@ def run_refresh_from_files(spark: SparkSession, source: str, store: str) -> int:
     fresh, checked = new_file_draws(spark, source, store)
     new_rows = fresh.checkpoint(eager=True)
     count = new_rows.count()
-    checked.filter(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "series_id", "reason", "line"
-    ).write.mode("append").parquet(f"{store.rstrip('/')}/quarantine_lines.parquet")
+    bad = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "series_id", "reason", "line")
+    ST.append_absent(bad, f"{store.rstrip('/')}/quarantine_lines.parquet", ("file_name", "line_no"))
     if count:
         ST.append_draws(spark, store, new_rows, ST.next_batch_id(spark, store))
     return count

@@ -795,7 +795,59 @@ FROM (SELECT series_id, draw_id,
       FROM winners)
 """
 
+STREAK_REPORT_BY_ITEM_SQL = CLEAN_HISTORY_CTE + """,
+held AS (
+    SELECT o.series_id, o.item, p.pos, p.draw_id, p.draw_date,
+           p.pos - row_number() OVER (PARTITION BY o.series_id, o.item ORDER BY p.pos) AS island
+    FROM occ o JOIN positioned p USING (series_id, draw_id)
+),
+runs AS (
+    SELECT series_id, item, island, min(draw_id) AS first_id, arg_min(draw_date, pos) AS first_date,
+           max(draw_id) AS last_id, arg_max(draw_date, pos) AS last_date, count(*) AS length
+    FROM held GROUP BY ALL
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY series_id, item ORDER BY first_id) AS streak FROM runs
+)
+SELECT series_id, item, streak, first_id, first_date, last_id, last_date, length,
+       row_number() OVER (PARTITION BY series_id, item ORDER BY length DESC, streak) AS rank
+FROM numbered WHERE length >= 2
+"""
+
+PAIR_FREQUENCIES_SQL = CLEAN_HISTORY_CTE + """,
+s AS (
+    SELECT series_id, count(*) AS d, max(universe_size) AS n, max(draw_size) AS k FROM clean GROUP BY series_id
+),
+pairs AS (
+    SELECT series_id, d, n, k, a.i::INTEGER AS item_a, b.i::INTEGER AS item_b
+    FROM s, range(1, 1000) a(i), range(1, 1000) b(i) WHERE a.i < b.i AND b.i <= n
+),
+seen AS (
+    SELECT a.series_id, a.item AS item_a, b.item AS item_b, count(*) AS times, max(a.draw_id) AS last_id
+    FROM occ a JOIN occ b ON a.series_id = b.series_id AND a.draw_id = b.draw_id AND a.item < b.item GROUP BY ALL
+)
+SELECT series_id, item_a, item_b, coalesce(times, 0) AS times, last_id,
+       d::DOUBLE * k * (k - 1) / (n::DOUBLE * (n - 1)) AS expected, coalesce(times, 0) / nullif(expected, 0) AS lift
+FROM pairs LEFT JOIN seen USING (series_id, item_a, item_b)
+"""
+
+YEARLY_PRIZE_BALANCE_SQL = CLEAN_HISTORY_CTE + """,
+money AS (
+    SELECT c.series_id, year(c.draw_date)::INTEGER AS year, coalesce(r.revenue, 0) AS revenue,
+           coalesce(r.winners_1 * r.payout_1::DECIMAL(38, 2), 0) AS top,
+           top + coalesce(r.winners_2 * r.payout_2::DECIMAL(38, 2), 0) + coalesce(r.winners_3 * r.payout_3::DECIMAL(38, 2), 0)
+           + coalesce(r.winners_4 * r.payout_4::DECIMAL(38, 2), 0) + coalesce(r.winners_5 * r.payout_5::DECIMAL(38, 2), 0) AS prizes
+    FROM clean c JOIN cur r USING (series_id, draw_id)
+)
+SELECT series_id, year, count(*) AS draws, sum(revenue) AS revenue, sum(prizes) AS prizes, sum(top) AS top_prizes,
+       sum(prizes)::DOUBLE / nullif(sum(revenue)::DOUBLE, 0) AS paid_share
+FROM money GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "streak_report_by_item": STREAK_REPORT_BY_ITEM_SQL,
+    "pair_frequencies": PAIR_FREQUENCIES_SQL,
+    "yearly_prize_balance": YEARLY_PRIZE_BALANCE_SQL,
     "item_stats": ITEM_STATS_SQL,
     "item_stats_as_of": ITEM_STATS_AS_OF_SQL,
     "latency_rank": LATENCY_RANK_SQL,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawstats.operators import sequences as S
@@ -115,13 +115,17 @@ def award_streak_report(spark: SparkSession, base: str) -> DataFrame:
 def ranked_streaks(spark: SparkSession, base: str) -> DataFrame:
     """The award streak report as text rows, by ascending winner total.
 
-    The rank is computed with the blocked ordinal helper on the composite
-    integer (winners, streak), so a series with very many streaks is not
-    sorted in one task.
+    A streak's rank is its ordinal among those of the same total, numbered in
+    blocks, after all streaks of smaller totals, so a series with very many
+    streaks is not sorted in one task.
     """
     s = award_streaks(spark, base)
-    order = F.col("winners") * F.lit(1 << 31) + F.col("streak")
-    ranked = number_rows(s.withColumn("_order", order), SERIES, "_order", out="rank")
+    by_total = [*SERIES, "winners"]
+    smaller = Window.partitionBy(*SERIES).orderBy("winners").rowsBetween(Window.unboundedPreceding, -1)
+    totals = s.groupBy(*by_total).agg(F.count(F.lit(1)).alias("_n"))
+    totals = totals.select(*by_total, F.coalesce(F.sum("_n").over(smaller), F.lit(0)).alias("_before"))
+    ranked = number_rows(s, by_total, "streak", out="_within").join(totals, by_total)
+    ranked = ranked.withColumn("rank", F.col("_within") + F.col("_before"))
     return ranked.select(
         "series_id",
         "rank",
@@ -156,3 +160,30 @@ def streak_summary(spark: SparkSession, base: str) -> DataFrame:
     return S.streak_summary(item_streaks_df(spark, base), ITEM).select(
         "series_id", "item", "streaks", "mean_length", "sd_length", "max_length", "multi"
     )
+
+
+def streak_report_by_item(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of two or more draws holding an item, from the item's longest run down.
+
+    Ranks come from the counts of each length, so no item's runs are sorted in one task.
+    """
+    hits = positioned_history(spark, base).select(*SERIES, "pos", "draw_id", "draw_date", F.explode("items").alias("item"))
+    runs = S.streaks(
+        S.waits(hits, ITEM),
+        ITEM,
+        extra={
+            "first_id": F.min("draw_id"),
+            "first_date": F.min_by("draw_date", "pos"),
+            "last_id": F.max("draw_id"),
+            "last_date": F.max_by("draw_date", "pos"),
+        },
+    ).filter("length >= 2").withColumnRenamed("ordinal", "streak")
+    by_length = [*ITEM, "length"]
+    longer = Window.partitionBy(*ITEM).orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = runs.groupBy(*by_length).agg(F.count(F.lit(1)).alias("_n"))
+    totals = totals.select(*by_length, F.coalesce(F.sum("_n").over(longer), F.lit(0)).alias("_before"))
+    ranked = number_rows(runs, by_length, "streak", out="_within").join(totals, by_length)
+    return ranked.select(
+        *ITEM, "streak", "first_id", "first_date", "last_id", "last_date", "length",
+        (F.col("_within") + F.col("_before")).cast("long").alias("rank"),
+    )

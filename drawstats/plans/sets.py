@@ -115,3 +115,25 @@ def repeated_sets(spark: SparkSession, base: str) -> DataFrame:
     return ST.repeated_sets(clean_history(spark, base)).select(
         "series_id", "items", "times", "first_id", "last_id"
     )
+
+
+def pair_frequencies(spark: SparkSession, base: str) -> DataFrame:
+    """How often every two items were drawn together, against what chance would give."""
+    clean = clean_history(spark, base)
+    pairs = F.flatten(
+        F.transform("items", lambda a: F.transform(F.filter("items", lambda b: b > a), lambda b: F.struct(a.alias("item_a"), b.alias("item_b"))))
+    )
+    keys = ["series_id", "item_a", "item_b"]
+    seen = clean.select("series_id", "draw_id", F.inline(pairs)).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("times"), F.max("draw_id").alias("last_id")
+    )
+    series = clean.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("d"), F.first("universe_size").cast("long").alias("n"), F.first("draw_size").cast("long").alias("k")
+    )
+    universe = series.withColumn("item_a", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).filter("item_a < n")
+    universe = universe.withColumn("item_b", F.explode(F.sequence(F.col("item_a") + 1, F.col("n").cast("int"))))
+    expected = F.expr("double(d) * k * (k - 1) / (double(n) * (n - 1))")
+    times = F.coalesce("times", F.lit(0)).cast("long")
+    return universe.join(seen, keys, "left").select(
+        *keys, times.alias("times"), "last_id", expected.alias("expected"), (times / F.nullif(expected, F.lit(0.0))).alias("lift")
+    )

@@ -230,3 +230,19 @@ def item_dashboard(spark: SparkSession, base: str) -> DataFrame:
         "series_id", "item", "frequency", "latency", "atypical", "record", "rank",
         "freq_band", "lat_band", "status", "uniformity_reject",
     )
+
+
+def uniformity_test_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """Chi-square test per series and calendar year that all items are drawn equally often."""
+    keys = [*SERIES, "year"]
+    clean = clean_history(spark, base).select(*SERIES, F.year("draw_date").alias("year"), "items")
+    draws = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("draws"))
+    counts = clean.select(*keys, F.explode("items").alias("item")).groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("o"))
+    tested = INF.uniformity(counts, keys, "o").join(draws, keys)
+    return tested.select(*keys, "draws", "statistic", "df", "p_value", "reject")
+
+
+def fitting_order_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The items of each series by the smallest order whose waits fit."""
+    fits = smallest_fitting_order(spark, base).filter(F.col("fit_order").isNotNull())
+    return fits.groupBy(*SERIES, "fit_order").agg(F.sort_array(F.collect_set("item")).alias("items"))

@@ -47,12 +47,16 @@ def _mark_nested(html: Column) -> Column:
 
     def rewrite(part: Column, i: Column) -> Column:
         inner = F.substring_index(part, CLOSE, 1)
-        rest = part.substr(F.length(inner) + 1, F.lit(1 << 30))
+        rest = part.substr(F.length(inner) + 1, F.length(part))
         return F.when(i == 0, part).otherwise(F.concat(_flatten_nested(inner), rest))
 
     return F.array_join(F.transform(parts, rewrite), OPEN)
 
 
+def _after_first(parts: Column) -> Column:
+    return F.slice(parts, 2, F.size(parts))
+
+
 def _cell_text(cell: Column) -> Column:
     return blank_to_null(F.regexp_replace(cell, r"<[^>]*>", ""))
 
@@ -68,7 +72,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
         F.posexplode(F.split(_mark_nested(F.col("html")), r"(?i)<tr\b")).alias("row_no", "_row"),
     ).filter(F.col("row_no") > 0)
     tag = F.regexp_extract("_row", r"^([^>]*)>", 1)
-    cells = F.slice(F.split(F.col("_row"), r"(?i)<td\b[^>]*>"), 2, 1 << 20)
+    cells = _after_first(F.split(F.col("_row"), r"(?i)<td\b[^>]*>"))
     rows = rows.withColumn("cells", cells).withColumn(
         "_bg", tag.rlike(r"(?i)\bbgcolor\s*=")
     )
@@ -87,7 +91,7 @@ def draws_from_rows(rows: DataFrame, draw_size: Column) -> DataFrame:
         return F.try_element_at("_text", index)
 
     items = F.transform(
-        F.sequence(F.lit(3), k + 2), lambda i: parse_long(F.try_element_at("_text", i)).cast("int")
+        F.sequence(F.lit(3), k + 2), lambda i: parse_long(F.try_element_at("_text", i)).try_cast("int")
     )
     parsed = [
         parse_long(cell(1)).alias("draw_id"),
@@ -114,7 +118,7 @@ def places(draw_rows: DataFrame) -> DataFrame:
     """
     awarded = draw_rows.filter(F.col("winners_1") > 0)
     nested = F.regexp_extract(F.coalesce(F.col("_places"), F.lit("")), f"{OPEN}([^{CLOSE}]*){CLOSE}", 1)
-    place_rows = F.slice(F.split(nested, ROW), 2, 1 << 20)
+    place_rows = _after_first(F.split(nested, ROW))
     exploded = awarded.select(
         "*", F.posexplode(place_rows).alias("_i", "_place")
     )

@@ -56,6 +56,14 @@ def append_winners(spark: SparkSession, store: str, winners: DataFrame) -> None:
     )
 
 
+def append_absent(rows: DataFrame, path: str, key: tuple[str, ...]) -> None:
+    """Append the rows whose ``key`` the table at ``path`` does not have yet."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        rows = rows.join(spark.read.parquet(path).select(*key), [*key], "left_anti").select(rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def next_batch_id(spark: SparkSession, store: str) -> int:
     """One more than the largest stored batch id (0 for an empty store)."""
     from drawstats.sources.tables import read_table

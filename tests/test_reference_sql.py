@@ -9,6 +9,9 @@ from drawstats.plans.reference_sql import REFERENCE_SQL, STATISTIC_SQL
 from tests.compare import assert_same, duck
 
 JOBS = {
+    "streak_report_by_item": sequences.streak_report_by_item,
+    "pair_frequencies": sets.pair_frequencies,
+    "yearly_prize_balance": draws.yearly_prize_balance,
     "item_stats": frequency.item_stats,
     "item_stats_as_of": frequency.item_stats_as_of,
     "latency_rank": frequency.latency_rank,
