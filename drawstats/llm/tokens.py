@@ -11,22 +11,39 @@ prefix cuts is looked at.
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 _TOGETHER = 500  # texts whose new words are encoded at once
+_LATIN = re.compile("[\x00-\x1b -\x7e\xa1-\u017f]*")
+# How byte-level vocabularies cut a text before they merge bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _STRETCH = re.compile(r"(?<=\S)(?= )")
 
 
+def _word_encoder(described: dict, special: list[str]) -> Callable[[str], list[int]] | None:
+    """A faster encoder of single words, if the ids of the vocabulary follow the order of its merges."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    vocabulary = described["model"]["vocab"]
+    merged = [vocabulary[m.replace(" ", "") if isinstance(m, str) else "".join(m)] for m in described["model"]["merges"]]
+    if merged != sorted(merged):
+        return None
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class WordTokenizer:
     """Encodes texts through a bounded cache of encoded words; the result is the library's own."""
 
@@ -36,6 +53,10 @@ class WordTokenizer:
         self.library.no_padding()
         if type(self.library.pre_tokenizer).__name__ != "ByteLevel" or self.library.normalizer is not None:
             raise ValueError(f"{path} is no plain byte-level vocabulary")
+        with open(path, encoding="utf-8") as file:
+            described = json.load(file)
+        self._special = [x["content"] for x in described["added_tokens"]]
+        self._single = _word_encoder(described, self._special)
         self._words: dict[str, bytes] = {}
         self._heads: dict[str, bytes] = {}  # first words, which have no space before them
 
@@ -43,6 +64,15 @@ class WordTokenizer:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """As ``_encode``; words of Latin letters take a shorter way to the same ids."""
+        single = self._single
+        if single is None:
+            return self._encode(words)
+        plain = [(w.isascii() or _LATIN.fullmatch(w) is not None) and not any(x in w for x in self._special) for w in words]
+        others = iter(self._encode([w for w, p in zip(words, plain) if not p]))
+        return [array("I", single(w)).tobytes() if p else next(others) for w, p in zip(words, plain)]
+
     def learn(self, texts: list[str]) -> None:
         """Encode the new words of many texts in one call."""
         missing: set[str] = set()
@@ -55,7 +85,7 @@ class WordTokenizer:
             new = missing
         # White space at a word's end, or between two spaces, belongs to the next word's stretch.
         words = [w for w in new if w and not w[-1].isspace()]
-        found = self._encode([*(" " + w for w in words), *heads])
+        found = self._encode_words([*(" " + w for w in words), *heads])
         self._words.update(zip(words, found))
         self._heads = dict(zip(heads, found[len(words) :]))
 
