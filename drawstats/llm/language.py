@@ -24,7 +24,7 @@ from drawstats.llm.common import bounded_sample
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 150_000
 _SLACK = 8.0  # bits; the fewer characters a text has, the more its cross-entropy may stray
 
 

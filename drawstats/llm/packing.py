@@ -42,6 +42,7 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: Capacity, end_id:
     """
     name, size = ship_tokenizer(docs.sparkSession, tokenizer_path), capacity.tokens
     end = np.array([end_id], "<u4").tobytes()
+    columns = ["doc_id", "piece", "start", "length", "ids"]
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = tokenizer_on_executor(name)
@@ -53,7 +54,10 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: Capacity, end_id:
                 starts = [0] if total <= size else [0, *range(total % size or size, total, size)]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], total])):
                     rows.append((doc_id, piece, start, stop - start, ids[4 * start : 4 * stop]))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                if len(rows) >= 1_000:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECE)
 
