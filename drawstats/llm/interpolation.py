@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from drawstats.llm.common import stored
 
-MOST_CHUNK = 16_000_000  # characters
+MOST_CHUNK = 5_000_000  # characters
 START, END = np.uint64(1), np.uint64(2)  # stand for hashes of words
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _LEVELS = 40  # buckets of context frequency, two for each power of two
