@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from drawstats.operators.ordinals import running
+
 
 def occurrences(clean: DataFrame) -> DataFrame:
     """One row per clean draw and item: (series_id, draw_id, item)."""
@@ -100,16 +102,29 @@ def last_ids(clean: DataFrame, count: int) -> DataFrame:
     )
 
 
-def timeline(clean: DataFrame, count: int = 100) -> DataFrame:
-    """Item statistics at every clean draw of the last ``count`` draw ids.
+def ids_between(clean: DataFrame, first: int, last: int | None = None) -> DataFrame:
+    """Clean draws with ids from ``first`` to ``last``, or to the latest draw.
+
+    The ends may come in either order, and each is clamped to 1..M, so a
+    series that ends before the range gives its latest draw.
+    """
+    latest = clean.groupBy("series_id").agg(F.max("draw_id").alias("_m"))
+
+    def clamped(end: int | None) -> Column:
+        return F.col("_m") if end is None else F.greatest(F.lit(1), F.least(F.lit(end), F.col("_m")))
+
+    a, b = clamped(first), clamped(last)
+    return clean.join(latest, "series_id").filter(F.col("draw_id").between(F.least(a, b), F.greatest(a, b))).drop("_m")
+
+
+def timeline(clean: DataFrame, in_range: DataFrame) -> DataFrame:
+    """Item statistics at every draw of ``in_range``, a contiguous part of the clean draws.
 
     Draws before the range are folded into one aggregate per item; inside the
-    range a running sum and maximum over at most ``count`` rows per item give
-    every snapshot, so the history is aggregated once, not once per draw.
-    Also carries ``peak_latency``: the running maximum of latency from the
-    range's first draw.
+    range running sums and maxima give every snapshot, so the history is
+    aggregated once, not once per draw.  Also carries ``peak_latency``: the
+    running maximum of latency from the range's first draw.
     """
-    in_range = last_ids(clean, count)
     start = in_range.groupBy("series_id").agg(F.min("draw_id").alias("_lo"))
     earlier = (
         occurrences(clean.join(start, "series_id").filter(F.col("draw_id") < F.col("_lo")))
@@ -126,23 +141,33 @@ def timeline(clean: DataFrame, count: int = 100) -> DataFrame:
         "items",
     ).withColumn("_hit", F.array_contains("items", F.col("item"))).drop("items")
     grid = grid.join(earlier, ["series_id", "item"], "left")
-    upto = (
-        Window.partitionBy("series_id", "item")
-        .orderBy("as_of")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    frequency = F.coalesce(F.col("_f0"), F.lit(0)) + F.sum(F.col("_hit").cast("long")).over(upto)
-    last_seen = F.greatest(
-        F.coalesce(F.col("_l0"), F.lit(0)),
-        F.coalesce(F.max(F.when(F.col("_hit"), F.col("as_of"))).over(upto), F.lit(0)),
-    )
+    item = ["series_id", "item"]
+    hits = {"_f": ("sum", F.col("_hit").cast("long")), "_l": ("max", F.when(F.col("_hit"), F.col("as_of")))}
+    grid = running(grid, item, "as_of", hits)
+    frequency = F.coalesce(F.col("_f0"), F.lit(0)) + F.col("_f")
+    last_seen = F.coalesce(F.greatest("_l0", "_l"), F.lit(0))
     out = (
         grid.withColumn("frequency", frequency.cast("long"))
         .withColumn("latency", (F.col("as_of") - last_seen).cast("long"))
         .withColumn("atypical", atypical(F.col("frequency"), F.col("latency"), F.col("as_of")))
-        .withColumn("peak_latency", F.max("latency").over(upto))
     )
-    return out.drop("_f0", "_l0", "_hit")
+    return running(out.drop("_f0", "_l0", "_f", "_l", "_hit"), item, "as_of", {"peak_latency": ("max", F.col("latency"))})
+
+
+def stats_by_key(events: DataFrame, keys: list[str], number: str, items: str) -> DataFrame:
+    """Frequency, last event and latency of every item of every history.
+
+    ``events`` has one row per event; ``keys`` name its history (a null is a
+    value like any other), ``number`` orders a history and ``items`` holds the
+    event's items.  Events without items count towards the latest number only.
+    """
+    per_item = (
+        events.select(*keys, number, F.explode_outer(F.array_distinct(items)).alias("item"))
+        .groupBy(*keys, "item")
+        .agg(F.count(F.lit(1)).alias("frequency"), F.max(number).alias("last_seen"))
+    )
+    latest = F.max("last_seen").over(Window.partitionBy(*keys))  # over one row per item
+    return per_item.withColumn("latency", latest - F.col("last_seen")).filter("item IS NOT NULL")
 
 
 def latency_rank(stats: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Order values per block: bounds the rows one window task sorts.
@@ -85,3 +85,37 @@ def link_rows(
             running, (F.sum(F.col(flag).cast("long")).over(upto) + F.col("_f_off")).cast("long")
         )
     return out.drop(blk, "_off", "_prev_last", "_f_off")
+
+
+def running(
+    df: DataFrame, keys: Sequence[str], order: str, out: dict[str, tuple[str, Column]], block: int = DEFAULT_BLOCK
+) -> DataFrame:
+    """Add running sums and maxima per ``keys``, up to and including each row.
+
+    ``out`` maps a new column to ``("sum" or "max", value)``.  A sum of no
+    values is 0 and a maximum of none is null.
+    """
+    keys, blk = list(keys), "_blk"
+    reduce = {"sum": F.sum, "max": F.max}
+    staged = df.withColumn(blk, _block_col(order, block)).withColumns({f"_v_{name}": value for name, (_, value) in out.items()})
+    summary = staged.groupBy(*keys, blk).agg(*[reduce[kind](f"_v_{name}").alias(f"_b_{name}") for name, (kind, _) in out.items()])
+    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, blk, *[reduce[kind](f"_b_{name}").over(before).alias(f"_c_{name}") for name, (kind, _) in out.items()])
+    upto = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = staged.join(summary, [*keys, blk])
+    for name, (kind, _) in out.items():
+        here, carried = reduce[kind](f"_v_{name}").over(upto), F.col(f"_c_{name}")
+        total = F.coalesce(here, F.lit(0)) + F.coalesce(carried, F.lit(0)) if kind == "sum" else F.greatest(here, carried)
+        joined = joined.withColumn(name, total)
+    return joined.select(*df.columns, *out)
+
+
+def expand_range(df: DataFrame, first: Column, last: Column, out: str, chunk: int = 1 << 16) -> DataFrame:
+    """One row for every integer from ``first`` to ``last``, both included, none if ``last`` is smaller.
+
+    The range is cut into chunks first, so that no row ever holds all of a long one.
+    """
+    ranged = df.withColumns({"_first": first.cast("long"), "_last": last.cast("long")}).filter("_first <= _last")
+    chunks = ranged.withColumn("_at", F.explode(F.sequence("_first", "_last", F.lit(chunk).cast("long"))))
+    values = F.explode(F.sequence("_at", F.least(F.col("_at") + (chunk - 1), F.col("_last"))))
+    return chunks.withColumn(out, values).drop("_first", "_last", "_at")

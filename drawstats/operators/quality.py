@@ -4,8 +4,8 @@ Gap audits work from the sorted distinct ids of each series through the
 blocked predecessor helper, so a long series is never one task, and only the
 gaps themselves are expanded into ids.  Freshness is an as-of lookup done by
 bucketing time into days: each run sees the best draw landed on earlier days
-through a running maximum over one row per day, plus the draws landed
-earlier on its own day through an equi-join on (series, day).
+through a running maximum over one row per day, and the best one landed
+earlier on its own day through one over that day's landing times.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawstats.operators.clean import KEY
-from drawstats.operators.ordinals import DEFAULT_BLOCK, link_rows
+from drawstats.operators.ordinals import DEFAULT_BLOCK, expand_range, link_rows
 
 
 def id_gaps(draws: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -32,9 +32,8 @@ def id_gaps(draws: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
 
 def missing_ids(draws: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Every missing id in 1..M of each series."""
-    return id_gaps(draws, block).select(
-        "series_id", F.explode(F.sequence("first_id", "last_id")).alias("draw_id")
-    )
+    gaps = id_gaps(draws, block)
+    return expand_range(gaps, F.col("first_id"), F.col("last_id"), "draw_id").select("series_id", "draw_id")
 
 
 def orphans(child: DataFrame, draws: DataFrame, name: str) -> DataFrame:
@@ -80,7 +79,9 @@ def stored_as_of(runs: DataFrame, clean: DataFrame) -> DataFrame:
         F.col("landed_at").alias("_t"),
         F.struct("draw_id", "draw_date").alias("_best"),
     ).withColumn("_day", F.to_date("_t"))
-    per_day = landed.groupBy("series_id", "_day").agg(F.max("_best").alias("_best"))
+    # Draws land in batches, so there are far fewer landing times than draws.
+    per_time = landed.groupBy("series_id", "_day", "_t").agg(F.max("_best").alias("_best"))
+    per_day = per_time.groupBy("series_id", "_day").agg(F.max("_best").alias("_best"))
     run_days = runs.select("series_id", F.to_date("run_at").alias("_day")).distinct()
     timeline = per_day.unionByName(
         run_days.withColumn("_best", F.lit(None).cast(per_day.schema["_best"].dataType))
@@ -93,13 +94,12 @@ def stored_as_of(runs: DataFrame, clean: DataFrame) -> DataFrame:
         .select("series_id", "_day", "_earlier")
     )
     keyed = runs.withColumn("_day", F.to_date("run_at"))
-    same_day = (
-        keyed.select("run_id", "series_id", "_day", "run_at")
-        .join(landed, ["series_id", "_day"])
-        .filter(F.col("_t") <= F.col("run_at"))
-        .groupBy("run_id")
-        .agg(F.max("_best").alias("_today"))
+    moments = keyed.select("series_id", "_day", F.col("run_at").alias("_t"), "run_id").unionByName(
+        per_time, allowMissingColumns=True
     )
+    # The default frame takes in all rows of the same moment.
+    so_far = Window.partitionBy("series_id", "_day").orderBy("_t")
+    same_day = moments.withColumn("_today", F.max("_best").over(so_far)).filter("run_id IS NOT NULL").select("run_id", "_today")
     out = keyed.join(prefix, ["series_id", "_day"], "left").join(same_day, "run_id", "left")
     best = F.greatest("_earlier", "_today")
     return out.withColumn("stored_date", best["draw_date"]).drop("_day", "_earlier", "_today")

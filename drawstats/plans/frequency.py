@@ -6,7 +6,9 @@ returns a DataFrame with the job's documented columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawstats.operators import clean as C
@@ -61,30 +63,58 @@ def latency_rank(spark: SparkSession, base: str) -> DataFrame:
 
 def item_timeline(spark: SparkSession, base: str, count: int = 100) -> DataFrame:
     """Item statistics at every clean draw of the last ``count`` draw ids."""
-    tl = FR.timeline(clean_history(spark, base), count)
+    clean = clean_history(spark, base)
+    tl = FR.timeline(clean, FR.last_ids(clean, count))
     return tl.select("series_id", "as_of", "item", "frequency", "latency", "atypical")
 
 
 def peak_latency(spark: SparkSession, base: str, count: int = 100) -> DataFrame:
     """Running maximum of latency from the first draw of the range."""
-    tl = FR.timeline(clean_history(spark, base), count)
+    clean = clean_history(spark, base)
+    tl = FR.timeline(clean, FR.last_ids(clean, count))
     return tl.select("series_id", "as_of", "item", "peak_latency")
 
 
 def history_replay(spark: SparkSession, base: str, count: int = 100) -> DataFrame:
     """Timeline, peak latency and the draw's rollover flag in one table."""
-    tl = FR.timeline(clean_history(spark, base), count)
-    rollover = F.coalesce(F.col("winners_1"), F.lit(0)) <= 0
-    return tl.select(
-        "series_id",
-        "as_of",
-        "item",
-        "frequency",
-        "latency",
-        "atypical",
-        "peak_latency",
-        rollover.alias("rollover"),
-    )
+    clean = clean_history(spark, base)
+    tl = FR.timeline(clean, FR.last_ids(clean, count))
+    return tl.select(*REPLAY_COLUMNS, _rollover())
+
+
+REPLAY_COLUMNS = ["series_id", "as_of", "item", "frequency", "latency", "atypical", "peak_latency"]
+
+
+def _rollover() -> Column:
+    return (F.coalesce(F.col("winners_1"), F.lit(0)) <= 0).alias("rollover")
+
+
+#: First and last draw of each requested range; no last draw means the latest.
+REPLAY_RANGES = {"from": (1000, None), "between": (260, 201)}
+
+
+def replay_draw_range(spark: SparkSession, base: str, ranges: dict[str, tuple[int, int | None]] = REPLAY_RANGES) -> DataFrame:
+    """The replay over each requested range of draw ids instead of the latest ones."""
+    clean = clean_history(spark, base)
+    parts = [
+        FR.timeline(clean, FR.ids_between(clean, first, last)).select(F.lit(name).alias("request"), *REPLAY_COLUMNS, _rollover())
+        for name, (first, last) in ranges.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_draw_range_replay(
+    spark: SparkSession, base: str, target: str, ranges: dict[str, tuple[int, int | None]] = REPLAY_RANGES
+) -> None:
+    """Write the replay of the requested ranges to a new table, partitioned by request and series."""
+    replay_draw_range(spark, base, ranges).write.partitionBy("request", "series_id").parquet(target)
+
+
+def item_stats_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Which products each store sells in each type of basket, how often, and how long ago."""
+    baskets = History(spark, base).baskets.dropDuplicates(["basket_id"])
+    stats = FR.stats_by_key(baskets, ["store_id", "basket_type"], "basket_no", "items")
+    return stats.select("store_id", "basket_type", "item", "frequency", "last_seen", "latency")
 
 
 def write_history_replay(spark: SparkSession, base: str, target: str, count: int = 100) -> None:

@@ -16,6 +16,7 @@ from drawstats.functions import text as TX
 from drawstats.functions.parsing import ANY_DATES, parse_amount, parse_date
 from drawstats.operators import clean as C
 from drawstats.operators import frequency as FR
+from drawstats.session import scratch_path
 from drawstats.sources import delimited as DL
 from drawstats.sources import pages as PG
 from drawstats.sources import store as ST
@@ -113,12 +114,13 @@ def append_new_draws(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def run_refresh_from_pages(spark: SparkSession, source: str, store: str) -> dict:
+def run_refresh_from_pages(spark: SparkSession, source: str, store: str, others: DataFrame | None = None) -> dict:
     """Parse the pages of ``source`` and append new draws and places to ``store``.
 
-    Quarantined parsed rows are written beside the store, and the latest
-    draw and missing ids per series are returned for the report.  Rerunning
-    with the same pages appends nothing.
+    ``others`` are new draws from elsewhere, appended in the same step unless a
+    page gives them too.  Quarantined parsed rows are written beside the store,
+    and the latest draw and missing ids per series are returned for the report.
+    Rerunning with the same pages appends nothing.
     """
     from drawstats.operators import quality as Q
 
@@ -133,7 +135,10 @@ def run_refresh_from_pages(spark: SparkSession, source: str, store: str) -> dict
     # A reliable checkpoint in the shared checkpoint folder pins the new rows,
     # so the appends below cannot change what is being appended.
     new_rows = above_mark(valid, marks).select(*VALUE_COLUMNS, *source_row).checkpoint(eager=True)
-    count = new_rows.count()
+    added = new_rows.select(*VALUE_COLUMNS)
+    if others is not None:
+        added = added.unionByName(others.join(new_rows.select(*C.KEY), C.KEY, "left_anti").select(*VALUE_COLUMNS))
+    count = added.count()
     reason = C.rule_failure(F.col("universe_size"), F.col("draw_size"))
     reason = F.when(F.col("draw_id").isNull(), F.lit("bad_id")).otherwise(reason)
     bad = parsed.filter(reason.isNotNull()).select(
@@ -145,14 +150,10 @@ def run_refresh_from_pages(spark: SparkSession, source: str, store: str) -> dict
         # first, less the rows that are stored already, so a rerun after a
         # failure between the two appends adds no duplicates, and a stray
         # stored row of the same draw hides no place.
-        places = PG.places(parsed).join(new_rows.select(*source_row), [*source_row], "left_semi")
-        places = places.select(
-            "series_id", "draw_id", TX.place_key(F.col("city")).alias("city"),
-            TX.place_key(F.col("state")).alias("state"),
-        )
+        places = _places_of(parsed, new_rows)
         present = stored.winners.select(places.columns).join(new_rows.select(*C.KEY), C.KEY, "left_semi")
         ST.append_winners(spark, store, places.exceptAll(present).checkpoint(eager=True))
-        ST.append_draws(spark, store, new_rows, ST.next_batch_id(spark, store))
+        ST.append_draws(spark, store, added, ST.next_batch_id(spark, store))
     after = History(spark, store).draws
     report = {
         "appended": count,
@@ -162,6 +163,54 @@ def run_refresh_from_pages(spark: SparkSession, source: str, store: str) -> dict
     return report
 
 
+def _places_of(parsed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The normalized winner places nested in those page rows that ``rows`` come from."""
+    nested = PG.places(parsed).join(rows.select("page_id", "row_no"), ["page_id", "row_no"], "left_semi")
+    return nested.select("series_id", "draw_id", *[TX.place_key(F.col(c)).alias(c) for c in ("city", "state")])
+
+
+def _lacking(spark: SparkSession, source: str, store: str) -> tuple[DataFrame, DataFrame]:
+    """Published valid draws without a clean draw in ``store``, with their ``gap``, and all parsed rows."""
+    series, stored = History(spark, source).series, History(spark, store).draws
+    page_series = series.filter(F.col("source") == "pages").select("series_id")
+    parsed = parsed_pages(spark, source).join(page_series, "series_id", "left_semi")
+    published = _one_per_draw(_valid(parsed), F.struct("fetched_at", "page_id", "row_no"), ("page_id", "row_no"))
+    clean = C.clean_draws(stored, series).select(*C.KEY)
+    marks = clean.groupBy("series_id").agg(F.max("draw_id").alias("_mark"))
+    known = stored.select(*C.KEY).distinct().withColumn("_known", F.lit(True))
+    gap = (
+        F.when(F.col("_known"), "invalid")
+        .when(F.col("draw_id") > F.coalesce("_mark", F.lit(0)), "new")
+        .otherwise("missing")
+    )
+    lacking = published.join(clean, C.KEY, "left_anti").join(known, C.KEY, "left").join(marks, "series_id", "left")
+    return lacking.withColumn("gap", gap).drop("_known", "_mark"), parsed
+
+
+def backfill_from_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every published valid draw that the store lacks or holds only in invalid form."""
+    return _lacking(spark, base, base)[0].select(
+        "series_id", "draw_id", "gap", "draw_date", "items", "revenue", "winners_1", "payout_1", "rollover_amount"
+    )
+
+
+def run_backfill_from_pages(spark: SparkSession, source: str, store: str, target: str) -> int:
+    """Write snapshots of the draws and winners of ``store`` to ``target``, with all gaps filled from pages.
+
+    A filled draw has exactly the places that its page lists, whatever winners
+    were stored for it.  Returns the number of draws filled; the same pages fill
+    none in ``target``.
+    """
+    lacking, parsed = _lacking(spark, source, store)
+    filled = lacking.checkpoint(eager=True)
+    stored = History(spark, store)
+    rows = ST.landed(spark, store, filled, ST.next_batch_id(spark, store))
+    ST.write_table(stored.draws.unionByName(rows), target, "draws")
+    kept = stored.winners.join(filled.select(*C.KEY), C.KEY, "left_anti")
+    ST.write_table(kept.unionByName(_places_of(parsed, filled)), target, "winners")
+    return filled.count()
+
+
 # ---------------------------------------------------------------- files
 
 
@@ -219,13 +268,59 @@ def run_refresh_from_files(spark: SparkSession, source: str, store: str) -> int:
     fresh, checked = new_file_draws(spark, source, store)
     new_rows = fresh.checkpoint(eager=True)
     count = new_rows.count()
-    bad = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "series_id", "reason", "line")
-    ST.append_absent(bad, f"{store.rstrip('/')}/quarantine_lines.parquet", ("file_name", "line_no"))
+    _quarantine_lines(checked, store)
     if count:
         ST.append_draws(spark, store, new_rows, ST.next_batch_id(spark, store))
     return count
 
 
+def _update_report(clean: DataFrame, taken: DataFrame) -> DataFrame:
+    """Per series, the draws ``taken`` in and the latest draw, gaps and repeats of the updated history."""
+    columns = ["series_id", "draw_id", "draw_date", "items"]
+    history = clean.select(*columns, F.lit(0).alias("_new")).unionByName(taken.select(*columns, F.lit(1).alias("_new")))
+    latest = history.groupBy("series_id").agg(
+        F.sum("_new").alias("appended"),
+        F.max("draw_id").alias("latest_id"),
+        F.max_by("draw_date", "draw_id").alias("latest_date"),
+        F.max_by("items", "draw_id").alias("items"),
+        F.count_if(F.col("draw_id") >= 1).alias("_held"),
+    )
+    same = history.join(latest.select("series_id", "items"), ["series_id", "items"], "left_semi")
+    times = same.groupBy("series_id").agg(F.count(F.lit(1)).alias("times_drawn"))
+    return latest.join(times, "series_id").select(
+        "series_id", "appended", "latest_id", "latest_date", (F.col("latest_id") - F.col("_held")).alias("missing"), "times_drawn"
+    )
+
+
+def daily_update(spark: SparkSession, base: str) -> DataFrame:
+    """What an update from pages and files takes in, and the state of every series after it."""
+    h = History(spark, base)
+    pages, files = refresh_from_pages(spark, base), refresh_from_files(spark, base)
+    taken = pages.unionByName(files.join(pages.select(*C.KEY), C.KEY, "left_anti").select(pages.columns))
+    return _update_report(C.clean_draws(h.draws, h.series), taken)
+
+
+def run_daily_update(spark: SparkSession, source: str, store: str) -> DataFrame:
+    """Take new draws from the pages and files of ``source`` into ``store`` and report on every series.
+
+    The draws of both feeds are appended in one step, above the same marks, so
+    a stop in between loses none and a rerun appends nothing.
+    """
+    ST.ensure_tables(spark, store)
+    series = History(spark, source).series
+    before = C.clean_draws(History(spark, store).draws, series).select(*C.KEY).checkpoint(eager=True)
+    fresh, checked = new_file_draws(spark, source, store)
+    _quarantine_lines(checked, store)
+    run_refresh_from_pages(spark, source, store, fresh.checkpoint(eager=True))
+    after = C.clean_draws(History(spark, store).draws, series)
+    return _update_report(after.join(before, C.KEY, "left_semi"), after.join(before, C.KEY, "left_anti"))
+
+
+def _quarantine_lines(checked: DataFrame, store: str) -> None:
+    bad = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "series_id", "reason", "line")
+    ST.append_absent(bad, f"{store.rstrip('/')}/quarantine_lines.parquet", ("file_name", "line_no"))
+
+
 def normalize_raw_fields(spark: SparkSession, base: str) -> DataFrame:
     """Date and revenue text of each landed line, typed leniently."""
     rows = DL.split_lines(History(spark, base).draw_lines)
@@ -326,6 +421,31 @@ def normalize_winner_places(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def exchange_winner_files(spark: SparkSession, base: str) -> DataFrame:
+    """Winner places written to delimited files in the shared scratch folder, and loaded back."""
+    target = scratch_path(spark, "winner-files")
+    DL.write_winner_files(History(spark, base).winners, target)
+    return DL.read_winner_files(spark, target)
+
+
+def winners_by_place(spark: SparkSession, base: str) -> DataFrame:
+    """Winning tickets and prize money per series, state and city."""
+    h = History(spark, base)
+    places = ["series_id", "state", "city"]
+    tickets = normalize_winner_places(spark, base).groupBy(*places, "draw_id").agg(F.count(F.lit(1)).alias("_n"))
+    payouts = C.clean_draws(h.draws, h.series).select(*C.KEY, "payout_1")
+    prize = F.sum(F.col("_n").cast("decimal(19,0)") * F.col("payout_1"))
+    by_place = tickets.join(payouts, C.KEY, "left").groupBy(*places).agg(
+        F.sum("_n").alias("tickets"),
+        F.count(F.lit(1)).alias("draws"),
+        F.coalesce(prize, F.lit(0)).cast("decimal(28,2)").alias("prize"),
+    )
+    whole = by_place.groupBy("series_id").agg(F.sum("tickets").alias("_all"))
+    return by_place.join(whole, "series_id").select(
+        *places, "tickets", "draws", "prize", (F.col("tickets") / F.col("_all")).alias("share")
+    )
+
+
 def normalize_winner_places_legacy(spark: SparkSession, base: str) -> DataFrame:
     """Winner places in the legacy display style."""
     w = History(spark, base).winners

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawstats.operators import clean as C
 from drawstats.operators import quality as Q
+from drawstats.plans.ingest import VALUE_COLUMNS, parsed_pages
 from drawstats.sources import store as ST
 from drawstats.sources.tables import History
 
@@ -71,3 +72,53 @@ def expected_draw_date(spark: SparkSession, base: str) -> DataFrame:
         "run_id", "series_id", "expected_date", "stored_date",
         F.datediff("expected_date", "stored_date").alias("lag_days"),
     )
+
+
+def _winner_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per clean draw, its published ``winners`` and its stored ``places``."""
+    h = History(spark, base)
+    places = h.winners.groupBy(*C.KEY).agg(F.count(F.lit(1)).alias("places"))
+    return C.clean_draws(h.draws, h.series).join(places, C.KEY, "left").select(
+        *C.KEY, F.coalesce("winners_1", F.lit(0)).alias("winners"), F.coalesce("places", F.lit(0)).alias("places")
+    )
+
+
+def reconcile_winner_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether every draw has as many stored winner places as published winners."""
+    lost = F.col("winners") - F.col("places")
+    return _winner_counts(spark, base).groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("draws"),
+        F.sum("winners").alias("winners"),
+        F.sum("places").alias("places"),
+        F.count_if(lost > 0).alias("short_draws"),
+        F.sum(F.greatest(lost, F.lit(0))).alias("lost_places"),
+        F.count_if(lost < 0).alias("surplus_draws"),
+        F.sum(F.greatest(-lost, F.lit(0))).alias("extra_places"),
+    )
+
+
+def write_winner_count_differences(spark: SparkSession, base: str, target: str) -> None:
+    """Write the draws whose places and winners differ in number to a new table."""
+    _winner_counts(spark, base).filter("winners <> places").write.parquet(target)
+
+
+def reconcile_pages_with_store(spark: SparkSession, base: str) -> DataFrame:
+    """Every field of every draw on which the latest page and the store disagree."""
+    fields = [c for c in VALUE_COLUMNS if c not in C.KEY]
+
+    def text(column: str) -> Column:
+        if column == "items":
+            return F.array_join(F.transform(F.array_sort(column), lambda x: x.cast("string")), " ", "null")
+        return F.col(column).cast("string")
+
+    def texts(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*C.KEY, F.struct(*[text(c).alias(c) for c in fields]).alias(name))
+
+    newest = F.struct("fetched_at", "page_id", "row_no")
+    published = parsed_pages(spark, base).filter("draw_id IS NOT NULL").groupBy(*C.KEY).agg(
+        F.max_by(F.struct(*fields), newest).alias("r")
+    )
+    published = published.select(*C.KEY, "r.*")
+    both = texts(C.current_records(History(spark, base).draws), "s").join(texts(published, "p"), C.KEY)
+    pairs = [F.struct(F.lit(c).alias("field"), F.col(f"s.{c}").alias("stored"), F.col(f"p.{c}").alias("published")) for c in fields]
+    return both.select(*C.KEY, F.inline(F.array(*pairs))).filter(~F.col("stored").eqNullSafe(F.col("published")))

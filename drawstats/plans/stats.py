@@ -246,3 +246,45 @@ def fitting_order_groups(spark: SparkSession, base: str) -> DataFrame:
     """The items of each series by the smallest order whose waits fit."""
     fits = smallest_fitting_order(spark, base).filter(F.col("fit_order").isNotNull())
     return fits.groupBy(*SERIES, "fit_order").agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+
+def _award_waits(spark: SparkSession, base: str) -> DataFrame:
+    return S.waits(S.award_trials(positioned_history(spark, base)).filter("hit"), SERIES)
+
+
+def award_wait_report(spark: SparkSession, base: str) -> DataFrame:
+    """How long awards keep players waiting, and an exact test of the rounded award rate."""
+    summary = S.wait_summary(_award_waits(spark, base), SERIES).select(
+        *SERIES, F.col("hits").alias("x"), F.col("last_pos").alias("n"), "max_wait", "mean_wait", "sd_wait",
+        F.bround("rate", 2).alias("p"),
+    )
+    # A rate that rounds to 0 or 1 allows a single outcome, so the test needs no distribution.
+    sure = F.when(F.col("p") == 0, F.lit(0.0)).when(F.col("p") == 1, (F.col("x") == F.col("n")).cast("double"))
+    tested = INF.binomial(summary, F.when(sure.isNull(), F.col("p")).otherwise(0.5))
+    tested = tested.withColumn("p_value", F.coalesce(sure, F.col("p_value")))
+    return tested.select(
+        *SERIES, F.col("x").alias("hits"), F.col("n").alias("trials"), "max_wait", "mean_wait", "sd_wait", "p",
+        "p_value", "ci_low", "ci_high", (F.col("p_value") < INF.ALPHA).alias("reject"),
+    )
+
+
+def award_ecdf_vs_geometric(spark: SparkSession, base: str) -> DataFrame:
+    """Empirical CDF of each series' award waits minus one beside the geometric CDF."""
+    waits = _award_waits(spark, base)
+    rate = S.wait_summary(waits, SERIES).select(*SERIES, F.bround("rate", 2).alias("p"))
+    return D.ecdf_vs_geometric(waits.join(rate, SERIES), SERIES, F.col("p"))
+
+
+def box_plot_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Box-plot statistics of item frequencies and latencies per series, and of streak lengths per item."""
+    stats = FR.item_stats(clean_history(spark, base))
+    whole = F.lit(0).alias("item")  # no item has this number
+    values = [stats.select(*SERIES, F.lit(m).alias("measure"), whole, F.col(m).alias("value")) for m in ("frequency", "latency")]
+    streaks = S.streaks(item_waits_df(spark, base), ITEM)
+    values.append(streaks.select(*SERIES, F.lit("streak").alias("measure"), "item", F.col("length").alias("value")))
+    keys = [*SERIES, "measure", "item"]
+    box = D.box_stats(D.histogram(values[0].unionByName(values[1]).unionByName(values[2]), keys, "value"), keys)
+    return box.select(
+        *SERIES, "measure", F.nullif("item", F.lit(0)).alias("item"), "n", "lower_hinge", "median", "upper_hinge",
+        F.col("lower_whisker").cast("long"), F.col("upper_whisker").cast("long"), F.col("outliers").cast("long"),
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawstats.sources.tables import DRAWS, SCHEMAS, table_path
+from drawstats.sources.tables import DRAWS, SCHEMAS, read_table, table_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -35,8 +35,6 @@ def ensure_tables(spark: SparkSession, base: str, names=("draws", "winners", "se
 
 def register_views(spark: SparkSession, base: str, occurrences: DataFrame) -> None:
     """Named views for ad hoc SQL over the store."""
-    from drawstats.sources.tables import read_table
-
     read_table(spark, base, "draws").createOrReplaceTempView("draws")
     read_table(spark, base, "winners").createOrReplaceTempView("winners")
     occurrences.createOrReplaceTempView("occurrences")
@@ -44,10 +42,15 @@ def register_views(spark: SparkSession, base: str, occurrences: DataFrame) -> No
 
 def append_draws(spark: SparkSession, store: str, new_draws: DataFrame, batch_id: int) -> None:
     """Append typed draws as one landed batch."""
-    rows = new_draws.withColumn("landed_at", F.localtimestamp()).withColumn(
-        "batch_id", F.lit(batch_id).cast("long")
-    )
-    rows.select(*DRAWS.fieldNames()).write.mode("append").parquet(table_path(store, "draws"))
+    landed(spark, store, new_draws, batch_id).write.mode("append").parquet(table_path(store, "draws"))
+
+
+def landed(spark: SparkSession, store: str, new_draws: DataFrame, batch_id: int) -> DataFrame:
+    """``new_draws`` as stored rows that take precedence over all rows of ``store``."""
+    latest = read_table(spark, store, "draws").agg(F.max("landed_at")).first()[0]
+    at = F.greatest(F.localtimestamp(), F.lit(latest).cast("timestamp_ntz"))
+    rows = new_draws.withColumn("landed_at", at).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    return rows.select(*DRAWS.fieldNames())
 
 
 def append_winners(spark: SparkSession, store: str, winners: DataFrame) -> None:
@@ -66,8 +69,6 @@ def append_absent(rows: DataFrame, path: str, key: tuple[str, ...]) -> None:
 
 def next_batch_id(spark: SparkSession, store: str) -> int:
     """One more than the largest stored batch id (0 for an empty store)."""
-    from drawstats.sources.tables import read_table
-
     row = read_table(spark, store, "draws").agg(F.max("batch_id")).first()
     return 0 if row[0] is None else int(row[0]) + 1
 

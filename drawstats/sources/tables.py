@@ -108,6 +108,16 @@ DELETION_REQUESTS = T.StructType(
     ]
 )
 
+BASKETS = T.StructType(
+    [
+        T.StructField("basket_id", T.LongType()),
+        T.StructField("store_id", T.LongType()),
+        T.StructField("basket_type", T.StringType()),
+        T.StructField("basket_no", T.LongType()),
+        T.StructField("items", T.ArrayType(T.IntegerType())),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "draws": DRAWS,
     "winners": WINNERS,
@@ -117,6 +127,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "packed_series": PACKED_SERIES,
     "refresh_runs": REFRESH_RUNS,
     "deletion_requests": DELETION_REQUESTS,
+    "baskets": BASKETS,
 }
 
 
