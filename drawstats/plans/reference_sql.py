@@ -770,7 +770,112 @@ KRUSKAL_WALLIS_STREAKS_STATISTIC_SQL = KRUSKAL_WALLIS_WAITS_STATISTIC_SQL.replac
     "FROM waits", "FROM (SELECT series_id, item, length AS wait FROM streaks)"
 )
 
+# Ranges as requested: draw 1000 to the latest, and between draws 260 and 201.
+REPLAY_DRAW_RANGE_SQL = CLEAN_HISTORY_CTE + """,
+ext AS (
+    SELECT series_id, max(draw_id) AS m, max(universe_size) AS n, max(draw_size) AS k
+    FROM clean GROUP BY series_id
+),
+ranges AS (
+    SELECT series_id, 'from' AS request, least(1000, m) AS lo, m AS hi FROM ext
+    UNION ALL SELECT series_id, 'between', least(201, m), least(260, m) FROM ext
+),
+held AS (
+    SELECT c.series_id, c.draw_id, coalesce(c.winners_1, 0) <= 0 AS rollover, i.item,
+           list_contains(c.items, i.item) AS hit, e.n, e.k
+    FROM clean c JOIN ext e USING (series_id)
+    JOIN (SELECT series_id, unnest(range(1, n + 1))::INTEGER AS item FROM ext) i USING (series_id)
+),
+snap AS (
+    SELECT *, count(*) FILTER (WHERE hit) OVER w AS f,
+           draw_id - coalesce(max(draw_id) FILTER (WHERE hit) OVER w, 0) AS latency
+    FROM held WINDOW w AS (PARTITION BY series_id, item ORDER BY draw_id)
+)
+SELECT r.request, series_id, s.draw_id AS as_of, s.item, s.f::BIGINT AS frequency, s.latency::BIGINT AS latency,
+       CASE WHEN s.k IS NOT NULL THEN s.f * s.n < s.draw_id * s.k AND s.latency * s.k >= s.n END AS atypical,
+       max(s.latency) OVER (PARTITION BY r.request, series_id, s.item ORDER BY s.draw_id)::BIGINT AS peak_latency,
+       s.rollover
+FROM snap s JOIN ranges r USING (series_id)
+WHERE s.draw_id BETWEEN r.lo AND r.hi
+"""
+
+ITEM_STATS_BY_KEY_SQL = """
+WITH once AS (
+    SELECT DISTINCT ON (basket_id) * FROM baskets
+),
+sold AS (
+    SELECT DISTINCT basket_id, store_id, basket_type, basket_no, item
+    FROM (SELECT *, unnest(items) AS item FROM once) WHERE item IS NOT NULL
+),
+latest AS (
+    SELECT store_id, basket_type, max(basket_no) AS m FROM once GROUP BY ALL
+)
+SELECT s.store_id, s.basket_type, s.item, count(*) AS frequency, max(s.basket_no) AS last_seen,
+       any_value(l.m) - max(s.basket_no) AS latency
+FROM sold s JOIN latest l ON l.store_id = s.store_id AND l.basket_type IS NOT DISTINCT FROM s.basket_type
+GROUP BY s.store_id, s.basket_type, s.item
+"""
+
+# The rate in hundredths, rounded half to even in whole numbers.
+AWARD_RATE_CTE = CLEAN_HISTORY_CTE + """,
+award_waits AS (
+    SELECT series_id, pos, pos - coalesce(lag(pos) OVER (PARTITION BY series_id ORDER BY pos), 0) AS wait
+    FROM positioned WHERE winners_1 > 0
+),
+award_rates AS (
+    SELECT *, (q + CASE WHEN 2 * r > trials OR (2 * r = trials AND q % 2 = 1) THEN 1 ELSE 0 END) / 100 AS p
+    FROM (SELECT series_id, count(*) AS hits, max(pos) AS trials, max(wait) AS max_wait, avg(wait) AS mean_wait,
+                 stddev_samp(wait) AS sd_wait, 100 * count(*) // max(pos) AS q, 100 * count(*) % max(pos) AS r
+          FROM award_waits GROUP BY series_id)
+)
+"""
+
+AWARD_WAIT_STATISTIC_SQL = AWARD_RATE_CTE + """
+SELECT series_id, hits, trials, max_wait, mean_wait, sd_wait, p FROM award_rates
+"""
+
+AWARD_ECDF_VS_GEOMETRIC_SQL = AWARD_RATE_CTE + """
+SELECT g.series_id, g.x::BIGINT AS x,
+       (SELECT count(*) FROM award_waits w WHERE w.series_id = g.series_id AND w.wait - 1 <= g.x) / g.hits AS ecdf,
+       1 - pow(1 - g.p, g.x + 1) AS cdf
+FROM (SELECT *, unnest(range(0, max_wait)) AS x FROM award_rates) g
+"""
+
+BOX_PLOT_STATS_SQL = CLEAN_HISTORY_CTE + """,
+vals AS (
+    SELECT series_id, 'frequency' AS measure, NULL::INTEGER AS item, frequency AS v FROM ({item_stats})
+    UNION ALL SELECT series_id, 'latency', NULL, latency FROM ({item_stats})
+    UNION ALL SELECT series_id, 'streak', item, length FROM streaks
+),
+five AS (
+    SELECT series_id, measure, item, xs, n,{five}
+    FROM (SELECT *, len(xs) AS n, ((len(xs) + 3) // 2) / 2.0 AS h
+          FROM (SELECT series_id, measure, item, list_sort(list(v)) AS xs FROM vals GROUP BY ALL))
+),
+inside AS (
+    SELECT *, list_filter(xs, lambda x: x BETWEEN lower_hinge - 1.5 * (upper_hinge - lower_hinge)
+                                              AND upper_hinge + 1.5 * (upper_hinge - lower_hinge)) AS kept
+    FROM five
+)
+SELECT series_id, measure, item, n, lower_hinge, median, upper_hinge,
+       list_min(kept)::BIGINT AS lower_whisker, list_max(kept)::BIGINT AS upper_whisker, n - len(kept) AS outliers
+FROM inside
+""".format(item_stats=ITEM_STATS_SQL, five=FIVE_NUMBER_COLUMNS)
+
+RECONCILE_WINNER_COUNTS_SQL = CLEAN_HISTORY_CTE + """,
+counts AS (
+    SELECT series_id, coalesce(winners_1, 0) AS w,
+           (SELECT count(*) FROM winners p WHERE p.series_id = c.series_id AND p.draw_id = c.draw_id) AS p
+    FROM clean c
+)
+SELECT series_id, count(*) AS draws, sum(w)::BIGINT AS winners, sum(p)::BIGINT AS places,
+       count(*) FILTER (WHERE p < w) AS short_draws, sum(greatest(w - p, 0))::BIGINT AS lost_places,
+       count(*) FILTER (WHERE p > w) AS surplus_draws, sum(greatest(p - w, 0))::BIGINT AS extra_places
+FROM counts GROUP BY series_id
+"""
+
 STATISTIC_SQL = {
+    "award_wait_report": AWARD_WAIT_STATISTIC_SQL,
     "uniformity_test": UNIFORMITY_STATISTIC_SQL,
     "uniformity_test_corrected": UNIFORMITY_CORRECTED_STATISTIC_SQL,
     "proportions_test_pooled": PROPORTIONS_POOLED_STATISTIC_SQL,
@@ -844,7 +949,29 @@ SELECT series_id, year, count(*) AS draws, sum(revenue) AS revenue, sum(prizes)
 FROM money GROUP BY ALL
 """
 
+WINNERS_BY_PLACE_SQL = CLEAN_HISTORY_CTE + """
+SELECT w.series_id, w.state, w.city, count(*) AS tickets, count(DISTINCT w.draw_id) AS draws,
+       sum(CASE WHEN k.draw_id IS NULL THEN 0 ELSE coalesce(c.payout_1, 0) END)::DECIMAL(28, 2) AS prize,
+       count(*) / sum(count(*)) OVER (PARTITION BY w.series_id) AS share
+FROM ({places}) w
+LEFT JOIN cur c ON c.series_id = w.series_id AND c.draw_id = w.draw_id
+LEFT JOIN clean k ON k.series_id = w.series_id AND k.draw_id = w.draw_id
+GROUP BY w.series_id, w.state, w.city
+""".format(places=NORMALIZE_WINNER_PLACES_SQL)
+
+EXCHANGE_WINNER_FILES_SQL = """
+SELECT series_id, draw_id || '|' || coalesce(city, 'NULL') || '|' || coalesce(state, 'NULL') AS line, draw_id, city, state
+FROM ({places})
+""".format(places=NORMALIZE_WINNER_PLACES_SQL)
+
 REFERENCE_SQL = {
+    "replay_draw_range": REPLAY_DRAW_RANGE_SQL,
+    "item_stats_by_key": ITEM_STATS_BY_KEY_SQL,
+    "award_ecdf_vs_geometric": AWARD_ECDF_VS_GEOMETRIC_SQL,
+    "box_plot_stats": BOX_PLOT_STATS_SQL,
+    "reconcile_winner_counts": RECONCILE_WINNER_COUNTS_SQL,
+    "winners_by_place": WINNERS_BY_PLACE_SQL,
+    "exchange_winner_files": EXCHANGE_WINNER_FILES_SQL,
     "streak_report_by_item": STREAK_REPORT_BY_ITEM_SQL,
     "pair_frequencies": PAIR_FREQUENCIES_SQL,
     "yearly_prize_balance": YEARLY_PRIZE_BALANCE_SQL,
