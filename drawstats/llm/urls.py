@@ -5,6 +5,8 @@ labels say about pages built alike: each host's paths form a tree of templates
 in which segments that vary from page to page are wildcards.  Sibling branches
 with like shares of blocked pages pool their evidence, and a template is
 rejected where the smoothed share of blocked pages among its labelled ones is high.
+A template without labelled pages is judged by the branches of its nearest
+ancestor that has some.
 Everything here is made of built-in SQL functions.
 """
 
@@ -48,6 +50,30 @@ def _segments(path: Column) -> Column:
     return F.transform(named, lambda s: F.when(s.rlike(r"[0-9%*]") | (F.length(s) > 40), WILDCARD).otherwise(s))
 
 
+def _inherited(tree: DataFrame, smoothing: float) -> DataFrame:
+    """The ``share`` that each template without labelled pages takes from its nearest labelled ancestor.
+
+    Rules label whole branches, so a branch counts once, however many pages it
+    has.  Few labelled branches thus never condemn the clean pages of another one.
+    """
+    nodes = F.explode(F.transform(F.sequence(F.lit(0), F.size("template")), lambda i: F.struct(F.slice("template", 1, i).alias("above"), F.get("template", i).alias("name"))))
+    branches = (
+        tree.where("labelled > 0")
+        .select("host", "blocked", "labelled", nodes.alias("node"))
+        .groupBy("host", "node.above", "node.name")
+        .agg((F.sum("blocked") / F.sum("labelled")).alias("share"))
+    )
+    ancestors = branches.groupBy("host", "above").agg(((F.sum("share") + smoothing / 2) / (F.count("*") + smoothing)).alias("share"))
+    return (
+        tree.where("labelled = 0")
+        .select("host", "template", nodes.alias("node"))
+        .select("host", "template", "node.above")
+        .join(ancestors, ["host", "above"])
+        .groupBy("host", "template")
+        .agg(F.max_by("share", F.size("above")).alias("share"))
+    )
+
+
 def rejected_templates(
     counts: DataFrame, *, variety: int = 20, smoothing: float = 2.0, purity: float = 0.8
 ) -> DataFrame:
@@ -74,15 +100,18 @@ def rejected_templates(
         .withColumn("template", name)
         .groupBy("host", "template")
         .agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"), F.collect_set("segments").alias("members"))
-        .where("labelled > 0")
+    )
+    known = (
+        tree.where("labelled > 0")
         .withColumn("parent", F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0))))
         .withColumn("band", F.round(F.col("blocked") / F.col("labelled"), 1))
     )
-    pooled = tree.groupBy("host", "parent", "band").agg(
+    pooled = known.groupBy("host", "parent", "band").agg(
         ((F.sum("blocked") + smoothing / 2) / (F.sum("labelled") + smoothing)).alias("share")
     )
-    rejected = tree.join(pooled.where(F.col("share") >= purity), ["host", "parent", "band"])
-    return rejected.select("host", F.explode("members").alias("segments"))
+    rejected = known.join(pooled.where(F.col("share") >= purity), ["host", "parent", "band"]).select("host", "members")
+    inherited = tree.join(_inherited(tree, smoothing).where(F.col("share") >= purity), ["host", "template"]).select("host", "members")
+    return rejected.union(inherited).select("host", F.explode("members").alias("segments"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -90,7 +119,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
 
     Reads ``page_id`` and ``url`` alone.  ``rules`` are pairs like
     ``("example.com/en/", "block")`` with the verdicts ``allow`` and ``block``.
-    A null address, one without ``://`` and one whose template has no labelled
+    A null address, one without ``://`` and one whose host has no labelled
     pages are allowed.  Repeated rows each get their row.
     """
     verdicts = F.create_map(*[F.lit(x) for rule in rules for x in rule]) if rules else F.create_map().cast("map<string,string>")

@@ -220,6 +220,25 @@ def test_url_rules_and_templates(spark):
     assert urls.judge_urls(rows.limit(0), known).count() == 0
 
 
+def test_unlabelled_branches_follow_their_nearest_labelled_ancestor(spark):
+    known = [(f"farm.org/{s}/", "block") for s in "abcd"] + [(f"shop.org/news/{s}/", "block") for s in "abcd"]
+    known += [("two.org/a/", "block"), ("two.org/b/", "block"), *((f"half.org/{s}/", v) for s, v in zip("abcdef", ["block", "allow"] * 3))]
+    cases = {
+        "http://farm.org/e/1": "block",
+        "http://farm.org/e/f/1": "block",
+        "http://shop.org/news/e/1": "block",
+        "http://shop.org/cart/1": "allow",  # one blocked branch says little about another
+        "http://two.org/c/1": "allow",
+        "http://half.org/g/1": "allow",
+        "http://other.org/a/1": "allow",
+    }
+    labelled = [f"http://{rule}{i}" for rule, _ in known for i in range(30)]
+    rows = spark.createDataFrame(list(enumerate([*cases, *labelled])), "page_id long, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in urls.judge_urls(rows, known).collect()}
+    assert len(got) == len(cases) + len(labelled)
+    assert [got[i] for i in range(len(cases))] == [(None, v) for v in cases.values()]
+
+
 # ---------------------------------------------------------------- pages
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
