@@ -3,7 +3,7 @@
 The probability of a token mixes its maximum-likelihood estimates: given the
 token before it, on its own, and uniform over the vocabulary.  How much each
 counts depends on how often the context was seen.  These weights are learned by
-expectation-maximisation on held-out counts: a part of the corpus is predicted
+expectation-maximisation on held-out counts: each part of the corpus is predicted
 from the counts of everything else.
 
 The vocabulary grows with the corpus, so no task ever holds the model.  Documents
@@ -171,17 +171,14 @@ def _texts_unpacked(packed: bytes) -> tuple[np.ndarray, list[str], list[bool]]:
     return ids, [data[e - s : e].decode("utf-8") for s, e in zip(sizes, ends)], (training > 0).tolist()
 
 
-def _with_counts(docs: DataFrame, counts: DataFrame, characters: int, one_in: int, use: Callable, schema: str) -> DataFrame:
-    """Bring the texts and the corpus counts of one chunk in ``one_in`` together and apply ``use`` to each."""
+def _with_counts(docs: DataFrame, counts: DataFrame, characters: int, use: Callable, schema: str) -> DataFrame:
+    """Bring the texts and the corpus counts of every chunk together and apply ``use`` to each."""
 
     def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, rows in _chunks(parts, characters):
-            if xxhash.xxh3_64_intdigest(str(number)) % one_in == 0:
-                yield pd.DataFrame({"chunk": [number], "texts": [_texts_packed(rows)]})
+            yield pd.DataFrame({"chunk": [number], "texts": [_texts_packed(rows)]})
 
     def join(texts: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-        if not len(texts):  # a chunk that was not chosen
-            return pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
         ids, plain, training = _texts_unpacked(texts["texts"][0])
         chunk = Chunk.of(plain, training)
         totals = totals.sort_values("range")
@@ -203,10 +200,10 @@ def _weight(ratios: np.ndarray, counts: np.ndarray, rounds: int = 100) -> float:
     return min(weight, 0.9999)  # what was never seen keeps some probability
 
 
-def learn_weights(docs: DataFrame, counts: DataFrame, characters: int, one_in: int, tokens: int, types: int, documents: int) -> Weights:
-    """Expectation-maximisation over the held-out counts of one chunk in ``one_in``.
+def learn_weights(docs: DataFrame, counts: DataFrame, characters: int, tokens: int, types: int, documents: int) -> Weights:
+    """Expectation-maximisation over the held-out counts of the whole corpus.
 
-    The training documents of each such chunk are predicted from the counts of
+    The training documents of each chunk are predicted from the counts of
     the rest of the corpus.  The driver gets a histogram of likelihood ratios.
     """
 
@@ -226,7 +223,7 @@ def learn_weights(docs: DataFrame, counts: DataFrame, characters: int, one_in: i
             bins = np.where(ratio > 0, np.round(_STEPS * np.log2(ratio)), -(10**6)).astype(np.int64)
         return pd.DataFrame({"level": level, "bin": bins}).value_counts().reset_index(name="n")
 
-    found = _with_counts(docs, counts, characters, one_in, ratios, "level long, bin long, n long")
+    found = _with_counts(docs, counts, characters, ratios, "level long, bin long, n long")
     table = found.groupBy("level", "bin").agg(F.sum("n").alias("n")).toPandas().sort_values(["level", "bin"])
     learned = {k: _weight(np.exp2(g["bin"].to_numpy(np.float64) / _STEPS), g["n"].to_numpy(np.float64)) for k, g in table.groupby("level")}
     known = sorted(k for k in learned if k >= 0)
@@ -250,9 +247,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     characters = min(max((size["characters"] or 0) // 32, 1), MOST_CHUNK)
     ranges = max(12, (size["characters"] or 0) // MOST_CHUNK)
     counts = stored(corpus_counts(docs, characters, ranges), "ngram-counts")
-    total = counts.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types"), F.countDistinct("chunk").alias("chunks")).first()
+    total = counts.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
     tokens, types, documents = total["tokens"] or 0, total["types"] or 0, size["training"]
-    weights = learn_weights(docs, counts, characters, max(1, total["chunks"] // 12), tokens, types, documents)
+    weights = learn_weights(docs, counts, characters, tokens, types, documents)
 
     def score(ids: np.ndarray, chunk: Chunk, word: np.ndarray, pair: np.ndarray) -> pd.DataFrame:
         count = word[chunk.word]
@@ -271,4 +268,4 @@ def score_texts(docs: DataFrame) -> DataFrame:
         })
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return _with_counts(docs, counts, characters, 1, score, schema)
+    return _with_counts(docs, counts, characters, score, schema)

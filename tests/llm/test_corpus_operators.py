@@ -312,3 +312,11 @@ def test_text_probabilities(spark):
     held_out = [r for i, r in got.items() if i % 5 == 1 and i >= len(ODD)]
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
     assert interpolation.score_texts(docs.limit(0)).count() == 0
+
+
+def test_mixture_weights_rest_on_every_training_token(spark, monkeypatch):
+    held_out, weight = [], interpolation._weight
+    monkeypatch.setattr(interpolation, "_weight", lambda ratios, counts: held_out.append(counts.sum()) or weight(ratios, counts))
+    docs = frame(spark, [f"w{i % 7} w{i % 11} w{i % 13}" for i in range(600)]).withColumn("training", F.col("doc_id") % 5 != 1)
+    interpolation.score_texts(docs)
+    assert held_out[0] == 480 * 4
