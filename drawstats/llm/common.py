@@ -34,3 +34,14 @@ def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     if total <= rows:
         return df
     return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * rows / total))
+
+
+def bounded_sample_of_each(df: DataFrame, group: str, key: Column, rows: int) -> DataFrame:
+    """About ``rows`` rows of every ``group`` of ``df``, or all of a group that has no more.
+
+    Groups are few, as their sizes go to every task.  The choice depends on keys and sizes alone.
+    """
+    sizes = df.groupBy(group).agg(F.count("*").alias("_size"))
+    # Hashes are spread evenly from -2^63 to 2^63.
+    chosen = F.xxhash64(key) <= F.lit(rows) / F.col("_size") * 2.0**64 - 2.0**63
+    return df.join(F.broadcast(sizes), group).where(chosen).select(df.columns)

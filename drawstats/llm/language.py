@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawstats.llm.common import bounded_sample
+from drawstats.llm.common import bounded_sample_of_each
 
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -89,27 +89,26 @@ def fit_models(counts: Iterable[tuple[str, str, int]], order: int = 4) -> Langua
     if not languages:
         raise ValueError("no labelled text to learn languages from")
     models = LanguageModels(languages, order)
-    chars, word, place = _codes(table["word"].tolist())
-    lang = np.searchsorted(languages, table["lang"].to_numpy())[word]
-    weight = table["n"].to_numpy(np.float64)[word]
-    alphabet = len(np.unique(chars)) + 1
     k = len(languages)
     # n-grams of every order with counts: raw for the highest order, else the number of
     # different characters before them (a gram that starts a word keeps its raw count).
-    levels = []
-    for n in range(1, order + 1):
-        at = np.flatnonzero(place >= max(1, n - 1))
-        gram = _grams(chars, n)[at]
-        context = _grams(chars, n - 1)[at - 1] if n > 1 else np.zeros(len(at), np.uint64)
-        if n < order:
-            longer = _grams(chars, n + 1)[at]
-            inside = place[at] >= n
-            seen = pd.DataFrame({"g": gram, "c": context, "l": lang[at], "x": np.where(inside, longer, 0), "w": np.where(inside, 1.0, weight[at])})
-            inner = seen[inside].drop_duplicates(["g", "l", "x"])
-            rows = pd.concat([inner, seen[~inside]])
-        else:
-            rows = pd.DataFrame({"g": gram, "c": context, "l": lang[at], "w": weight[at]})
-        levels.append(rows.groupby(["g", "c", "l"], as_index=False)["w"].sum())
+    # One language is counted after another, which needs less memory.
+    parts, letters_seen = [[] for _ in range(order)], set()
+    for lang, (_, own) in enumerate(table.groupby("lang")):
+        chars, word, place = _codes(own["word"].tolist())
+        letters_seen.update(np.unique(chars).tolist())
+        weight = own["n"].to_numpy(np.float64)[word]
+        for n in range(1, order + 1):
+            at = np.flatnonzero(place >= max(1, n - 1))
+            shorter = _grams(chars, n - 1) if n > 1 else np.zeros(len(chars), np.uint64)
+            rows = pd.DataFrame({"g": _grams(chars, n)[at], "c": shorter[at - 1], "s": shorter[at], "l": lang, "w": weight[at]})
+            if n < order:
+                inside = place[at] >= n
+                inner = rows[inside].assign(x=_grams(chars, n + 1)[at][inside], w=1.0).drop_duplicates(["g", "x"])
+                rows = pd.concat([inner, rows[~inside]])
+            parts[n - 1].append(rows.groupby(["g", "c", "s", "l"], as_index=False)["w"].sum())
+    levels = [pd.concat(p) for p in parts]
+    alphabet = len(letters_seen) + 1
     models.unseen = 1.0 / alphabet
     for n, rows in enumerate(levels, 1):
         grams, g = np.unique(rows["g"].to_numpy(), return_inverse=True)
@@ -128,7 +127,9 @@ def fit_models(counts: Iterable[tuple[str, str, int]], order: int = 4) -> Langua
             lower = np.full((len(grams), k), models.unseen)
             models.unseen = float((backoff[0] / alphabet).max())
         else:
-            lower = _lower(models, n, rows, g, len(grams), chars, place)
+            shorter = np.zeros(len(grams), np.uint64)  # each n-gram without its first character
+            shorter[g] = rows["s"].to_numpy()
+            lower = models.probability[n - 2][np.searchsorted(models.grams[n - 2], shorter)]
         models.probability.append(np.maximum(count - discount, 0) / np.maximum(total[context_of], 1) + backoff[context_of] * lower)
         models.grams.append(grams)
         models.contexts.append(contexts)
@@ -136,30 +137,21 @@ def fit_models(counts: Iterable[tuple[str, str, int]], order: int = 4) -> Langua
     return models
 
 
-def _lower(models: LanguageModels, n: int, rows: pd.DataFrame, g: np.ndarray, size: int, chars: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Each ``n``-gram's probability without its first character."""
-    at = np.flatnonzero(place >= max(1, n - 1))
-    gram, shorter = _grams(chars, n)[at], _grams(chars, n - 1)[at]
-    grams, first = np.unique(gram, return_index=True)
-    found = np.searchsorted(models.grams[n - 2], shorter[first])
-    assert len(grams) == size
-    return models.probability[n - 2][found]
-
-
 def letters(text: Column) -> Column:
     """The lower-case runs of letters of a text."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))
 
 
-def train(docs: DataFrame, sample_rows: int = 2_000, order: int = 4) -> LanguageModels:
-    """Learn from about ``sample_rows`` of the documents with a ``lang`` and a ``text``.
+def train(docs: DataFrame, language_rows: int = 2_000, order: int = 4) -> LanguageModels:
+    """Learn from about ``language_rows`` documents of each ``lang``, or all of a rarer one.
 
     The words are counted by Spark; the driver gets one row for each different
     word of the sample.  The limit for rejection is calibrated for each language:
     halfway between the cross-entropy of its own words and that of random words
     over its own letters.
     """
-    sample = bounded_sample(docs.where("lang is not null and text is not null").select("doc_id", "text", "lang"), F.col("doc_id"), sample_rows)
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    sample = bounded_sample_of_each(labelled, "lang", F.col("doc_id"), language_rows)
     counts = sample.select("lang", F.explode(letters(F.col("text"))).alias("word")).groupBy("lang", "word").count().toPandas()
     models = fit_models(counts.itertuples(index=False, name=None), order)
     rng = np.random.default_rng(7)
@@ -175,7 +167,8 @@ def train(docs: DataFrame, sample_rows: int = 2_000, order: int = 4) -> Language
 
 
 def _per_character(models: LanguageModels, words: list[str]) -> np.ndarray:
-    return models.entropies(words) / np.array([len(w) + 1 for w in words])[:, None]
+    blocks = [models.entropies(words[i : i + 20_000]) for i in range(0, len(words), 20_000)]
+    return np.concatenate(blocks) / np.array([len(w) + 1 for w in words])[:, None]
 
 
 class _Scorer:

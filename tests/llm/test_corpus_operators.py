@@ -320,3 +320,11 @@ def test_mixture_weights_rest_on_every_training_token(spark, monkeypatch):
     docs = frame(spark, [f"w{i % 7} w{i % 11} w{i % 13}" for i in range(600)]).withColumn("training", F.col("doc_id") % 5 != 1)
     interpolation.score_texts(docs)
     assert held_out[0] == 480 * 4
+
+
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    # Made-up languages: one with a thousand documents and one with two.
+    docs = frame(spark, ["lorem ipsum dolor amet"] * 1_000, "aa").union(frame(spark, ["zyx wvu tsr qpo"] * 2, "bb"))
+    models = language.train(docs, 20)
+    assert models.languages == ["aa", "bb"]
+    assert language.identify(frame(spark, ["wvu zyx"]), models).first().lang_pred == "bb"
