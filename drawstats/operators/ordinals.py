@@ -90,13 +90,13 @@ def link_rows(
 def running(
     df: DataFrame, keys: Sequence[str], order: str, out: dict[str, tuple[str, Column]], block: int = DEFAULT_BLOCK
 ) -> DataFrame:
-    """Add running sums and maxima per ``keys``, up to and including each row.
+    """Add running sums, maxima and exclusive ors per ``keys``, up to and including each row.
 
-    ``out`` maps a new column to ``("sum" or "max", value)``.  A sum of no
-    values is 0 and a maximum of none is null.
+    ``out`` maps a new column to ``("sum", "max" or "xor", value)``.  A sum or
+    exclusive or of no values is 0 and a maximum of none is null.
     """
     keys, blk = list(keys), "_blk"
-    reduce = {"sum": F.sum, "max": F.max}
+    reduce = {"sum": F.sum, "max": F.max, "xor": F.bit_xor}
     staged = df.withColumn(blk, _block_col(order, block)).withColumns({f"_v_{name}": value for name, (_, value) in out.items()})
     summary = staged.groupBy(*keys, blk).agg(*[reduce[kind](f"_v_{name}").alias(f"_b_{name}") for name, (kind, _) in out.items()])
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
@@ -105,7 +105,11 @@ def running(
     joined = staged.join(summary, [*keys, blk])
     for name, (kind, _) in out.items():
         here, carried = reduce[kind](f"_v_{name}").over(upto), F.col(f"_c_{name}")
-        total = F.coalesce(here, F.lit(0)) + F.coalesce(carried, F.lit(0)) if kind == "sum" else F.greatest(here, carried)
+        if kind == "max":
+            total = F.greatest(here, carried)
+        else:
+            here, carried = F.coalesce(here, F.lit(0)), F.coalesce(carried, F.lit(0))
+            total = here + carried if kind == "sum" else here.bitwiseXOR(carried)
         joined = joined.withColumn(name, total)
     return joined.select(*df.columns, *out)
 
