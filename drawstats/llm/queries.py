@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawstats.llm import contamination, extraction, interpolation, language, packing, quality, rules, simhash, tokens, urls
+from drawstats.llm import (
+    contamination,
+    extraction,
+    filter_audit,
+    interpolation,
+    language,
+    neighbours,
+    packing,
+    quality,
+    rules,
+    simhash,
+    tokens,
+    urls,
+)
 from drawstats.llm.common import fold
 
 #: Addresses known to be good or bad; the longest rule that fits an address decides.
@@ -101,3 +114,16 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 4) == 2
     found = language.identify(docs, language.train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from every language, in each order they could run in."""
+    return filter_audit.audit(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by the inner product of their 64-fold whole parts."""
+    rows = _table(spark, sf_dir, "embeddings")
+    vectors = rows.select(F.col("vec_id").alias("id"), neighbours.whole_vectors("embedding", scale=64).alias("vector"))
+    found = neighbours.nearest(vectors, vectors.where("id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
