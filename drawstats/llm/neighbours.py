@@ -66,7 +66,9 @@ def best_of_block(
 
     A candidate with the id of the query is its own row and takes no part.
     """
-    exact = np.float64 if max(np.abs(queries).max(initial=0), np.abs(candidates).max(initial=0)) ** 2 * queries.shape[1] < 2**53 else np.int64
+    largest = float(max(np.abs(queries).max(initial=0), np.abs(candidates).max(initial=0)))
+    # Sums below 2^53 are exact in floating point, which is faster; larger ones are only bounded in it.
+    exact, slack = (np.float64, 0.0) if largest**2 * queries.shape[1] < 2**53 else (np.int64, 4096.0)
     queries, left_q = queries.astype(exact), _remaining(queries)
     starts = [*range(0, queries.shape[1], _DIMENSIONS)]
     columns, left_c = np.ascontiguousarray(candidates.T.astype(exact)), _remaining(candidates)
@@ -81,7 +83,7 @@ def best_of_block(
                     total = total + query[start : start + _DIMENSIONS] @ chunk[start : start + _DIMENSIONS, alive]
                 else:
                     total = first[q][alive]
-                mass = bound[block + 1][alive] * left_q[block + 1, q]
+                mass = bound[block + 1][alive] * left_q[block + 1, q] + slack
                 least = best[q][1][-1] if len(best[q][1]) == k else -np.inf
                 if len(total) > k:
                     least = max(least, np.partition(total - mass, len(total) - k)[len(total) - k])
