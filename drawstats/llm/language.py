@@ -82,8 +82,8 @@ class LanguageModels:
         return out
 
 
-def fit_models(counts: Iterable[tuple[str, str, int]], order: int = 4) -> LanguageModels:
-    """Models from ``(language, word, count)`` rows; ``order`` is the longest n-gram."""
+def fit_models(counts: Iterable[tuple[str, str, int]] | pd.DataFrame, order: int = 4) -> LanguageModels:
+    """Models from rows of ``lang``, ``word`` and ``n``, its count; ``order`` is the longest n-gram."""
     table = pd.DataFrame(counts, columns=["lang", "word", "n"])
     languages = sorted(table["lang"].unique())
     if not languages:
@@ -152,8 +152,9 @@ def train(docs: DataFrame, language_rows: int = 2_000, order: int = 4) -> Langua
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sample = bounded_sample_of_each(labelled, "lang", F.col("doc_id"), language_rows)
-    counts = sample.select("lang", F.explode(letters(F.col("text"))).alias("word")).groupBy("lang", "word").count().toPandas()
-    models = fit_models(counts.itertuples(index=False, name=None), order)
+    words = sample.select("lang", F.explode(letters(F.col("text"))).alias("word"))
+    counts = words.groupBy("lang", "word").count().toArrow().to_pandas()
+    models = fit_models(counts.rename(columns={"count": "n"}), order)
     rng = np.random.default_rng(7)
     limits = []
     for i, language in enumerate(models.languages):

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drawstats.llm.common import stored
 from drawstats.llm.tokens import encoded, ship_tokenizer, tokenizer_on_executor
 
-PIECE = "doc_id long, piece int, start long, length long, ids binary"
+PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @dataclass(frozen=True)
@@ -33,16 +35,17 @@ class Capacity:
     rule: str = "norm"  # or "dot"
 
 
-def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: Capacity, end_id: int = 0) -> DataFrame:
+def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: Capacity, end_id: int = 0, with_ids: bool = True) -> DataFrame:
     """The token ids of every document, closed by ``end_id`` and cut to the capacity.
 
     Reads ``doc_id`` and ``text`` alone; a null text is an empty document of one
     token.  A document that exceeds the capacity is cut from its end, so that
-    only its first piece may be shorter.  ``ids`` are unsigned 32-bit integers.
+    only its first piece may be shorter.  ``ids`` are unsigned 32-bit integers, and
+    ``ids_crc32`` is their checksum; without ``with_ids`` only that is returned.
     """
     name, size = ship_tokenizer(docs.sparkSession, tokenizer_path), capacity.tokens
     end = np.array([end_id], "<u4").tobytes()
-    columns = ["doc_id", "piece", "start", "length", "ids"]
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = tokenizer_on_executor(name)
@@ -53,13 +56,14 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: Capacity, end_id:
                 total = len(ids) // 4
                 starts = [0] if total <= size else [0, *range(total % size or size, total, size)]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], total])):
-                    rows.append((doc_id, piece, start, stop - start, ids[4 * start : 4 * stop]))
+                    own = ids[4 * start : 4 * stop]
+                    rows.append((doc_id, piece, start, stop - start, crc32(own), own)[: len(columns)])
                 if len(rows) >= 1_000:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECE)
+    return docs.select("doc_id", "text").mapInPandas(cut, PIECE + ", ids binary" * with_ids)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +137,17 @@ def pack(pieces: DataFrame, groups: int, capacity: Capacity) -> DataFrame:
     return pieces.withColumn("packing_group", group).groupBy("packing_group").applyInPandas(place, out)
 
 
+def packed_ids(docs: DataFrame, tokenizer_path: str, capacity: Capacity) -> DataFrame:
+    """The pieces of ``docs`` with their ``ids``, ``sequence_id`` and ``offset``.
+
+    The pieces are written once.  Only their lengths go through the packing, and the
+    ids join their places afterwards, so no task holds the ids of a whole group.
+    """
+    pieces = stored(pieces_of(docs, tokenizer_path, capacity).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("row", "doc_id", "piece", "length"), groups_for(docs), capacity)
+    return pieces.join(places.select("row", "sequence_id", "offset"), "row").drop("row")
+
+
 def groups_for(docs: DataFrame, documents: int = 8_000) -> int:
     """How many groups to pack in, for about ``documents`` documents in each."""
     return -(-docs.count() // documents) or 1

@@ -74,7 +74,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of at most 2048 tokens."""
     docs, capacity = _table(spark, sf_dir, "documents"), packing.Capacity(tokens=2048)
-    pieces = packing.pieces_of(docs, vocabulary(), capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = packing.pieces_of(docs, vocabulary(), capacity, with_ids=False)
     return packing.pack(pieces, packing.groups_for(docs), capacity)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 400_000
 _TOGETHER = 500  # texts whose new words are encoded at once
 _LATIN = re.compile("[\x00-\x1b -\x7e\xa1-\u017f]*")
 # How byte-level vocabularies cut a text before they merge bytes.
@@ -57,47 +57,75 @@ class WordTokenizer:
             described = json.load(file)
         self._special = [x["content"] for x in described["added_tokens"]]
         self._single = _word_encoder(described, self._special)
+        self._line_end = self._single("\n")[0] if self._single else None
         self._words: dict[str, bytes] = {}
-        self._heads: dict[str, bytes] = {}  # first words, which have no space before them
+        self._earlier: dict[str, bytes] = {}  # the words that filled the cache before
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """As ``_encode``; words of Latin letters take a shorter way to the same ids."""
-        single = self._single
-        if single is None:
+        """As ``_encode``; words of Latin letters take a shorter way to the same ids.
+
+        They are encoded together, one a line.  A line end is always a token of its own
+        there, as these words have no white space but the one before them.
+        """
+        if self._single is None:
             return self._encode(words)
-        plain = [(w.isascii() or _LATIN.fullmatch(w) is not None) and not any(x in w for x in self._special) for w in words]
+        special = any(x in "\n".join(words) for x in self._special)
+        plain = [w[-1:] > " " and w.isprintable() and (w.isascii() or _LATIN.fullmatch(w) is not None) for w in words]
+        if special:
+            plain = [p and not any(x in w for x in self._special) for w, p in zip(words, plain)]
+        ids = np.array(self._single("".join([f"{w}\n" for w, p in zip(words, plain) if p])), "<u4")
+        ends, raw = np.flatnonzero(ids == self._line_end) * 4, ids.tobytes()
+        together = iter([raw[start:end] for start, end in zip([0, *(ends + 4).tolist()], ends.tolist())])
         others = iter(self._encode([w for w, p in zip(words, plain) if not p]))
-        return [array("I", single(w)).tobytes() if p else next(others) for w, p in zip(words, plain)]
+        return [next(together) if p else next(others) for p in plain]
+
+    def stretches_of(self, texts: list[str]) -> list[list[bytes]]:
+        """The ids of each text's stretches, 32 bits an id; joined, they are the text's encoding.
+
+        Every word is looked up once, and the new ones of all texts are encoded together.
+        """
+        split = [text.split(" ") for text in texts]
+        found = [list(map(self._words.get, words)) for words in split]
+        heads, missing = {words[0] for words in split}, set()
+        gaps = []  # where the words lie that have no ids yet
+        for words, ids in zip(split, found):
+            ids[0] = b""  # a first word has no space before it
+            gaps.append([at for at, x in enumerate(ids) if x is None] if None in ids else [])
+            missing.update([words[at] for at in gaps[-1]])
+        if len(self._words) + len(missing) > _CACHED_WORDS:
+            # Words that are not met again before the next time are forgotten then.
+            self._earlier, self._words = self._words, {}
+        new = {w: self._earlier[w] for w in missing if w in self._earlier}
+        # White space at a word's end, or between two spaces, belongs to the next word's stretch.
+        words = [w for w in missing if w and w not in new and not w[-1].isspace()]
+        encoded_words = self._encode_words([*(" " + w for w in words), *heads])
+        new.update(zip(words, encoded_words))
+        first = dict(zip(heads, encoded_words[len(words) :]))
+        self._words.update(new)
+        out = []
+        for text, words, ids, places in zip(texts, split, found, gaps):
+            for at in places:
+                ids[at] = new.get(words[at])
+            if not text:
+                out.append([])
+            elif not words[0] or words[0][-1].isspace() or places and None in ids:
+                out.append(self._encode(_STRETCH.split(text)))
+            else:
+                ids[0] = first[words[0]]
+                out.append(ids)
+        return out
 
     def learn(self, texts: list[str]) -> None:
-        """Encode the new words of many texts in one call."""
-        missing: set[str] = set()
-        heads = {text.partition(" ")[0] for text in texts}
-        for text in texts:
-            missing.update(text.split(" ")[1:])
-        new = missing.difference(self._words)
-        if len(self._words) + len(new) > _CACHED_WORDS:
-            self._words.clear()
-            new = missing
-        # White space at a word's end, or between two spaces, belongs to the next word's stretch.
-        words = [w for w in new if w and not w[-1].isspace()]
-        found = self._encode_words([*(" " + w for w in words), *heads])
-        self._words.update(zip(words, found))
-        self._heads = dict(zip(heads, found[len(words) :]))
+        """Keep the ids of the words of ``texts``."""
+        self.stretches_of(texts)
 
     def stretches(self, text: str) -> list[bytes]:
-        """The ids of each stretch, 32 bits an id; joined, they are the text's encoding."""
-        if not text:
-            return []
-        head, *rest = text.split(" ")
-        found = list(map(self._words.get, rest))
-        if None in found or not head or head[-1].isspace():
-            return self._encode(_STRETCH.split(text))
-        return [self._heads.get(head) or self._encode([head])[0], *found]
+        """``stretches_of`` a single text."""
+        return self.stretches_of([text])[0]
 
     def count(self, text: str) -> int:
         return len(self.library.encode(text, add_special_tokens=False).ids)
@@ -144,9 +172,7 @@ def ship_tokenizer(spark: SparkSession, path: str) -> str:
 def encoded(tokenizer: WordTokenizer, texts: pd.Series) -> Iterator[list[bytes]]:
     """The stretches of each text; a null text counts as an empty one."""
     for at in range(0, len(texts), _TOGETHER):
-        some = [t or "" for t in texts.iloc[at : at + _TOGETHER]]
-        tokenizer.learn(some)
-        yield from map(tokenizer.stretches, some)
+        yield from tokenizer.stretches_of([t or "" for t in texts.iloc[at : at + _TOGETHER]])
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
