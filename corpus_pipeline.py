@@ -44,8 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences of at most 2048 tokens."""
-    capacity = packing.Capacity(tokens=2048)
-    return packing.pack(packing.pieces_of(docs, vocabulary(), capacity), packing.groups_for(docs), capacity)
+    return packing.packed_ids(docs, vocabulary(), packing.Capacity(tokens=2048))
 
 
 STAGES = [
