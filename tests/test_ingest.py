@@ -227,11 +227,9 @@ def test_streams_equal_batch_after_restart(spark, scratch):
     for i, chunk in enumerate([draws[:4], draws[4:]]):
         spark.createDataFrame(chunk, DRAWS).coalesce(1).write.parquet(f"{records}/part-{i}")
     sbase = write_tables(spark, f"{scratch}/sbase", draws=draws, series=[series_row(1)])
-    q = stream_stats.start(spark, f"{records}/part-*", f"{scratch}/sstore", f"{scratch}/scheck",
-                           max_files_per_trigger=1)
-    q.awaitTermination()
+    stream_stats.catch_up(spark, f"{records}/part-*", sbase, f"{scratch}/sstore", f"{scratch}/scheck", max_files_per_trigger=1)
     got = {(r.item, r.frequency, r.last_seen, r.latency)
-           for r in stream_stats.stats_from(spark, f"{scratch}/sstore", sbase).collect()}
+           for r in stream_stats.current_stats(spark, f"{scratch}/sstore").collect()}
     batch_stats = {(r.item, r.frequency, r.latency)
                    for r in frequency.item_stats(spark, sbase).filter("frequency > 0").collect()}
     assert {(i, f, lat) for i, f, _, lat in got} == batch_stats

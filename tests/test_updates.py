@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from drawstats.plans import ingest
-from drawstats.sources.tables import History
+from drawstats.sources.tables import DRAWS, History
+from drawstats.streaming import item_stats
 from tests.history import draw_row, series_row, write_tables
 
 
@@ -43,3 +44,25 @@ def test_update_and_backfill(spark, scratch):
     assert [r.appended for r in ingest.run_daily_update(spark, base, base).collect()] == [0]
     assert (History(spark, base).draws.count(), History(spark, base).winners.count()) == stored
     assert spark.read.parquet(f"{base}/quarantine_lines.parquet").count() == 1
+
+
+def test_streamed_totals_take_corrections_back(spark, scratch):
+    """Each landing is a stop and a restart; a correction may remove an item from its last draw."""
+    late = dt.datetime(2022, 1, 1)
+    landings = [
+        [draw_row(1, 1, [1, 2]), draw_row(1, 2, [2, 3]), draw_row(1, 5000, [3, 4]), draw_row(9, 1, [1, 2])],
+        [draw_row(1, 5000, [3, 4]), draw_row(1, 2, [1, 5], landed=late)],  # a copy and a correction
+        [draw_row(1, 5000, [4, 99], landed=late), draw_row(1, 2, [2, 3])],  # an invalid correction, and an old record again
+    ]
+    expected = [
+        {(1, 1, 1, 4999), (2, 2, 2, 4998), (3, 2, 5000, 0), (4, 1, 5000, 0)},
+        {(1, 2, 2, 4998), (2, 1, 1, 4999), (3, 1, 5000, 0), (4, 1, 5000, 0), (5, 1, 2, 4998)},
+        {(1, 2, 2, 0), (2, 1, 1, 1), (5, 1, 2, 0)},
+    ]
+    base = write_tables(spark, f"{scratch}/base", series=[series_row(1, 6, 2)])
+    for i, (rows, totals) in enumerate(zip(landings, expected)):
+        spark.createDataFrame(rows, DRAWS).coalesce(1).write.parquet(f"{scratch}/landing/part-{i}")
+        item_stats.catch_up(spark, f"{scratch}/landing/part-*", base, f"{scratch}/store", f"{scratch}/checkpoint")
+        got = item_stats.current_stats(spark, f"{scratch}/store").collect()
+        assert {(r["item"], r.frequency, r.last_seen, r.latency) for r in got} == totals
+        assert all(r.series_id == 1 for r in got)
