@@ -59,8 +59,11 @@ def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
             else:
                 d = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
             value = 1 + d / value
-        if np.all(np.abs(value - before) <= 4e-15 * np.abs(value)):
+        # A missing argument gives a missing value, however many terms are taken.
+        if np.all(np.isnan(value) | (np.abs(value - before) <= 4e-15 * np.abs(value))):
             return value
+        if terms >= 1 << 22:
+            raise ArithmeticError("the incomplete beta function does not converge")
         terms *= 2
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drawstats.operators.ordinals import running
+from drawstats.operators.ordinals import expand_range, running
 
 
 def occurrences(clean: DataFrame) -> DataFrame:
@@ -117,13 +117,55 @@ def ids_between(clean: DataFrame, first: int, last: int | None = None) -> DataFr
     return clean.join(latest, "series_id").filter(F.col("draw_id").between(F.least(a, b), F.greatest(a, b))).drop("_m")
 
 
-def timeline(clean: DataFrame, in_range: DataFrame) -> DataFrame:
+def running_totals(clean: DataFrame, block: int) -> DataFrame:
+    """What every series had drawn before each block of ``block`` draw ids.
+
+    One row per series and block up to its latest draw: ``totals`` holds the
+    frequency and the last draw of every item 1..N over all earlier blocks.
+    Stored once, it answers any earlier draw from one row and one block of draws.
+    """
+    blk = F.floor(F.col("draw_id") / block)
+    drawn = occurrences(clean).groupBy("series_id", "item", blk.alias("block"))
+    drawn = drawn.agg(F.count(F.lit(1)).alias("_f"), F.max("draw_id").alias("_l"))
+    extent = series_extent(clean)
+    grid = universe(expand_range(extent, F.lit(0), F.floor(F.col("latest_id") / block), "block"))
+    before = Window.partitionBy("series_id", "item").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    filled = grid.join(drawn, ["series_id", "item", "block"], "left").select(
+        "series_id", "block", "universe_size", "draw_size", "item",
+        F.coalesce(F.sum("_f").over(before), F.lit(0)).alias("frequency"), F.max("_l").over(before).alias("last_seen"),
+    )
+    return filled.groupBy("series_id", "block", "universe_size", "draw_size").agg(
+        F.sort_array(F.collect_list(F.struct("item", "frequency", "last_seen"))).alias("totals")
+    )
+
+
+def stats_from_totals(totals: DataFrame, clean: DataFrame, cut: DataFrame, block: int) -> DataFrame:
+    """:func:`stats_as_of` for each (series_id, as_of) of ``cut``, from the stored :func:`running_totals`.
+
+    Reads one row of totals for each of them, and the draws of the block that holds ``as_of``.
+    """
+    cut = cut.withColumn("block", F.floor(F.col("as_of") / block))
+    own = clean.withColumn("block", F.floor(F.col("draw_id") / block)).join(cut, ["series_id", "block"]).filter("draw_id <= as_of")
+    recent = own.select("series_id", "as_of", "draw_id", F.explode("items").alias("item")).groupBy("series_id", "as_of", "item")
+    recent = recent.agg(F.count(F.lit(1)).alias("_f"), F.max("draw_id").alias("_l"))
+    rows = totals.join(cut, ["series_id", "block"]).select("series_id", "as_of", "universe_size", "draw_size", F.inline("totals"))
+    joined = rows.join(recent, ["series_id", "as_of", "item"], "left")
+    last_seen = F.greatest("_l", "last_seen")
+    return (
+        joined.withColumn("frequency", F.col("frequency") + F.coalesce("_f", F.lit(0)))
+        .withColumn("latency", F.col("as_of") - F.coalesce(last_seen, F.lit(0)))
+        .withColumn("atypical", atypical(F.col("frequency"), F.col("latency"), F.col("as_of")))
+        .drop("_f", "_l", "last_seen")
+    )
+
+
+def timeline(clean: DataFrame, in_range: DataFrame, peak: bool = True) -> DataFrame:
     """Item statistics at every draw of ``in_range``, a contiguous part of the clean draws.
 
     Draws before the range are folded into one aggregate per item; inside the
     range running sums and maxima give every snapshot, so the history is
-    aggregated once, not once per draw.  Also carries ``peak_latency``: the
-    running maximum of latency from the range's first draw.
+    aggregated once, not once per draw.  With ``peak`` it also carries
+    ``peak_latency``: the running maximum of latency from the range's first draw.
     """
     start = in_range.groupBy("series_id").agg(F.min("draw_id").alias("_lo"))
     earlier = (
@@ -151,7 +193,8 @@ def timeline(clean: DataFrame, in_range: DataFrame) -> DataFrame:
         .withColumn("latency", (F.col("as_of") - last_seen).cast("long"))
         .withColumn("atypical", atypical(F.col("frequency"), F.col("latency"), F.col("as_of")))
     )
-    return running(out.drop("_f0", "_l0", "_f", "_l", "_hit"), item, "as_of", {"peak_latency": ("max", F.col("latency"))})
+    out = out.drop("_f0", "_l0", "_f", "_l", "_hit")
+    return running(out, item, "as_of", {"peak_latency": ("max", F.col("latency"))}) if peak else out
 
 
 def stats_by_key(events: DataFrame, keys: list[str], number: str, items: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawstats.operators.ordinals import DEFAULT_BLOCK, link_rows, number_rows
@@ -42,24 +42,34 @@ def waits(hits: DataFrame, keys: Sequence[str], block: int = DEFAULT_BLOCK) -> D
     ).drop("_prev")
 
 
-def block_waits(waits_df: DataFrame, keys: Sequence[str], orders: Sequence[int]) -> DataFrame:
+def block_waits(
+    waits_df: DataFrame, keys: Sequence[str], orders: Sequence[int], block: int = DEFAULT_BLOCK
+) -> DataFrame:
     """Waits to the r-th hit: sums of non-overlapping blocks of r waits.
 
-    Block j holds the waits with ordinal (j-1)*r+1 .. j*r; an incomplete last
-    block is dropped.  All orders are computed in one aggregation.
+    Block j ends at hit j*r, so its wait is the distance to the r-th hit before
+    it, or to the start for the first; an incomplete last block is dropped.  Hits
+    are taken in runs of ``block``, and only the last ones of a run are also sent
+    to the next, which looks back at them.
     """
-    keys = list(keys)
-    expanded = waits_df.select(
-        *keys, "ordinal", "end_pos", "wait",
-        F.explode(F.array(*[F.lit(int(r)) for r in orders])).alias("r"),
-    )
-    j = (F.floor((F.col("ordinal") - 1) / F.col("r")) + 1).cast("long")
-    grouped = expanded.groupBy(*keys, "r", j.alias("ordinal")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max("end_pos").alias("end_pos"),
-        F.sum("wait").alias("wait"),
-    )
-    return grouped.filter(F.col("_n") == F.col("r")).drop("_n")
+    keys, most = list(keys), max(orders)
+    run = [F.floor((F.col("ordinal") - 1 + ahead) / F.lit(block)).cast("long") for ahead in (0, most)]
+    hits = waits_df.select(*keys, "ordinal", "end_pos", run[0].alias("_own"), F.explode(F.sequence(*run)).alias("_run"))
+    w = Window.partitionBy(*keys, "_run").orderBy("ordinal")
+    ends = [
+        F.when(
+            F.col("ordinal") % r == 0,
+            F.struct(
+                F.lit(int(r)).alias("r"),
+                (F.col("ordinal") / r).cast("long").alias("ordinal"),
+                "end_pos",
+                (F.col("end_pos") - F.coalesce(F.lag("end_pos", int(r)).over(w), F.lit(0))).alias("wait"),
+            ),
+        )
+        for r in orders
+    ]
+    found = hits.select(*keys, "_own", "_run", F.array_compact(F.array(*ends)).alias("_ends"))
+    return found.filter("_own = _run").select(*keys, F.inline("_ends"))
 
 
 def streaks(

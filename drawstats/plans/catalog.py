@@ -90,3 +90,29 @@ def register_views(spark: SparkSession, base: str) -> None:
     registered_waits_with_streaks(spark, base).createOrReplaceTempView(
         "registered_waits_with_streaks"
     )
+
+
+#: SQL table functions over the views: name, returned columns and the view they read.
+TABLE_FUNCTIONS = {
+    "waits_of": ("ordinal BIGINT, end_pos BIGINT, wait BIGINT", "registered_waits"),
+    "block_waits_of": ("r INT, ordinal BIGINT, end_pos BIGINT, wait BIGINT", "registered_block_waits"),
+    "streaks_of": ("ordinal BIGINT, start_pos BIGINT, length BIGINT", "registered_streaks"),
+    "waits_with_streaks_of": (
+        "end_pos BIGINT, wait BIGINT, streak_start BIGINT, streak_length BIGINT",
+        "registered_waits_with_streaks",
+    ),
+}
+
+
+def register_functions(spark: SparkSession, base: str) -> None:
+    """Make the views and a table function on each, so SQL can ask for one label.
+
+    For example ``SELECT * FROM waits_of('my series') WHERE wait > 5``.
+    """
+    register_views(spark, base)
+    for name, (columns, view) in TABLE_FUNCTIONS.items():
+        chosen = ", ".join(c.split()[0] for c in columns.split(", "))
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted STRING) RETURNS TABLE ({columns}) "
+            f"RETURN SELECT {chosen} FROM {view} WHERE label = wanted"
+        )

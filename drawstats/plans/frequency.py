@@ -64,10 +64,33 @@ def latency_rank(spark: SparkSession, base: str) -> DataFrame:
 def item_timeline(spark: SparkSession, base: str, count: int = 100) -> DataFrame:
     """Item statistics at every clean draw of the last ``count`` draw ids."""
     clean = clean_history(spark, base)
-    tl = FR.timeline(clean, FR.last_ids(clean, count))
+    tl = FR.timeline(clean, FR.last_ids(clean, count), peak=False)
     return tl.select("series_id", "as_of", "item", "frequency", "latency", "atypical")
 
 
+#: Draw ids per row of the stored running totals.
+TOTALS_BLOCK = 1000
+
+
+def write_running_totals(spark: SparkSession, base: str, target: str, block: int = TOTALS_BLOCK) -> None:
+    """Store what every series had drawn before each block of draws, for :func:`item_stats_at`."""
+    FR.running_totals(clean_history(spark, base), block).write.partitionBy("series_id").parquet(target)
+
+
+def item_stats_at(spark: SparkSession, base: str, totals: str, at: DataFrame, block: int = TOTALS_BLOCK) -> DataFrame:
+    """Item statistics as they stood at each ``(series_id, as_of)`` of ``at``, earlier history not read again.
+
+    ``totals`` is the folder that :func:`write_running_totals` wrote.  Of the draws, only
+    those of the asked blocks are deduplicated and counted.
+    """
+    h = History(spark, base)
+    asked = at.select("series_id", F.floor(F.col("as_of") / block).alias("_block")).distinct()
+    near = h.draws.withColumn("_block", F.floor(F.col("draw_id") / block)).join(asked, ["series_id", "_block"], "left_semi")
+    stored = spark.read.schema(TOTALS).parquet(totals)
+    stats = FR.stats_from_totals(stored, C.clean_draws(near, h.series), at.select("series_id", "as_of"), block)
+    return stats.select("series_id", "as_of", "item", "frequency", "latency", "atypical")
+
+
 def peak_latency(spark: SparkSession, base: str, count: int = 100) -> DataFrame:
     """Running maximum of latency from the first draw of the range."""
     clean = clean_history(spark, base)
@@ -82,6 +105,10 @@ def history_replay(spark: SparkSession, base: str, count: int = 100) -> DataFram
     return tl.select(*REPLAY_COLUMNS, _rollover())
 
 
+TOTALS = (
+    "series_id long, block long, universe_size int, draw_size int, "
+    "totals array<struct<item: int, frequency: long, last_seen: long>>"
+)
 REPLAY_COLUMNS = ["series_id", "as_of", "item", "frequency", "latency", "atypical", "peak_latency"]
 
 

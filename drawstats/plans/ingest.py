@@ -20,7 +20,7 @@ from drawstats.session import scratch_path
 from drawstats.sources import delimited as DL
 from drawstats.sources import pages as PG
 from drawstats.sources import store as ST
-from drawstats.sources.tables import DRAW_VALUES, History
+from drawstats.sources.tables import DRAW_VALUES, PARTITIONED, History
 
 VALUE_COLUMNS = [f.name for f in DRAW_VALUES.fields]
 
@@ -114,6 +114,22 @@ def append_new_draws(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def run_append_new(spark: SparkSession, source: str, store: str) -> int:
+    """Append the draws that :func:`append_new_draws` lists, as published, and return their number.
+
+    Draws above the mark that are stored already, valid or not, are not taken again.
+    """
+    ST.ensure_tables(spark, store)
+    stored, series = History(spark, store).draws, History(spark, source).series
+    incoming = parsed_pages(spark, source).filter(F.col("draw_id").isNotNull())
+    fresh = above_mark(_one_per_draw(incoming, F.struct("page_id", "row_no")), high_water_marks(stored, series))
+    rows = fresh.join(stored.select(*C.KEY), C.KEY, "left_anti").select(*VALUE_COLUMNS).checkpoint(eager=True)
+    count = rows.count()
+    if count:
+        ST.append_draws(spark, store, rows, ST.next_batch_id(spark, store))
+    return count
+
+
 def run_refresh_from_pages(spark: SparkSession, source: str, store: str, others: DataFrame | None = None) -> dict:
     """Parse the pages of ``source`` and append new draws and places to ``store``.
 
@@ -344,11 +360,28 @@ def write_delimited_draws(spark: SparkSession, base: str) -> DataFrame:
     return clean.select("series_id", "draw_id", DL.to_line(clean).alias("line"))
 
 
-def run_write_delimited(spark: SparkSession, base: str, target: str) -> None:
-    """Write one folder of delimited text per series."""
-    write_delimited_draws(spark, base).select("series_id", "line").write.mode(
-        "errorifexists"
-    ).partitionBy("series_id").text(target)
+def run_write_delimited(spark: SparkSession, base: str, target: str, separator: str = "|") -> None:
+    """Write the clean draws as one folder of delimited text per series."""
+    h = History(spark, base)
+    DL.write_draw_files(C.clean_draws(h.draws, h.series), target, separator)
+
+
+def run_load_delimited(spark: SparkSession, folder: str, target: str, separator: str = "|") -> None:
+    """Load the text files below ``folder`` into new tables: typed draws, and lines that cannot be read.
+
+    The latter keep their file name, line number and reason.
+    """
+    lines = DL.typed_lines(DL.text_lines(DL.text_files(spark.read, folder)), separator)
+    ST.write_table(lines.filter("ok").select(*VALUE_COLUMNS), target, "draws")
+    ST.write_table(lines.filter("not ok").select("file_name", "line_no", "reason", "line"), target, "quarantine_lines")
+
+
+def exchange_draw_files(spark: SparkSession, base: str, separator: str = ";") -> DataFrame:
+    """The clean draws handed over as delimited files in the shared scratch folder, and loaded back."""
+    target = scratch_path(spark, "draw-files")
+    run_write_delimited(spark, base, target, separator)
+    loaded = DL.typed_lines(DL.text_lines(DL.text_files(spark.read, target)), separator).filter("ok")
+    return loaded.select("series_id", "line", *[c for c in VALUE_COLUMNS if c != "series_id"])
 
 
 # ---------------------------------------------------------------- store
@@ -409,16 +442,39 @@ def run_delete_draws(spark: SparkSession, base: str, target: str) -> None:
     ST.write_table(h.winners.join(keys, C.KEY, "left_anti"), target, "winners")
 
 
+def partition_history(spark: SparkSession, base: str, target: str) -> None:
+    """Copy the draws and winners of ``base`` to new tables with one folder per series.
+
+    Jobs on ``target`` then read only the series they filter for, and
+    :func:`run_delete_in_place` rewrites only the series it touches.
+    """
+    for name in PARTITIONED:
+        ST.write_partitioned(getattr(History(spark, base), name), target, name)
+
+
+def run_delete_in_place(spark: SparkSession, store: str, requests: DataFrame) -> None:
+    """Remove the requested ``(series_id, draw_id)`` from a partitioned store, winners included.
+
+    Winners go first, so a rerun after a stop in between finds the draws again.
+    """
+    keys = requests.select(*C.KEY).distinct()
+    for name in reversed(PARTITIONED):
+        rows = getattr(History(spark, store), name)
+        touched = rows.join(keys, C.KEY, "left_semi").select("series_id").distinct().checkpoint(eager=True)
+        kept = rows.join(touched, "series_id", "left_semi").join(keys, C.KEY, "left_anti")
+        # Written to the checkpoint folder first, as its source is replaced next.
+        ST.replace_series(kept.checkpoint(eager=True), touched, store, name)
+
+
 # ---------------------------------------------------------------- places
 
 
-def normalize_winner_places(spark: SparkSession, base: str) -> DataFrame:
-    """Winner places normalized so that equal places compare equal."""
-    w = History(spark, base).winners
-    return w.select(
-        "series_id", "draw_id",
-        TX.place_key(F.col("city")).alias("city"), TX.place_key(F.col("state")).alias("state"),
-    )
+def normalize_winner_places(spark: SparkSession, base: str, corrections: DataFrame | None = None) -> DataFrame:
+    """Winner places normalized so that equal places compare equal.
+
+    ``corrections`` lists misspelled cities as ``wrong`` and ``right``.
+    """
+    return TX.with_places(History(spark, base).winners, TX.place_key, TX.place_key, corrections)
 
 
 def exchange_winner_files(spark: SparkSession, base: str) -> DataFrame:
@@ -446,11 +502,6 @@ def winners_by_place(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def normalize_winner_places_legacy(spark: SparkSession, base: str) -> DataFrame:
-    """Winner places in the legacy display style."""
-    w = History(spark, base).winners
-    return w.select(
-        "series_id", "draw_id",
-        TX.display_city(F.col("city")).alias("city"), TX.display_state(F.col("state")).alias("state"),
-    )
-
+def normalize_winner_places_legacy(spark: SparkSession, base: str, corrections: DataFrame | None = None) -> DataFrame:
+    """Winner places in the legacy display style, misspelled cities corrected as above."""
+    return TX.with_places(History(spark, base).winners, TX.display_city, TX.display_state, corrections)

@@ -112,8 +112,8 @@ def award_streak_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def ranked_streaks(spark: SparkSession, base: str) -> DataFrame:
-    """The award streak report as text rows, by ascending winner total.
+def ranked_streaks(spark: SparkSession, base: str, limit: int | None = None) -> DataFrame:
+    """The award streak report as text rows, by ascending winner total, or the first ``limit`` of each series.
 
     A streak's rank is its ordinal among those of the same total, numbered in
     blocks, after all streaks of smaller totals, so a series with very many
@@ -126,6 +126,7 @@ def ranked_streaks(spark: SparkSession, base: str) -> DataFrame:
     totals = totals.select(*by_total, F.coalesce(F.sum("_n").over(smaller), F.lit(0)).alias("_before"))
     ranked = number_rows(s, by_total, "streak", out="_within").join(totals, by_total)
     ranked = ranked.withColumn("rank", F.col("_within") + F.col("_before"))
+    ranked = ranked if limit is None else ranked.filter(F.col("rank") <= limit)
     return ranked.select(
         "series_id",
         "rank",

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawstats.functions.special import chi2_upper_tail
 from drawstats.operators import describe as D
 from drawstats.operators import frequency as FR
 from drawstats.operators import inference as INF
 from drawstats.operators import sequences as S
+from drawstats.operators.ordinals import link_rows
 from drawstats.plans.frequency import clean_history
 from drawstats.plans.sequences import ITEM, SERIES, item_waits_df, positioned_history
 from drawstats.plans.sets import carryover_counts
@@ -210,24 +212,51 @@ def award_geometric_fit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def item_dashboard(spark: SparkSession, base: str) -> DataFrame:
-    """The daily picture per item: stats, record, rank, bands, status and verdict."""
-    clean = clean_history(spark, base)
-    stats = FR.item_stats(clean)
-    record = S.record_latency(item_waits_df(spark, base), ITEM)
-    rank = FR.latency_rank(stats).select(*ITEM, "rank")
-    bands = quartile_bands_df(stats).select(*ITEM, "freq_band", "lat_band")
-    status = FR.item_status(clean, stats).select(*ITEM, "status")
-    verdict = _uniformity(spark, base).select("series_id", F.col("reject").alias("uniformity_reject"))
-    out = (
-        stats.select(*ITEM, "frequency", "latency", "atypical")
-        .join(record, ITEM, "left")
-        .join(rank, ITEM)
-        .join(bands, ITEM)
-        .join(status, ITEM)
-        .join(verdict, "series_id", "left")
+    """The daily picture per item: stats, record, rank, bands, status and verdict.
+
+    One aggregate per item gives its frequency, last draw and waits.  A second one per
+    series gathers its items, at most a universe of them, and ranks, bands and the
+    verdict are read off that row.
+    """
+    drawn = link_rows(clean_history(spark, base), SERIES, "draw_id", ordinal="pos", prev="previous_id")
+    extent = drawn.groupBy("series_id").agg(
+        *[F.max(c).alias(c) for c in ("universe_size", "draw_size")],
+        F.max("draw_id").alias("as_of"),
+        F.max("previous_id").alias("previous_id"),
     )
-    return out.select(
-        "series_id", "item", "frequency", "latency", "atypical", "record", "rank",
+    per_item = S.waits(S.item_hits(drawn), ITEM).groupBy(*ITEM).agg(
+        F.count(F.lit(1)).alias("_f"),
+        F.max("draw_id").alias("_l"),
+        (F.max("wait") - 1).alias("record"),
+        F.max_by("wait", "pos").alias("_wait"),
+    )
+    # An item of the latest draw is a repeat if the draw before has it too and no id lies between.
+    repeat = (F.col("_wait") == 1) & (F.col("previous_id") == F.col("as_of") - 1)
+    items = FR.universe(extent).join(per_item, ITEM, "left").select(
+        "*",
+        F.coalesce("_f", F.lit(0)).cast("long").alias("frequency"),
+        (F.col("as_of") - F.coalesce("_l", F.lit(0))).alias("latency"),
+    ).withColumn("atypical", FR.atypical(F.col("frequency"), F.col("latency"), F.col("as_of")))
+    status = F.when(F.col("atypical"), "atypical").when(F.col("latency") > 0, "none").when(repeat, "repeat").otherwise("drawn")
+    # By ascending latency, among ties the higher item first, as in the latency rank.
+    row = F.struct("latency", (-F.col("item")).alias("_order"), "item", "frequency", "atypical", "record", status.alias("status"))
+    whole = items.groupBy("series_id").agg(
+        F.sort_array(F.collect_list(row)).alias("_items"),
+        F.sort_array(F.collect_list("frequency")).alias("_frequencies"),
+        F.count("_f").alias("_k"),
+        F.sum("_f").alias("_n"),
+        F.sum(F.pow(F.col("_f").cast("double"), 2)).alias("_squares"),
+    )
+    # The sum of (o - e)^2 / e over k items with e = n / k each.
+    statistic = F.col("_squares") * F.col("_k") / F.col("_n") - F.col("_n")
+    reject = F.when(F.col("_k") >= 2, chi2_upper_tail(statistic, F.col("_k") - 1) < INF.ALPHA)
+    whole = whole.withColumn("_latencies", F.col("_items.latency")).withColumn("uniformity_reject", reject)
+    whole = whole.withColumns({"_freq": F.struct(*D.five_of_sorted("_frequencies")), "_lat": F.struct(*D.five_of_sorted("_latencies"))})
+    flat = whole.select("series_id", "uniformity_reject", "_freq", "_lat", F.posexplode("_items").alias("_at", "_item"))
+    flat = flat.select("*", "_item.*", "_freq.*").withColumn("freq_band", D.band(F.col("frequency"), "freq")[0]).drop(*D.SUMMARY)
+    flat = flat.select("*", "_lat.*").withColumn("lat_band", D.band(F.col("latency"), "lat")[0])
+    return flat.select(
+        "series_id", "item", "frequency", "latency", "atypical", "record", (F.col("_at") + 1).alias("rank"),
         "freq_band", "lat_band", "status", "uniformity_reject",
     )
 

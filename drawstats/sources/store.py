@@ -75,3 +75,20 @@ def next_batch_id(spark: SparkSession, store: str) -> int:
 
 def write_table(df: DataFrame, base: str, name: str) -> None:
     df.write.mode("errorifexists").parquet(table_path(base, name))
+
+
+def write_partitioned(df: DataFrame, base: str, name: str) -> None:
+    """Write a new table with one folder per series."""
+    df.write.partitionBy("series_id").parquet(table_path(base, name))
+
+
+def replace_series(kept: DataFrame, touched: DataFrame, base: str, name: str) -> None:
+    """Replace the partitions of the ``touched`` series by their ``kept`` rows; others stay as they are.
+
+    A series that keeps no rows gets one without a draw id, as a partition is only
+    replaced by rows of its own.
+    """
+    emptied = touched.join(kept.select("series_id").distinct(), "series_id", "left_anti")
+    rows = kept.unionByName(emptied, allowMissingColumns=True)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("series_id").parquet(table_path(base, name))

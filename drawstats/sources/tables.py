@@ -131,13 +131,22 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: The tables that a store may keep partitioned by series.
+PARTITIONED = ("draws", "winners")
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one stored table of a history folder with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    """Read one stored table of a history folder with its fixed schema.
+
+    A table may be one file, a folder of files or partitioned by series.  A row
+    without a draw id only keeps an emptied partition open, and is left out.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return table.select(SCHEMAS[name].fieldNames()).filter("draw_id is not null") if name in PARTITIONED else table
 
 
 class History:

@@ -42,13 +42,13 @@ def freeze_marks(spark: SparkSession, base: str, store: str) -> None:
     marks.write.mode("overwrite").parquet(_marks_path(store))
 
 
-def _process(spark: SparkSession, base: str, store: str):
+def _process(spark: SparkSession, base: str, store: str, text: bool):
     series = History(spark, base).series.select("series_id", "universe_size", "draw_size")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         from drawstats.plans.ingest import line_failure
 
-        rows = DL.split_lines(batch).join(series, "series_id", "left")
+        rows = DL.split_lines(DL.text_lines(batch) if text else batch).join(series, "series_id", "left")
         checked = DL.typed_fields(rows, F.col("draw_size"), strict=False).withColumn(
             "reason", line_failure()
         )
@@ -80,18 +80,21 @@ def start(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    text: bool = False,
 ) -> StreamingQuery:
     """Start the ingest stream from ``landing`` into ``store``.
 
+    Landed files are Parquet tables of lines, or the text files themselves with ``text``.
+
     ``base`` holds the stored history (for the marks) and the series table.
     Restarting with the same ``checkpoint`` resumes after the last committed
     micro-batch.
     """
-    reader = spark.readStream.schema(DRAW_LINES)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing)
-    writer = lines.writeStream.foreachBatch(_process(spark, base, store)).option(
+    lines = DL.text_files(reader, landing) if text else reader.schema(DRAW_LINES).parquet(landing)
+    writer = lines.writeStream.foreachBatch(_process(spark, base, store, text)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
