@@ -7,14 +7,14 @@ largest batch.  That record is kept only if it passes the integrity rules of
 its series; a failing current record removes the draw, it never falls back to
 an older version.
 
-Deduplication is a hash aggregate keyed by (series_id, draw_id) with
-``max_by``, so exact copies collapse map-side before the shuffle and no key
-group can grow beyond the number of versions of one draw.
+Deduplication ranks the records of each (series_id, draw_id).  Every task drops
+all but its latest record of a draw before the shuffle, and no group can grow
+beyond the number of versions of one draw.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawstats.sources.tables import DRAWS
@@ -47,11 +47,12 @@ def landing_order() -> Column:
 def current_records(draws: DataFrame) -> DataFrame:
     """The latest-landed record of every (series_id, draw_id).
 
-    Each column has an aggregate of its own, so those that a job does not use
-    are never read or shuffled.
+    Each task keeps only its latest record of a draw before the shuffle, and columns
+    that a job does not use are never read.
     """
-    fields = [c for c in DRAWS.fieldNames() if c not in KEY]
-    return draws.groupBy(*KEY).agg(*[F.max_by(c, landing_order()).alias(c) for c in fields])
+    latest = Window.partitionBy(*KEY).orderBy(landing_order().desc())
+    ranked = draws.withColumn("_version", F.row_number().over(latest)).filter("_version = 1")
+    return ranked.select([c for c in DRAWS.fieldNames() if c in draws.columns])
 
 
 def rule_failure(universe: Column, size: Column) -> Column:
@@ -100,8 +101,6 @@ def record_reasons(draws: DataFrame, series: DataFrame) -> DataFrame:
     the same key landed later.  Versions of one key are few, so the window
     over (series_id, draw_id) is bounded whatever the size of a series.
     """
-    from pyspark.sql import Window
-
     distinct = draws.dropDuplicates()
     w = Window.partitionBy(*KEY).orderBy(landing_order().desc())
     ranked = with_series(distinct, series, "left").withColumn("_rank", F.rank().over(w))

@@ -14,6 +14,7 @@ from drawstats.operators.ordinals import link_rows
 from drawstats.plans.frequency import clean_history
 from drawstats.plans.sequences import ITEM, SERIES, item_waits_df, positioned_history
 from drawstats.plans.sets import carryover_counts
+from drawstats.sources.tables import History
 
 TEST_COLUMNS = ["series_id", "statistic", "df", "p_value", "reject"]
 FIT_COLUMNS = ["pearson", "pearson_df", "pearson_p", "lr", "lr_df", "lr_p", "reject"]
@@ -152,12 +153,10 @@ def geometric_fit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _block_fits(spark: SparkSession, base: str, orders) -> DataFrame:
-    waits = _item_waits_with_p(spark, base)
-    blocks = S.block_waits(waits, ITEM, orders)
-    p = waits.groupBy(*ITEM).agg(F.first("p").alias("p"))
-    values = blocks.join(p, ITEM).select(
-        *ITEM, "r", (F.col("wait") - F.col("r")).alias("x"), "p"
-    )
+    """Fits of each item's waits to its r-th hit, in series with a draw size."""
+    blocks = S.block_waits(item_waits_df(spark, base), ITEM, orders)
+    share = _draw_share(History(spark, base).series).select("series_id", "p")
+    values = blocks.join(share, "series_id").select(*ITEM, "r", (F.col("wait") - F.col("r")).alias("x"), "p")
     return INF.goodness_of_fit(values, [*ITEM, "r"], max_r=max(orders))
 
 
@@ -173,15 +172,13 @@ def smallest_fitting_order(spark: SparkSession, base: str, max_order: int = 8) -
     """Per item, the first r in 1..max_order whose block waits fit, with the p-values."""
     fit = _block_fits(spark, base, list(range(1, max_order + 1)))
     fit = fit.select(*ITEM, "r", F.when(F.col("cells") >= 2, F.col("pearson_p")).alias("p"))
-    items = _draw_share(item_waits_df(spark, base)).select(*ITEM).distinct()
-    grid = items.withColumn("r", F.explode(F.sequence(F.lit(1), F.lit(max_order))))
-    joined = grid.join(fit, [*ITEM, "r"], "left")
-    agg = joined.groupBy(*ITEM).agg(
+    # Every item that was ever drawn has a wait to its first hit, so it is among the fits.
+    agg = fit.groupBy(*ITEM).agg(
         F.min(F.when(F.col("p") >= INF.ALPHA, F.col("r"))).alias("fit_order"),
-        F.sort_array(F.collect_list(F.struct("r", "p"))).alias("_all"),
+        F.map_from_entries(F.collect_list(F.struct("r", "p"))).alias("_all"),
     )
     upto = F.coalesce(F.col("fit_order"), F.lit(max_order))
-    p_values = F.transform(F.filter("_all", lambda s: s["r"] <= upto), lambda s: s["p"])
+    p_values = F.transform(F.sequence(F.lit(1), upto), lambda r: F.try_element_at("_all", r))
     return agg.select(*ITEM, F.col("fit_order").cast("int"), p_values.alias("p_values"))
 
 
