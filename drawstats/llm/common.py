@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +48,14 @@ def bounded_sample_of_each(df: DataFrame, group: str, key: Column, rows: int) ->
     # Hashes are spread evenly from -2^63 to 2^63.
     chosen = F.xxhash64(key) <= F.lit(rows) / F.col("_size") * 2.0**64 - 2.0**63
     return df.join(F.broadcast(sizes), group).where(chosen).select(df.columns)
+
+
+def release_memory() -> None:
+    """Give memory that earlier tasks freed back to the system.
+
+    Spark keeps Python workers for later stages, and what they freed would still count as theirs.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)

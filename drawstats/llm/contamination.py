@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drawstats.llm.common import release_memory
+
 GRAM = 5
 _SPACED = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -109,6 +111,7 @@ def _scan(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(benchmark)  # one block of bounded size
 
     def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
         for part in parts:
             rows = []
             for doc_id, text in zip(part["doc_id"], part["text"]):

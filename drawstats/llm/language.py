@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawstats.llm.common import bounded_sample_of_each
+from drawstats.llm.common import bounded_sample_of_each, release_memory
 
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -225,6 +225,7 @@ def predictor(spark: SparkSession, models: LanguageModels) -> Callable[[Column],
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        release_memory()
         scorer = _Scorer(shared.value)
         names = shared.value.languages
         for texts in parts:

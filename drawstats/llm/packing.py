@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawstats.llm.common import stored
+from drawstats.llm.common import release_memory, stored
 from drawstats.llm.tokens import encoded, ship_tokenizer, tokenizer_on_executor
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -35,20 +35,24 @@ class Capacity:
     rule: str = "norm"  # or "dot"
 
 
-def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: Capacity, end_id: int = 0, with_ids: bool = True) -> DataFrame:
+def pieces_of(
+    docs: DataFrame, tokenizer_path: str, capacity: Capacity, end_id: int = 0, with_ids: bool = True, cached_words: int = 400_000
+) -> DataFrame:
     """The token ids of every document, closed by ``end_id`` and cut to the capacity.
 
     Reads ``doc_id`` and ``text`` alone; a null text is an empty document of one
     token.  A document that exceeds the capacity is cut from its end, so that
     only its first piece may be shorter.  ``ids`` are unsigned 32-bit integers, and
     ``ids_crc32`` is their checksum; without ``with_ids`` only that is returned.
+    A worker remembers the ids of up to twice ``cached_words`` words.
     """
     name, size = ship_tokenizer(docs.sparkSession, tokenizer_path), capacity.tokens
     end = np.array([end_id], "<u4").tobytes()
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = tokenizer_on_executor(name)
+        release_memory()
+        tokenizer = tokenizer_on_executor(name, cached_words)
         for part in parts:
             rows = []
             for doc_id, found in zip(part["doc_id"], encoded(tokenizer, part["text"])):
@@ -143,7 +147,8 @@ def packed_ids(docs: DataFrame, tokenizer_path: str, capacity: Capacity) -> Data
     The pieces are written once.  Only their lengths go through the packing, and the
     ids join their places afterwards, so no task holds the ids of a whole group.
     """
-    pieces = stored(pieces_of(docs, tokenizer_path, capacity).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    # The ids need memory of their own, so fewer words are remembered.
+    pieces = stored(pieces_of(docs, tokenizer_path, capacity, cached_words=60_000).withColumn("row", F.monotonically_increasing_id()), "pieces")
     places = pack(pieces.select("row", "doc_id", "piece", "length"), groups_for(docs), capacity)
     return pieces.join(places.select("row", "sequence_id", "offset"), "row").drop("row")
 

@@ -47,7 +47,8 @@ def _word_encoder(described: dict, special: list[str]) -> Callable[[str], list[i
 class WordTokenizer:
     """Encodes texts through a bounded cache of encoded words; the result is the library's own."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int = _CACHED_WORDS):
+        self.cached_words = cached_words
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
@@ -96,7 +97,7 @@ class WordTokenizer:
             ids[0] = b""  # a first word has no space before it
             gaps.append([at for at, x in enumerate(ids) if x is None] if None in ids else [])
             missing.update([words[at] for at in gaps[-1]])
-        if len(self._words) + len(missing) > _CACHED_WORDS:
+        if len(self._words) + len(missing) > self.cached_words:
             # Words that are not met again before the next time are forgotten then.
             self._earlier, self._words = self._words, {}
         new = {w: self._earlier[w] for w in missing if w in self._earlier}
@@ -153,14 +154,14 @@ def longest_within(tokenizer: WordTokenizer, text: str, counts: np.ndarray, budg
     return start + max(k for k in range(len(cut)) if tokenizer.count(cut[:k]) <= left)
 
 
-_LOADED: dict[str, WordTokenizer] = {}
+_LOADED: dict[tuple[str, int], WordTokenizer] = {}
 
 
-def tokenizer_on_executor(name: str) -> WordTokenizer:
+def tokenizer_on_executor(name: str, cached_words: int = _CACHED_WORDS) -> WordTokenizer:
     """The tokenizer shipped as ``name``, kept with its cache for the worker's later tasks."""
-    if name not in _LOADED:
-        _LOADED[name] = WordTokenizer(SparkFiles.get(name))
-    return _LOADED[name]
+    if (name, cached_words) not in _LOADED:
+        _LOADED[name, cached_words] = WordTokenizer(SparkFiles.get(name), cached_words)
+    return _LOADED[name, cached_words]
 
 
 def ship_tokenizer(spark: SparkSession, path: str) -> str:
