@@ -28,15 +28,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_share(key: Column, share: Column) -> Column:
+    """Whether the hash of ``key`` falls in the lowest ``share`` of all hashes, however small that is."""
+    # Hashes are spread evenly from -2^63 to 2^63.
+    return F.xxhash64(key) <= share * 2.0**64 - 2.0**63
+
+
 def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` chosen by a hash of ``key``, or all of them if fewer.
 
     The choice depends on keys alone, so a rerun or a retried task picks the same rows.
     """
     total = df.count()
-    if total <= rows:
-        return df
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * rows / total))
+    return df if total <= rows else df.where(in_share(key, F.lit(rows / total)))
 
 
 def bounded_sample_of_each(df: DataFrame, group: str, key: Column, rows: int) -> DataFrame:
@@ -45,9 +49,7 @@ def bounded_sample_of_each(df: DataFrame, group: str, key: Column, rows: int) ->
     Groups are few, as their sizes go to every task.  The choice depends on keys and sizes alone.
     """
     sizes = df.groupBy(group).agg(F.count("*").alias("_size"))
-    # Hashes are spread evenly from -2^63 to 2^63.
-    chosen = F.xxhash64(key) <= F.lit(rows) / F.col("_size") * 2.0**64 - 2.0**63
-    return df.join(F.broadcast(sizes), group).where(chosen).select(df.columns)
+    return df.join(F.broadcast(sizes), group).where(in_share(key, F.lit(rows) / F.col("_size"))).select(df.columns)
 
 
 def release_memory() -> None:

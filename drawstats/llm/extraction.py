@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 
 from drawstats.llm.common import bounded_sample
 
+# What follows a tag's name, up to its ">".  No part is ever tried twice, and an unquoted "<" ends the
+# attempt, so pages full of unfinished tags take no longer than others.
+_REST = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b(?P<rest>[^>]*)>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b{_REST}(?:(?<=/)>|>.*?(?:</(?P=raw)\s*+>|\Z))"
+    rf"|<(?P<end>/?)(?P<name>[a-z][^\s/<>]*+)(?P<more>{_REST})>|<[!?/][^<>]*+>",
     re.I | re.S,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -42,6 +46,7 @@ BOILERPLATE = (
     "subscribe signup login search comment comments reply disqus share social related recommended breadcrumb breadcrumbs pagination pager copyright "
     "button select widget toolbar skip"
 ).split()
+PARTS = frozenset(BOILERPLATE)
 CONTENT = "article main content post entry story body text".split()
 MARKS = ("article", "main")
 # Articles and menus are both made of these, so the tag alone says nothing.
@@ -65,10 +70,16 @@ class Page:
 
 
 def parse(source: str | None) -> Page:
-    """The block elements of a page and its pieces of text, in page order."""
+    """The block elements of a page and its pieces of text, in page order.
+
+    An inline element that is named like a page part, such as an advert within
+    a sentence, is an element of its own but starts no block.
+    """
     source = source or ""
     page = Page([Node("html", -1, [])], [])
     stack, block, links, last = [0], 0, 0, 0
+    opened = Counter()  # how many elements of each tag are on the stack
+    inner = 0  # elements inside the open inline element that have its tag
 
     def text(piece: str) -> None:
         if piece:
@@ -78,32 +89,53 @@ def parse(source: str | None) -> Page:
             page.nodes[stack[-1]].linked += size if links else 0
             page.texts.append((block, stack[-1], plain))
 
+    def top(under: int = 1) -> str:
+        return page.nodes[stack[-under]].tag
+
+    def enter(name: str, names: list[str]) -> None:
+        page.nodes.append(Node(name, stack[-1], names))
+        stack.append(len(page.nodes) - 1)
+        opened[name] += 1
+
+    def leave() -> None:
+        opened[top()] -= 1
+        stack.pop()
+
     for m in _TAG.finditer(source):
         text(source[last : m.start()])
         last = m.end()
         name = (m["name"] or "").lower()
         if not name:
             continue
+        names = [w.lower() for g in _NAMED.findall(m["more"]) for w in _WORD.findall("".join(g))] if m["more"] else []
         if name in INLINE:
             if name == "a":
                 links = 0 if m["end"] else 1
             elif name == "br":
                 page.texts.append((block, stack[-1], " "))
+            if top() in INLINE:
+                if name == top() and m["end"] and not inner:
+                    leave()
+                elif name == top():
+                    inner += -1 if m["end"] else 1
+            elif name not in VOID and not m["end"] and not PARTS.isdisjoint(names):
+                enter(name, names)
+                inner = 0
             continue
         block += 1
         links = 0
         if m["end"]:
-            open_at = next((i for i in range(len(stack) - 1, 0, -1) if page.nodes[stack[i]].tag == name), 0)
-            if open_at:
-                del stack[open_at:]
+            if opened[name]:
+                while top() != name:
+                    leave()
+                leave()
             continue
-        ends = CLOSED_BY.get(name)
-        while len(stack) > 1 and page.nodes[stack[-1]].tag in (ends or ("p",)):
-            stack.pop()
-        names = [w.lower() for g in _NAMED.findall(m["more"]) for w in _WORD.findall("".join(g))] if m["more"] else []
-        page.nodes.append(Node(name, stack[-1], names))
-        if name not in VOID and not m["more"].endswith("/"):
-            stack.append(len(page.nodes) - 1)
+        ends = CLOSED_BY.get(name) or ("p",)
+        while len(stack) > 1 and (top() in ends or (top() in INLINE and top(2) in ends)):
+            leave()
+        enter(name, names)
+        if name in VOID or m["more"].endswith("/"):
+            leave()
     # An open "<" without an end is no tag but text.
     text(source[last:])
     return page
@@ -160,14 +192,14 @@ def labels_of(page: Page) -> list[bool] | None:
     out: list[bool] = []
     for x in page.nodes:
         marked = x.tag in MARKS or (x.parent >= 0 and out[x.parent])
-        out.append(marked and x.tag not in BOILERPLATE and not set(x.names) & set(BOILERPLATE))
+        out.append(marked and x.tag not in PARTS and PARTS.isdisjoint(x.names))
     for i in range(len(out) - 1, 0, -1):
         parent = page.nodes[i].parent
         out[parent] = out[parent] or (out[i] and page.nodes[parent].tag not in SHELL)
     return out
 
 
-def fit(pages: Iterable[str | None], most: float = 1.5, known: float = 8.0) -> TreeModel:
+def fit(pages: Iterable[str | None], most: float = 4.0, known: float = 8.0) -> TreeModel:
     """Learn the potentials from labelled pages.
 
     Each page also counts with its telling tags hidden, so that the model learns

@@ -10,21 +10,22 @@ that language reach is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawstats.llm.common import bounded_sample_of_each, release_memory
 
 UNDETERMINED = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_WORDS = 150_000
+_TOGETHER = 100  # texts whose new words are scored at once
 _SLACK = 8.0  # bits; the fewer characters a text has, the more its cross-entropy may stray
 
 
@@ -86,9 +87,9 @@ def fit_models(counts: Iterable[tuple[str, str, int]] | pd.DataFrame, order: int
     """Models from rows of ``lang``, ``word`` and ``n``, its count; ``order`` is the longest n-gram."""
     table = pd.DataFrame(counts, columns=["lang", "word", "n"])
     languages = sorted(table["lang"].unique())
-    if not languages:
-        raise ValueError("no labelled text to learn languages from")
     models = LanguageModels(languages, order)
+    if not languages:
+        return models
     k = len(languages)
     # n-grams of every order with counts: raw for the highest order, else the number of
     # different characters before them (a gram that starts a word keeps its raw count).
@@ -148,7 +149,7 @@ def train(docs: DataFrame, language_rows: int = 2_000, order: int = 4) -> Langua
     The words are counted by Spark; the driver gets one row for each different
     word of the sample.  The limit for rejection is calibrated for each language:
     halfway between the cross-entropy of its own words and that of random words
-    over its own letters.
+    over its own letters.  Without such documents there is no language to choose from.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sample = bounded_sample_of_each(labelled, "lang", F.col("doc_id"), language_rows)
@@ -179,6 +180,12 @@ class _Scorer:
         self.models, self.known = models, {}
         self.rows = np.zeros((65_536, len(models.languages) + 1))
 
+    def prepare(self, texts: list[str]) -> None:
+        """Score the new words of several texts at once, which costs less than text by text."""
+        new = set().union(*(t.split() for t in texts)).difference(self.known)
+        if len(self.known) + len(new) <= _CACHED_WORDS:
+            self._learn(list(new))
+
     def _learn(self, tokens: list[str]) -> None:
         found = [_LETTERS.findall(t.lower()) for t in tokens]
         words = [w for f in found for w in f]
@@ -186,7 +193,8 @@ class _Scorer:
         rows = np.zeros((len(tokens), k + 1))
         if words:
             owner = np.repeat(np.arange(len(tokens)), [len(f) for f in found])
-            np.add.at(rows[:, :k], owner, self.models.entropies(words))
+            if k:
+                np.add.at(rows[:, :k], owner, self.models.entropies(words))
             np.add.at(rows[:, k], owner, np.fromiter((len(w) + 1 for w in words), np.float64, len(words)))
         at = len(self.known)
         if at + len(tokens) > len(self.rows):
@@ -219,7 +227,8 @@ def predictor(spark: SparkSession, models: LanguageModels) -> Callable[[Column],
     Any other text gets the learned language with the lowest cross-entropy per
     character (ties: the first in alphabetical order); it is rejected if it reads
     like random letters.  ``score`` is that language's share of the likelihood, a
-    text counting as fifty characters at most.
+    text counting as fifty characters at most.  If no language was learned, every
+    text is ``und`` with score 0, and only those without letters are rejected.
     """
     shared = spark.sparkContext.broadcast(models)  # bounded by the training sample
 
@@ -230,10 +239,12 @@ def predictor(spark: SparkSession, models: LanguageModels) -> Callable[[Column],
         names = shared.value.languages
         for texts in parts:
             rows = []
-            for text in texts:
+            for i, text in enumerate(texts):
+                if i % _TOGETHER == 0:
+                    scorer.prepare([t for t in texts.iloc[i : i + _TOGETHER] if t and len(t) < 100_000])
                 total = scorer.total(text) if text else None
-                if total is None or not total[-1]:
-                    rows.append((UNDETERMINED, 0.0, True))
+                if total is None or not total[-1] or not names:
+                    rows.append((UNDETERMINED, 0.0, total is None or not total[-1]))
                     continue
                 entropy = total[:-1] / total[-1]
                 best = int(entropy.argmin())

@@ -94,9 +94,9 @@ def _tree(gradient: np.ndarray, weight: np.ndarray, depth: int, smooth: float, l
 
 
 def fit(x: np.ndarray, y: np.ndarray, *, bins: int = 64, rounds: int = 150, rate: float = 0.15, pairs: int = 6, depth: int = 2) -> AdditiveModel:
-    """Fit features ``x`` to labels ``y`` of 0 and 1."""
+    """Fit features ``x`` to labels ``y`` of 0 and 1.  Without labels every text has even odds."""
     if not len(y):
-        raise ValueError("no labelled text to learn quality from")
+        return AdditiveModel([], 0.0, [], [])
     edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[1:-1])) for c in x.T]
     binned = [np.searchsorted(e, c, side="right") for e, c in zip(edges, x.T)]
     share = (y.sum() + 0.5) / (len(y) + 1)
