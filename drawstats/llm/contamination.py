@@ -11,14 +11,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawstats.llm.common import release_memory
+from drawstats.llm.common import release_memory, stored
 
 GRAM = 5
 _SPACED = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -107,7 +109,8 @@ class Benchmark:
         return out
 
 
-def _scan(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
+def _scan(docs: DataFrame, benchmark: Benchmark) -> tuple[DataFrame, Broadcast]:
+    """The hits of every document, and the broadcast that they need until they are written."""
     shared = docs.sparkSession.sparkContext.broadcast(benchmark)  # one block of bounded size
 
     def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,35 +122,42 @@ def _scan(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
                 rows.append((doc_id, len(words), sorted(shared.value.hits(words))))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "hits"])
 
-    return docs.select("doc_id", "text").mapInPandas(find, RESULT)
+    return docs.select("doc_id", "text").mapInPandas(find, RESULT), shared
 
 
 def shared_spans(docs: DataFrame, benchmark: DataFrame, span: int = 13, block_bytes: int = 32_000_000) -> DataFrame:
     """``doc_id``, ``n_words`` and the ``hits`` of every document.
 
-    ``docs`` has a unique ``doc_id`` and ``text``, ``benchmark`` has ``item_id``
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id``
     and ``text``; other columns are ignored.  A hit is a maximal run of at least
     ``span`` words that the document shares with an item, or a whole item of
     fewer words: ``item_id`` as text, first word and the word after the last.
     Null texts have no words, items without words never occur, and repeated
     items each get their hits.  A benchmark of more than ``block_bytes`` of text
-    is taken in several blocks, and the documents are read once for each.
+    is taken in several blocks, and the documents are read once for each.  Repeated
+    documents each get their row.
     """
     if span < GRAM:
         raise ValueError(f"span must be {GRAM} or more")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes) or 1
+    if blocks == 1:
+        return _scan(docs, _benchmark(items, span))[0]
+    # Rows are told apart by a stored number.  Each block's hits are written before the next block is loaded.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-documents")
     found = []
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found.append(_scan(docs, Benchmark([(x.item_id, x.text) for x in part], span)))
-    if blocks == 1:
-        return found[0]
-    out = found[0]
-    for other in found[1:]:
-        out = out.union(other)
-    return out.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"))
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        hits, shared = _scan(rows.select(F.col("row").alias("doc_id"), "text"), _benchmark(own, span))
+        found.append(stored(hits.where(F.size("hits") > 0) if block else hits, "benchmark-hits"))
+        shared.destroy()
+    merged = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"))
+    return merged.withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id"), "row").select("doc_id", "n_words", "hits")
+
+
+def _benchmark(items: DataFrame, span: int) -> Benchmark:
+    return Benchmark([(x.item_id, x.text) for x in items.collect()], span)
 
 
 def contamination(spans: DataFrame, share: int = 20) -> DataFrame:

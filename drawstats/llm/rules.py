@@ -15,24 +15,18 @@ from pyspark.sql import functions as F
 from drawstats.llm.common import stored
 
 _SPACE = r"[\x20\x09-\x0D]+"
-#: Measures and how far beyond the usual range a value may always lie.
-SLACK = {"symbols_a_word": 0.3, "repeated_lines": 0.3, "repeated_words": 0.3, "word_length": 3.0}
+#: Measures and the smallest difference from usual values that means anything.
+SLACK = {"symbols_a_word": 0.05, "repeated_lines": 0.05, "repeated_words": 0.3, "word_length": 0.5}
 
 
-def _keyed_windows(words: Column, n: Column) -> tuple[Column, Column]:
-    """Every 3-word window as one integer of its hash and its place, sorted, and the mask of the place.
-
-    Equal windows stand together then, however long the text is.
-    """
-    bits = F.ceil(F.log2(n + F.lit(1))).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-    keyed = F.sort_array(
+def _windows(words: Column, n: Column) -> Column:
+    """The hash and place of every 3-word window, sorted, so that equal windows stand together."""
+    return F.sort_array(
         F.transform(
             F.slice(words, 1, F.greatest(n - 2, F.lit(0))),
-            lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long")),
+            lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("place")),
         )
     )
-    return keyed, mask
 
 
 def measures(docs: DataFrame) -> DataFrame:
@@ -49,27 +43,26 @@ def measures(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     ).withColumn("n", F.size("words"))
-    keyed, mask = _keyed_windows(F.col("words"), F.col("n"))
     rows = rows.select(
         "doc_id", "lang", "source", "n_symbols",
         F.col("n").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        keyed.alias("keyed"), mask.alias("mask"),
+        _windows(F.col("words"), F.col("n")).alias("windows"),
     )
 
-    def same(a: Column, b: Column) -> Column:
-        return F.coalesce(a.bitwiseXOR(b).between(0, F.col("mask")), F.lit(False))
+    def same(x: Column, i: Column) -> Column:
+        return F.coalesce(x["hash"] == F.get("windows", i)["hash"], F.lit(False))
 
-    twice = F.filter("keyed", lambda x, i: same(x, F.get("keyed", i + 1)) | same(x, F.get("keyed", i - 1)))
+    twice = F.filter("windows", lambda x, i: same(x, i + 1) | same(x, i - 1))
     # Windows with an equal neighbour, in text order: each covers three words, less what the next one covers too.
-    rows = rows.withColumn("places", F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.col("mask")))))
+    rows = rows.withColumn("places", F.sort_array(F.transform(twice, lambda x: x["place"].cast("long"))))
     covered = F.aggregate(
         F.transform("places", lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("places", i + 1) - p, F.lit(3).cast("long")))),
         F.lit(0).cast("long"),
         lambda total, x: total + x,
     )
-    return rows.withColumn("n_repeat_words", covered).drop("keyed", "mask", "places")
+    return rows.withColumn("n_repeat_words", covered).drop("windows", "places")
 
 
 def _shares() -> dict[str, Column]:
@@ -82,11 +75,11 @@ def _shares() -> dict[str, Column]:
     }
 
 
-def thresholds(measured: DataFrame, reach: float = 3.0, least: int = 200) -> DataFrame:
+def thresholds(measured: DataFrame, high: float = 0.9, reach: float = 1.0, least: int = 200) -> DataFrame:
     """``lang``, ``source`` and the highest usual value of every measure.
 
-    A limit is the upper quartile plus ``reach`` times the quartile distance and
-    the measure's slack.  Groups of fewer than ``least`` documents take the limit
+    A limit is the group's ``high`` quantile plus ``reach`` times its distance from
+    the median, and the measure's slack.  Groups of fewer than ``least`` documents take the limit
     of their language, from the merged sketches of all its sources.
     """
     sketches = measured.groupBy("lang", "source").agg(
@@ -96,8 +89,8 @@ def thresholds(measured: DataFrame, reach: float = 3.0, least: int = 200) -> Dat
     def limits(df: DataFrame) -> list[Column]:
         out = []
         for m, slack in SLACK.items():
-            low, high = (F.kll_sketch_get_quantile_double(df[m], F.lit(q)) for q in (0.25, 0.75))
-            out.append((high + reach * (high - low) + slack).alias(m))
+            middle, upper = (F.kll_sketch_get_quantile_double(df[m], F.lit(q)) for q in (0.5, high))
+            out.append((upper + reach * (upper - middle) + slack).alias(m))
         return out
 
     merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(m) for m in SLACK])

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drawstats.llm.common import stored
+
 WILDCARD = "*"
 
 
@@ -74,33 +76,42 @@ def _inherited(tree: DataFrame, smoothing: float) -> DataFrame:
     )
 
 
-def rejected_templates(
-    counts: DataFrame, *, variety: int = 20, smoothing: float = 2.0, purity: float = 0.8
-) -> DataFrame:
-    """The templates (``host``, ``segments``) to reject.
+def templates(counts: DataFrame, *, variety: int = 20, nested: int = 2) -> DataFrame:
+    """``counts`` with the ``template`` of each row's ``segments``.
+
+    A branch of a host's tree with more than ``variety`` names below it that hardly
+    repeat has a wildcard there; its siblings keep their names.  The tree is gone
+    through ``nested`` times, each time with the wildcards found before, so that
+    many varying levels may lie below one another.
+    """
+    out = counts.withColumn("template", F.col("segments"))
+    for _ in range(nested):
+        parts = out.select(
+            "host", "segments", "pages",
+            F.explode(F.transform("template", lambda s, i: F.struct(i.alias("level"), F.slice("template", 1, i).alias("above"), s.alias("name")))).alias("part"),
+        ).select("host", "segments", "pages", "part.*")
+        varying = (
+            parts.groupBy("host", "above", "name")
+            .agg(F.sum("pages").alias("pages"))
+            .groupBy("host", "above")
+            .agg(F.count("*").alias("names"), F.sum("pages").alias("pages"))
+            .where((F.col("names") > variety) & (F.col("pages") < 2 * F.col("names")))
+            .select("host", "above")
+        )
+        # Only the levels to replace come back, so most rows are not gathered again.
+        levels = parts.join(varying, ["host", "above"]).groupBy("host", "segments").agg(F.collect_list("level").alias("varying"))
+        name = F.transform("template", lambda s, i: F.when(F.array_contains("varying", i), WILDCARD).otherwise(s))
+        out = out.join(levels, ["host", "segments"], "left").withColumn("template", F.when(F.col("varying").isNull(), F.col("template")).otherwise(name)).drop("varying")
+    return out
+
+
+def rejected_templates(counts: DataFrame, *, smoothing: float = 2.0, purity: float = 0.8) -> DataFrame:
+    """The paths (``host``, ``segments``) whose template is rejected.
 
     ``counts`` has ``host``, ``segments``, ``pages``, ``blocked`` and ``labelled``.
     """
-    # A level of a host's tree with many names that hardly repeat is a wildcard too.
-    levels = (
-        counts.select("host", "pages", F.posexplode("segments").alias("level", "name"))
-        .groupBy("host", "level", "name")
-        .agg(F.sum("pages").alias("pages"))
-        .groupBy("host", "level")
-        .agg(F.count("*").alias("names"), F.sum("pages").alias("pages"))
-        .where((F.col("names") > variety) & (F.col("pages") < 2 * F.col("names")))
-        .groupBy("host")
-        .agg(F.collect_list("level").alias("varying"))
-    )
-    name = F.transform(
-        "segments", lambda s, i: F.when(F.array_contains(F.coalesce("varying", F.array().cast("array<int>")), i), WILDCARD).otherwise(s)
-    )
-    tree = (
-        counts.join(levels, "host", "left")
-        .withColumn("template", name)
-        .groupBy("host", "template")
-        .agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"), F.collect_set("segments").alias("members"))
-    )
+    paths = templates(counts)
+    tree = paths.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
     known = (
         tree.where("labelled > 0")
         .withColumn("parent", F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0))))
@@ -109,9 +120,9 @@ def rejected_templates(
     pooled = known.groupBy("host", "parent", "band").agg(
         ((F.sum("blocked") + smoothing / 2) / (F.sum("labelled") + smoothing)).alias("share")
     )
-    rejected = known.join(pooled.where(F.col("share") >= purity), ["host", "parent", "band"]).select("host", "members")
-    inherited = tree.join(_inherited(tree, smoothing).where(F.col("share") >= purity), ["host", "template"]).select("host", "members")
-    return rejected.union(inherited).select("host", F.explode("members").alias("segments"))
+    rejected = known.join(pooled.where(F.col("share") >= purity), ["host", "parent", "band"]).select("host", "template")
+    inherited = _inherited(tree, smoothing).where(F.col("share") >= purity).select("host", "template")
+    return paths.join(rejected.union(inherited), ["host", "template"]).select("host", "segments")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -129,9 +140,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
         .withColumn("label", verdicts[F.col("rule")])
         .withColumn("segments", _segments(F.col("path")))
     )
-    counts = parsed.groupBy("host", "segments").agg(
+    counts = stored(parsed.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count_if(F.col("label") == "block").alias("blocked"), F.count("label").alias("labelled")
-    )
+    ), "path-counts")
     rejected = rejected_templates(counts).withColumn("rejected", F.lit(True))
     return parsed.join(rejected, ["host", "segments"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("label", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict")
