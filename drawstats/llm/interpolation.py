@@ -7,7 +7,8 @@ expectation-maximisation on held-out counts: each part of the corpus is predicte
 from the counts of everything else.
 
 The vocabulary grows with the corpus, so no task ever holds the model.  Documents
-are taken in chunks of a few megabytes.  A chunk sends its different n-grams, as
+are taken in chunks of a few megabytes, which are numbered and written once.  A
+chunk sends its different n-grams, as
 sorted hashes with their counts, to the tasks that add up each range of hashes,
 and gets back the corpus counts in the same order.
 """
@@ -87,7 +88,7 @@ class Chunk:
 
 
 def _chunks(parts: Iterator[pd.DataFrame], characters: int) -> Iterator[tuple[int, pd.DataFrame]]:
-    """The rows of one partition in chunks, each with a number that a second reading gives again."""
+    """The rows of one partition in chunks, each with a number of its own."""
     number, held, size = TaskContext.get().partitionId() << 32, [], 0
     for part in parts:
         part = part.assign(text=part["text"].fillna(""))
@@ -102,13 +103,41 @@ def _chunks(parts: Iterator[pd.DataFrame], characters: int) -> Iterator[tuple[in
         yield number, pd.concat(held)
 
 
+def _texts_packed(rows: pd.DataFrame) -> bytes:
+    texts = [t.encode("utf-8", "replace") for t in rows["text"]]
+    columns = [rows["doc_id"].to_numpy("<i8"), np.array([len(t) for t in texts], "<i8"), rows["training"].to_numpy("<i8")]
+    return zstandard.compress(b"".join([np.array([len(texts)], "<i8").tobytes(), *(c.tobytes() for c in columns), *texts]), 3)
+
+
+def _texts_unpacked(packed: bytes) -> tuple[np.ndarray, list[str], list[bool]]:
+    data = zstandard.decompress(packed)
+    n = int(np.frombuffer(data, "<i8", 1)[0])
+    ids, sizes, training = np.frombuffer(data, "<i8", 3 * n, 8).reshape(3, n)
+    ends = np.cumsum(sizes) + 8 + 24 * n
+    return ids, [data[e - s : e].decode("utf-8") for s, e in zip(sizes, ends)], (training > 0).tolist()
+
+
+def stored_chunks(docs: DataFrame, characters: int) -> DataFrame:
+    """The texts of all documents in numbered chunks of about ``characters``, written once.
+
+    Every later job finds the same texts under the same number, however the
+    documents' files are split or whichever executor is lost.
+    """
+
+    def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number, rows in _chunks(parts, characters):
+            yield pd.DataFrame({"chunk": [number], "texts": [_texts_packed(rows)]})
+
+    return stored(docs.mapInPandas(send, "chunk long, texts binary"), "text-chunks")
+
+
 def _ranges(hashes: np.ndarray, ranges: int) -> np.ndarray:
     """Where each of the equal ranges of hashes begins in a sorted array, and the end."""
     edges = [(i << 64) // ranges for i in range(1, ranges)]
     return np.concatenate([[0], np.searchsorted(hashes, np.array(edges, np.uint64)), [len(hashes)]]).astype(np.int64)
 
 
-def corpus_counts(docs: DataFrame, characters: int, ranges: int) -> DataFrame:
+def corpus_counts(chunks: DataFrame, ranges: int) -> DataFrame:
     """The corpus counts of every chunk's n-grams.
 
     A row is for one ``chunk``, n-gram ``size`` and ``range`` of hashes; ``tokens``
@@ -116,9 +145,8 @@ def corpus_counts(docs: DataFrame, characters: int, ranges: int) -> DataFrame:
     """
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, rows in _chunks(parts, characters):
-            chunk = Chunk.of(rows["text"].tolist(), rows["training"].tolist())
-            out = []
+        for number, texts in (row for part in parts for row in zip(part["chunk"], part["texts"])):
+            chunk, out = Chunk.of(*_texts_unpacked(texts)[1:]), []
             for size, hashes, counts in zip((1, 2), (chunk.words, chunk.pairs), chunk.own_counts()):
                 cuts = _ranges(hashes, ranges)
                 for i in np.flatnonzero(np.diff(cuts)).tolist():
@@ -140,7 +168,7 @@ def corpus_counts(docs: DataFrame, characters: int, ranges: int) -> DataFrame:
             out.loc[0, ["tokens", "types"]] = int(total.sum()), int((total > 0).sum())
         return out
 
-    sent = docs.mapInPandas(count, "chunk long, size int, range int, hashes binary, counts binary")
+    sent = chunks.mapInPandas(count, "chunk long, size int, range int, hashes binary, counts binary")
     return sent.groupBy("size", "range").applyInPandas(add_up, "chunk long, size int, range int, totals binary, tokens long, types long")
 
 
@@ -157,39 +185,17 @@ def _level(seen: np.ndarray) -> np.ndarray:
     return np.minimum((2 * np.log2(np.maximum(seen, 1))).astype(np.int64), _LEVELS - 1)
 
 
-def _texts_packed(rows: pd.DataFrame) -> bytes:
-    texts = [t.encode("utf-8", "replace") for t in rows["text"]]
-    columns = [rows["doc_id"].to_numpy("<i8"), np.array([len(t) for t in texts], "<i8"), rows["training"].to_numpy("<i8")]
-    return zstandard.compress(b"".join([np.array([len(texts)], "<i8").tobytes(), *(c.tobytes() for c in columns), *texts]), 3)
-
-
-def _texts_unpacked(packed: bytes) -> tuple[np.ndarray, list[str], list[bool]]:
-    data = zstandard.decompress(packed)
-    n = int(np.frombuffer(data, "<i8", 1)[0])
-    ids, sizes, training = np.frombuffer(data, "<i8", 3 * n, 8).reshape(3, n)
-    ends = np.cumsum(sizes) + 8 + 24 * n
-    return ids, [data[e - s : e].decode("utf-8") for s, e in zip(sizes, ends)], (training > 0).tolist()
-
-
-def _with_counts(docs: DataFrame, counts: DataFrame, characters: int, use: Callable, schema: str) -> DataFrame:
+def _with_counts(chunks: DataFrame, counts: DataFrame, use: Callable, schema: str) -> DataFrame:
     """Bring the texts and the corpus counts of every chunk together and apply ``use`` to each."""
 
-    def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, rows in _chunks(parts, characters):
-            yield pd.DataFrame({"chunk": [number], "texts": [_texts_packed(rows)]})
-
     def join(texts: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         ids, plain, training = _texts_unpacked(texts["texts"][0])
-        chunk = Chunk.of(plain, training)
         totals = totals.sort_values("range")
         word, pair = (np.concatenate([_unpacked(t, "<u8") for t in totals.loc[totals["size"] == k, "totals"]]).astype(np.int64) for k in (1, 2))
-        if (len(word), len(pair)) != (len(chunk.words), len(chunk.pairs)):
-            raise ValueError("the documents came in another order the second time; read them from a stored table")
-        return use(ids, chunk, word, pair)
+        return use(ids, Chunk.of(plain, training), word, pair)
 
-    sent = docs.mapInPandas(send, "chunk long, texts binary")
     back = counts.select("chunk", "size", "range", "totals")
-    return sent.groupBy("chunk").cogroup(back.groupBy("chunk")).applyInPandas(join, schema)
+    return chunks.groupBy("chunk").cogroup(back.groupBy("chunk")).applyInPandas(join, schema)
 
 
 def _weight(ratios: np.ndarray, counts: np.ndarray, rounds: int = 100) -> float:
@@ -200,7 +206,7 @@ def _weight(ratios: np.ndarray, counts: np.ndarray, rounds: int = 100) -> float:
     return min(weight, 0.9999)  # what was never seen keeps some probability
 
 
-def learn_weights(docs: DataFrame, counts: DataFrame, characters: int, tokens: int, types: int, documents: int) -> Weights:
+def learn_weights(chunks: DataFrame, counts: DataFrame, tokens: int, types: int, documents: int) -> Weights:
     """Expectation-maximisation over the held-out counts of the whole corpus.
 
     The training documents of each chunk are predicted from the counts of
@@ -223,7 +229,7 @@ def learn_weights(docs: DataFrame, counts: DataFrame, characters: int, tokens: i
             bins = np.where(ratio > 0, np.round(_STEPS * np.log2(ratio)), -(10**6)).astype(np.int64)
         return pd.DataFrame({"level": level, "bin": bins}).value_counts().reset_index(name="n")
 
-    found = _with_counts(docs, counts, characters, ratios, "level long, bin long, n long")
+    found = _with_counts(chunks, counts, ratios, "level long, bin long, n long")
     table = found.groupBy("level", "bin").agg(F.sum("n").alias("n")).toPandas().sort_values(["level", "bin"])
     learned = {k: _weight(np.exp2(g["bin"].to_numpy(np.float64) / _STEPS), g["n"].to_numpy(np.float64)) for k, g in table.groupby("level")}
     known = sorted(k for k in learned if k >= 0)
@@ -234,8 +240,7 @@ def learn_weights(docs: DataFrame, counts: DataFrame, characters: int, tokens: i
 def score_texts(docs: DataFrame) -> DataFrame:
     """The log10 probability of every text, learned from the rows marked ``training``.
 
-    ``docs`` has an integer ``doc_id``, ``text`` and the boolean ``training``, and is
-    read from a stored table, as its rows must come in the same order twice; other
+    ``docs`` has an integer ``doc_id``, ``text`` and the boolean ``training``; other
     columns are ignored.  Tokens are runs of anything but ASCII white space with A-Z
     lower-cased, then one end.  A null text counts as an empty one, which is just
     its end.  Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
@@ -246,10 +251,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.length("text")).alias("characters"), F.count("*").alias("n"), F.count_if("training").alias("training")).first()
     characters = min(max((size["characters"] or 0) // 32, 1), MOST_CHUNK)
     ranges = max(12, (size["characters"] or 0) // MOST_CHUNK)
-    counts = stored(corpus_counts(docs, characters, ranges), "ngram-counts")
+    chunks = stored_chunks(docs, characters)
+    counts = stored(corpus_counts(chunks, ranges), "ngram-counts")
     total = counts.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
     tokens, types, documents = total["tokens"] or 0, total["types"] or 0, size["training"]
-    weights = learn_weights(docs, counts, characters, tokens, types, documents)
+    weights = learn_weights(chunks, counts, tokens, types, documents)
 
     def score(ids: np.ndarray, chunk: Chunk, word: np.ndarray, pair: np.ndarray) -> pd.DataFrame:
         count = word[chunk.word]
@@ -268,4 +274,4 @@ def score_texts(docs: DataFrame) -> DataFrame:
         })
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return _with_counts(docs, counts, characters, score, schema)
+    return _with_counts(chunks, counts, score, schema)

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from drawstats.llm import contamination, extraction, interpolation, language, packing, quality, rules, simhash, tokens, urls
-from drawstats.llm.common import fold
+from drawstats.llm.common import in_share, bounded_sample, fold
 from drawstats.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, fp string, hits string, score string"
@@ -170,6 +171,13 @@ def test_contamination_equals_brute_force(spark):
             assert got[i].contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_repeated_documents_keep_their_rows_with_any_number_of_blocks(spark):
+    docs = frame(spark, ["a b c d e f g"] * 2 + ["x"]).withColumn("doc_id", F.lit(7).cast("long"))
+    items = spark.createDataFrame([(i, f"{x} b c d e f") for i, x in enumerate("az")], "item_id long, text string")
+    one, many = ([tuple(r) for r in contamination.shared_spans(docs, items, span=5, block_bytes=b).orderBy("n_words").collect()] for b in (10**9, 8))
+    assert len(one) == 3 and [(r[0], r[1], sorted(r[2])) for r in one] == [(r[0], r[1], sorted(r[2])) for r in many]
+
+
 # ---------------------------------------------------------------- rules and addresses
 
 
@@ -200,6 +208,15 @@ def test_thresholds_adapt_to_the_source(spark):
     assert all(got[1_000 + i] for i in range(400)) and got[5_000]  # and usual in tables
 
 
+def test_limits_follow_high_quantiles_of_each_source(spark):
+    text = lambda marks: " ".join(f"w{i}" for i in range(100)) + " #" * marks
+    rows = [(i, text(i % 3), "en", "prose") for i in range(300)] + [(1_000 + i, text(20 + i % 11), "en", "code") for i in range(300)]
+    rows += [(5_000, text(20), "en", "prose"), (5_001, text(31), "en", "code"), (5_002, text(90), "en", "code")]
+    got = {r.doc_id: r.kept for r in rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(kept for i, kept in got.items() if i < 5_000)
+    assert [got[i] for i in (5_000, 5_001, 5_002)] == [False, True, False]
+
+
 def test_url_rules_and_templates(spark):
     known = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
     cases = {
@@ -239,6 +256,14 @@ def test_unlabelled_branches_follow_their_nearest_labelled_ancestor(spark):
     assert [got[i] for i in range(len(cases))] == [(None, v) for v in cases.values()]
 
 
+def test_names_that_vary_below_one_branch_are_wildcards_there(spark):
+    name = lambda i: "".join(chr(97 + int(c)) for c in str(i))
+    paths = [["shop", name(i), "photos", name(7 * i + 1)] for i in range(60)] + [["news", x] for x in "abc"] * 30
+    rows = spark.createDataFrame([("h.org", p, 1) for p in paths], "host string, segments array<string>, pages long")
+    got = urls.templates(rows.groupBy("host", "segments").agg(F.sum("pages").alias("pages"))).select("template").distinct().collect()
+    assert sorted(r.template for r in got) == [["news", "a"], ["news", "b"], ["news", "c"], ["shop", "*", "photos", "*"]]
+
+
 # ---------------------------------------------------------------- pages
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
@@ -256,6 +281,29 @@ def test_extraction_of_marked_and_unmarked_pages(spark):
     assert got[0] == got[1] == expected and got[2] == got[3] == ""
 
 
+def test_unfinished_tags_take_linear_time():
+    model = extraction.fit([PAGE])
+    start = time.monotonic()
+    for bit in ("<a ", "<a<a", "<a '", "<! ", "<script ", "</p>", "<div></p>", "<p><b class=ad>"):
+        extraction.main_text(model, bit * (1_000_000 // len(bit)))
+    assert time.monotonic() - start < 60
+
+
+def test_closed_tags_and_adverts_within_a_sentence():
+    model = extraction.fit([PAGE])
+    page = "<article><p>one <svg/>two <span class='ad'>buy <span>this</span> now</span> three<p><b class=ad>buy<p>four</article>"
+    assert extraction.main_text(model, page) == "one two three\nfour"
+
+
+def test_training_decides_about_unlisted_names():
+    # Made-up pages whose two parts differ in their class names alone.
+    part = lambda name: f"<div class={name}><p>Some words that could stand anywhere.</p></div>"
+    pages = [f"<body><article>{part(a)}</article>{part(b)}</body>" for a, b in (("alpha", "omega"), ("omega", "alpha"))]
+    learned = [extraction.fit([page] * 50) for page in pages]
+    plain = f"<body>{part('alpha').replace('Some', 'First')}{part('omega').replace('Some', 'Second')}</body>"
+    assert [extraction.main_text(m, plain).split()[:1] for m in learned] == [["First"], ["Second"]]
+
+
 def test_marginals_equal_enumeration():
     model = extraction.fit([PAGE] * 3)
     page = extraction.parse("<body><div><p>some words of text<p>more</div><ul><li><a>x</a></ul>")
@@ -289,6 +337,24 @@ def test_language_and_quality_on_held_out_documents(spark, data_root):
     assert quality.score(frame(spark, ODD), model).where("score between 0 and 1").count() == len(ODD)
 
 
+def test_without_labels_nothing_is_rejected(spark):
+    docs = frame(spark, ["some words", "²", "½ Ⅷ", None])
+    models = language.train(docs.limit(0))
+    assert [tuple(r)[1:] for r in language.identify(docs, models).collect()] == [("und", 0.0, x) for x in (False, True, True, True)]
+    assert language.identify(docs.limit(0), models).count() == 0
+    model = quality.train(docs.limit(0), spark.createDataFrame([], "doc_id long, quality int"))
+    assert {r.score for r in quality.score(docs, model).collect()} == {0.5}
+    known = language.identify(docs, language.train(docs))  # numerals that are no letters
+    assert [r.lang_pred for r in known.collect()] == ["en", "und", "und", "und"]
+
+
+def test_samples_of_any_table_size(spark):
+    rows = spark.range(200_000)
+    assert 60 < bounded_sample(rows, F.col("id"), 100).count() < 140
+    share = spark.range(3_000_000).where(in_share(F.col("id"), F.lit(3e-6))).count()
+    assert 1 <= share < 30
+
+
 def test_text_probabilities(spark):
     rng = random.Random(9)
     # Each word tells much about the next one, so a model of single words must do worse.
