@@ -197,6 +197,32 @@ def timeline(clean: DataFrame, in_range: DataFrame, peak: bool = True) -> DataFr
     return running(out, item, "as_of", {"peak_latency": ("max", F.col("latency"))}) if peak else out
 
 
+def backtest(clean: DataFrame) -> DataFrame:
+    """How often atypical and other items came up in the draw that followed.
+
+    Each item 1..N at each draw but the first is a case, judged by the draws before
+    it alone.  Returns (series_id, atypical, cases, hits, hit_rate, expected_rate);
+    series whose draws have no fixed size give no row.
+    """
+    grid = clean.filter("draw_size IS NOT NULL").select(
+        "series_id", "draw_id", "universe_size", "draw_size", "items", F.explode(F.sequence(F.lit(1), F.col("universe_size"))).alias("item")
+    )
+    grid = grid.withColumn("_hit", F.array_contains("items", F.col("item"))).drop("items")
+    seen = {
+        "_f": ("sum", F.col("_hit").cast("long")),
+        "_l": ("max", F.when(F.col("_hit"), F.col("draw_id"))),
+        "_m": ("max", F.col("draw_id")),
+    }
+    cases = running(grid, ["series_id", "item"], "draw_id", seen, inclusive=False).filter("_m IS NOT NULL")
+    latency = F.col("_m") - F.coalesce("_l", F.lit(0))
+    counts = cases.groupBy("series_id", atypical(F.col("_f"), latency, F.col("_m")).alias("atypical")).agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.count_if("_hit").alias("hits"),
+        F.max(F.col("draw_size") / F.col("universe_size")).alias("expected_rate"),
+    )
+    return counts.select("series_id", "atypical", "cases", "hits", (F.col("hits") / F.col("cases")).alias("hit_rate"), "expected_rate")
+
+
 def stats_by_key(events: DataFrame, keys: list[str], number: str, items: str) -> DataFrame:
     """Frequency, last event and latency of every item of every history.
 

@@ -88,10 +88,16 @@ def link_rows(
 
 
 def running(
-    df: DataFrame, keys: Sequence[str], order: str, out: dict[str, tuple[str, Column]], block: int = DEFAULT_BLOCK
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    out: dict[str, tuple[str, Column]],
+    block: int = DEFAULT_BLOCK,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add running sums, maxima and exclusive ors per ``keys``, up to and including each row.
 
+    Without ``inclusive`` they cover the rows before each row only.
     ``out`` maps a new column to ``("sum", "max" or "xor", value)``.  A sum or
     exclusive or of no values is 0 and a maximum of none is null.
     """
@@ -101,7 +107,7 @@ def running(
     summary = staged.groupBy(*keys, blk).agg(*[reduce[kind](f"_v_{name}").alias(f"_b_{name}") for name, (kind, _) in out.items()])
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, blk, *[reduce[kind](f"_b_{name}").over(before).alias(f"_c_{name}") for name, (kind, _) in out.items()])
-    upto = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     joined = staged.join(summary, [*keys, blk])
     for name, (kind, _) in out.items():
         here, carried = reduce[kind](f"_v_{name}").over(upto), F.col(f"_c_{name}")

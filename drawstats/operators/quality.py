@@ -103,3 +103,35 @@ def stored_as_of(runs: DataFrame, clean: DataFrame) -> DataFrame:
     out = keyed.join(prefix, ["series_id", "_day"], "left").join(same_day, "run_id", "left")
     best = F.greatest("_earlier", "_today")
     return out.withColumn("stored_date", best["draw_date"]).drop("_day", "_earlier", "_today")
+
+
+def history_at(runs: DataFrame, clean: DataFrame, draws: DataFrame) -> DataFrame:
+    """What was missing or later corrected at each of ``runs`` (run_id, series_id, run_at).
+
+    A draw is due from the day after its date, is late until its first record
+    lands, and is to be corrected from then until its current one lands.  These
+    spans meet the runs day by day, so only runs inside a span are ever paired with it.
+    """
+    first = draws.groupBy("series_id", "draw_id").agg(F.min("landed_at").alias("_first"))
+    due_from = F.date_add("draw_date", 1).cast("timestamp_ntz")
+    landed = clean.select("series_id", "draw_id", "draw_date", "landed_at").join(first, ["series_id", "draw_id"]).filter("_first IS NOT NULL")
+    span = lambda late, start, end: F.struct(F.lit(late).alias("late"), start.alias("start"), end.alias("end"))
+    spans = landed.select(
+        "series_id", "draw_id", F.inline(F.array(span(True, due_from, F.col("_first")), span(False, F.greatest(due_from, "_first"), F.col("landed_at"))))
+    ).filter("start < end")
+    days = spans.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
+    runs = runs.select("run_id", "series_id", "run_at", F.to_date("run_at").alias("day")).distinct()
+    open_spans = runs.join(days, ["series_id", "day"]).filter("start <= run_at AND run_at < end").groupBy("run_id", "series_id", "run_at").agg(
+        F.count_if("late").alias("late"), F.min(F.when(F.col("late"), F.col("draw_id"))).alias("first_late"), F.count_if(~F.col("late")).alias("corrected")
+    )
+    # Draws of each day, with the days of runs among them; a window row is a day, not a draw.
+    dated = landed.groupBy("series_id", F.col("draw_date").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    dated = dated.unionByName(runs.select("series_id", "day", F.lit(0).cast("long").alias("_n"))).groupBy("series_id", "day").agg(F.sum("_n").alias("_n"))
+    earlier = Window.partitionBy("series_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    due = dated.filter("day IS NOT NULL").select("series_id", "day", F.sum("_n").over(earlier).alias("due"))
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return (
+        runs.join(due, ["series_id", "day"], "left")
+        .join(open_spans, ["run_id", "series_id", "run_at"], "left")
+        .select("run_id", "series_id", zero("due"), zero("late"), "first_late", zero("corrected"))
+    )

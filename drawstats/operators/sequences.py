@@ -134,3 +134,20 @@ def streak_summary(streaks_df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def award_trials(positioned: DataFrame) -> DataFrame:
     """One trial per clean draw: a hit when it had a top-tier winner."""
     return positioned.withColumn("hit", F.coalesce(F.col("winners_1"), F.lit(0)) > 0)
+
+
+def absences(waits_df: DataFrame, trials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Maximal runs of misses: (keys, start_pos, end_pos, length, lasting).
+
+    ``trials`` has (keys, trials), the number of trials of every series, so those
+    without a hit are one absence.  ``lasting`` marks a run up to the last trial.
+    """
+    keys = list(keys)
+    over = waits_df.filter("wait > 1").select(
+        *keys, (F.col("end_pos") - F.col("wait") + 1).alias("start_pos"), (F.col("end_pos") - 1).alias("end_pos"), F.lit(False).alias("lasting")
+    )
+    last_hit = waits_df.groupBy(*keys).agg(F.max("end_pos").alias("_last"))
+    since = trials.join(last_hit, keys, "left").select(
+        *keys, (F.coalesce("_last", F.lit(0)) + 1).alias("start_pos"), F.col("trials").alias("end_pos"), F.lit(True).alias("lasting")
+    )
+    return over.unionByName(since.filter("start_pos <= end_pos")).withColumn("length", F.col("end_pos") - F.col("start_pos") + 1)

@@ -9,11 +9,13 @@ is a ``WHERE label = ...`` on the views, never a write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawstats.operators import packing as PK
 from drawstats.operators import sequences as S
+from drawstats.plans.frequency import clean_history
+from drawstats.session import scratch_path
 from drawstats.sources.tables import History
 
 LABEL = ["label"]
@@ -116,3 +118,56 @@ def register_functions(spark: SparkSession, base: str) -> None:
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted STRING) RETURNS TABLE ({columns}) "
             f"RETURN SELECT {chosen} FROM {view} WHERE label = wanted"
         )
+
+
+def check_tracked(tracked: DataFrame, clean: DataFrame) -> DataFrame:
+    """Compare registered series with the clean draws that they follow.
+
+    Returns (tracking_id, series_id, item, compared, wrong, first_wrong, behind):
+    draws with a character, those with the wrong one and the first of them, and the
+    draws after the last character.
+    """
+    drawn = clean.select("series_id", "draw_id", "items", "winners_1")
+    chars = tracked.select("tracking_id", "series_id", "item", "first_draw_id", F.posexplode(F.split("bits", "", -1)).alias("_i", "_c")).filter("_c <> ''")
+    chars = chars.withColumn("draw_id", F.col("first_draw_id") + F.col("_i"))
+    wrong = F.col("_c") != F.when(_followed(), "1").otherwise("0")
+    compared = chars.join(drawn, ["series_id", "draw_id"]).groupBy("tracking_id").agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if(wrong).alias("wrong"), F.min(F.when(wrong, F.col("draw_id"))).alias("first_wrong")
+    )
+    ends = tracked.select("tracking_id", "series_id", (F.col("first_draw_id") + F.length("bits")).alias("_end"))
+    behind = drawn.select("series_id", "draw_id").join(ends, "series_id").filter("draw_id >= _end").groupBy("tracking_id").agg(F.count(F.lit(1)).alias("behind"))
+    counted = [F.coalesce(c, F.lit(0)).alias(c) for c in ("compared", "wrong")]
+    return (
+        tracked.join(compared, "tracking_id", "left")
+        .join(behind, "tracking_id", "left")
+        .select("tracking_id", "series_id", "item", *counted, "first_wrong", F.coalesce("behind", F.lit(0)).alias("behind"))
+    )
+
+
+def _followed() -> Column:
+    """Whether a draw holds the followed ``item``, or has a top-tier winner if that is null."""
+    return F.when(F.col("item").isNull(), F.coalesce(F.col("winners_1") > 0, F.lit(False))).otherwise(F.array_contains("items", F.col("item")))
+
+
+def renew_tracked(tracked: DataFrame, clean: DataFrame) -> DataFrame:
+    """``tracked`` with ``bits`` packed anew, from its first draw id to the latest clean draw."""
+    drawn = clean.select("series_id", "draw_id", "items", "winners_1")
+    latest = drawn.groupBy("series_id").agg(F.max("draw_id").alias("_m"))
+    followed = tracked.select("tracking_id", "series_id", "item", "first_draw_id")
+    hits = drawn.join(followed, "series_id").filter(_followed() & (F.col("draw_id") >= F.col("first_draw_id")))
+    hits = hits.select("tracking_id", (F.col("draw_id") - F.col("first_draw_id") + 1).alias("pos"))
+    length = F.greatest(F.coalesce(F.col("_m") - F.col("first_draw_id") + 1, F.lit(0)), F.lit(0))
+    lengths = followed.join(latest, "series_id", "left").select("tracking_id", length.alias("length"))
+    return tracked.drop("bits").join(PK.pack(hits, lengths, ["tracking_id"]), "tracking_id").select(tracked.columns)
+
+
+def refresh_registered_series(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Check every registered series against the stored draws, and write all of them renewed to ``out``.
+
+    Without ``out`` the renewed table goes to a new folder under the checkpoint folder.
+    """
+    latest = Window.partitionBy("tracking_id").orderBy(F.desc("registered_at"), F.desc("bits"))
+    tracked = History(spark, base).tracked_series.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").drop("_n")
+    clean = clean_history(spark, base)
+    renew_tracked(tracked, clean).write.parquet(out or scratch_path(spark, "renewed-series"))
+    return check_tracked(tracked, clean)

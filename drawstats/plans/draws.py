@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drawstats.operators import frequency as FR
 from drawstats.operators import packing as PK
 from drawstats.operators import sequences as S
+from drawstats.operators.ordinals import running
 from drawstats.plans.frequency import clean_history
 from drawstats.plans.sequences import positioned_history
 
@@ -105,3 +106,24 @@ def yearly_prize_balance(spark: SparkSession, base: str) -> DataFrame:
     return sums.select(
         "series_id", "year", "draws", "revenue", prizes.alias("prizes"), F.col("_tier_1").alias("top_prizes"), share.alias("paid_share")
     )
+
+
+def sales_by_rollovers(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and award rate per series by the number of draws since the last award.
+
+    A draw right after an award has no rollovers; before the first award all
+    earlier draws count.
+    """
+    last_award = {"_award": ("max", F.when(awarded(), F.col("pos")))}
+    p = running(positioned_history(spark, base), ["series_id"], "pos", last_award, inclusive=False)
+    rollovers = F.col("pos") - 1 - F.coalesce("_award", F.lit(0))
+    sums = p.groupBy("series_id", rollovers.alias("rollovers")).agg(
+        F.count(F.lit(1)).alias("draws"),
+        F.count_if(awarded()).alias("awards"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        F.count("revenue").alias("_known"),
+    )
+    mean = F.col("revenue").cast("double") / F.nullif(F.col("_known"), F.lit(0))
+    return sums.select(
+        "series_id", "rollovers", "draws", "awards", (F.col("awards") / F.col("draws")).alias("award_rate"), "revenue", mean.alias("mean_revenue")
+    )

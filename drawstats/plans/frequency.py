@@ -149,3 +149,8 @@ def write_history_replay(spark: SparkSession, base: str, target: str, count: int
     history_replay(spark, base, count).write.mode("overwrite").partitionBy("series_id").parquet(
         target
     )
+
+
+def atypical_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Whether items that were rarer and staler than expected came up more often in the next draw."""
+    return FR.backtest(clean_history(spark, base))

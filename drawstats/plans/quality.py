@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from drawstats.operators import clean as C
 from drawstats.operators import quality as Q
+from drawstats.plans.frequency import clean_history
 from drawstats.plans.ingest import VALUE_COLUMNS, parsed_pages
 from drawstats.sources import store as ST
 from drawstats.sources.tables import History
@@ -122,3 +123,9 @@ def reconcile_pages_with_store(spark: SparkSession, base: str) -> DataFrame:
     both = texts(C.current_records(History(spark, base).draws), "s").join(texts(published, "p"), C.KEY)
     pairs = [F.struct(F.lit(c).alias("field"), F.col(f"s.{c}").alias("stored"), F.col(f"p.{c}").alias("published")) for c in fields]
     return both.select(*C.KEY, F.inline(F.array(*pairs))).filter(~F.col("stored").eqNullSafe(F.col("published")))
+
+
+def history_at_runs(spark: SparkSession, base: str) -> DataFrame:
+    """How many due draws each refresh run could not see yet, or saw in a form corrected since."""
+    h = History(spark, base)
+    return Q.history_at(h.refresh_runs, clean_history(spark, base), h.draws)

@@ -964,7 +964,101 @@ SELECT series_id, draw_id || '|' || coalesce(city, 'NULL') || '|' || coalesce(st
 FROM ({places})
 """.format(places=NORMALIZE_WINNER_PLACES_SQL)
 
+# Every item at every draw but a series' first, judged by the draws before it.
+ATYPICAL_BACKTEST_SQL = CLEAN_HISTORY_CTE + """
+, grid AS (
+    SELECT series_id, draw_id, universe_size::BIGINT AS n, draw_size::BIGINT AS k, unnest(range(1, universe_size + 1)) AS item, items
+    FROM clean WHERE draw_size IS NOT NULL
+),
+seen AS (
+    SELECT *, list_contains(items, item::INT) AS hit,
+           max(draw_id) OVER w AS m,
+           coalesce(sum(CASE WHEN list_contains(items, item::INT) THEN 1 ELSE 0 END) OVER w, 0) AS f,
+           coalesce(max(CASE WHEN list_contains(items, item::INT) THEN draw_id END) OVER w, 0) AS last_id
+    FROM grid
+    WINDOW w AS (PARTITION BY series_id, item ORDER BY draw_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT series_id, (f * n < m * k AND (m - last_id) * k >= n) AS atypical, count(*) AS cases,
+       count(*) FILTER (hit) AS hits, count(*) FILTER (hit) / count(*) AS hit_rate, max(k / n) AS expected_rate
+FROM seen WHERE m IS NOT NULL GROUP BY ALL
+"""
+
+# Misses of each item numbered two ways: their difference names a run.
+LONGEST_ABSENCES_SQL = CLEAN_HISTORY_CTE + """
+, misses AS (
+    SELECT series_id, item, pos, pos - row_number() OVER (PARTITION BY series_id, item ORDER BY pos) AS run
+    FROM (SELECT series_id, pos, items, unnest(range(1, universe_size + 1))::INT AS item FROM positioned)
+    WHERE NOT list_contains(items, item)
+),
+runs AS (
+    SELECT series_id, item, min(pos) AS a, max(pos) AS b, count(*) AS length FROM misses GROUP BY series_id, item, run
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY length DESC, a, item) AS rank FROM runs
+)
+SELECT r.series_id, r.rank::INT AS rank, r.item, f.draw_id AS first_id, f.draw_date AS first_date, l.draw_id AS last_id,
+       l.draw_date AS last_date, r.length, r.b = (SELECT max(pos) FROM positioned p WHERE p.series_id = r.series_id) AS lasting
+FROM ranked r
+JOIN positioned f ON f.series_id = r.series_id AND f.pos = r.a
+JOIN positioned l ON l.series_id = r.series_id AND l.pos = r.b
+WHERE r.rank <= 10
+"""
+
+SALES_BY_ROLLOVERS_SQL = CLEAN_HISTORY_CTE + """
+, rolled AS (
+    SELECT series_id, draw_id, coalesce(winners_1, 0) > 0 AS awarded,
+           pos - 1 - coalesce(max(CASE WHEN winners_1 > 0 THEN pos END) OVER (
+               PARTITION BY series_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rollovers
+    FROM positioned
+)
+SELECT r.series_id, r.rollovers, count(*) AS draws, count(*) FILTER (awarded) AS awards,
+       count(*) FILTER (awarded) / count(*) AS award_rate,
+       coalesce(sum(c.revenue), 0)::DECIMAL(28, 2) AS revenue, avg(c.revenue::DOUBLE) AS mean_revenue
+FROM rolled r JOIN cur c ON c.series_id = r.series_id AND c.draw_id = r.draw_id
+GROUP BY r.series_id, r.rollovers
+"""
+
+# Every run against every draw of its series, as the definition reads.
+HISTORY_AT_RUNS_SQL = CLEAN_HISTORY_CTE + """
+, landed AS (
+    SELECT c.series_id, c.draw_id, c.draw_date, c.landed_at, min(d.landed_at) AS first_landed
+    FROM clean c JOIN draws d ON d.series_id = c.series_id AND d.draw_id = c.draw_id
+    GROUP BY ALL HAVING min(d.landed_at) IS NOT NULL
+)
+SELECT r.run_id, r.series_id, count(l.draw_id) AS due,
+       count(*) FILTER (l.first_landed > r.run_at) AS late,
+       min(l.draw_id) FILTER (l.first_landed > r.run_at) AS first_late,
+       count(*) FILTER (l.first_landed <= r.run_at AND l.landed_at > r.run_at) AS corrected
+FROM (SELECT DISTINCT run_id, series_id, run_at FROM refresh_runs) r
+LEFT JOIN landed l ON l.series_id = r.series_id AND l.draw_date < r.run_at::DATE
+GROUP BY r.run_id, r.series_id, r.run_at
+"""
+
+REFRESH_REGISTERED_SERIES_SQL = CLEAN_HISTORY_CTE + """
+, tracked AS (
+    SELECT * FROM tracked_series
+    QUALIFY row_number() OVER (PARTITION BY tracking_id ORDER BY registered_at DESC NULLS LAST, bits DESC NULLS LAST) = 1
+),
+paired AS (
+    SELECT t.tracking_id, c.draw_id, c.draw_id >= t.first_draw_id + length(t.bits) AS behind,
+           substr(t.bits, (c.draw_id - t.first_draw_id + 1)::BIGINT, 1) <>
+               CASE WHEN t.item IS NULL AND c.winners_1 > 0 OR t.item IS NOT NULL AND list_contains(c.items, t.item) THEN '1' ELSE '0' END AS wrong
+    FROM tracked t JOIN clean c ON c.series_id = t.series_id AND c.draw_id >= t.first_draw_id
+    WHERE t.bits IS NOT NULL
+)
+SELECT t.tracking_id, t.series_id, t.item, count(*) FILTER (NOT p.behind) AS compared,
+       count(*) FILTER (NOT p.behind AND p.wrong) AS wrong, min(p.draw_id) FILTER (NOT p.behind AND p.wrong) AS first_wrong,
+       count(*) FILTER (p.behind) AS behind
+FROM tracked t LEFT JOIN paired p ON p.tracking_id = t.tracking_id
+GROUP BY t.tracking_id, t.series_id, t.item
+"""
+
 REFERENCE_SQL = {
+    "atypical_backtest": ATYPICAL_BACKTEST_SQL,
+    "longest_absences": LONGEST_ABSENCES_SQL,
+    "sales_by_rollovers": SALES_BY_ROLLOVERS_SQL,
+    "history_at_runs": HISTORY_AT_RUNS_SQL,
+    "refresh_registered_series": REFRESH_REGISTERED_SERIES_SQL,
     "replay_draw_range": REPLAY_DRAW_RANGE_SQL,
     "item_stats_by_key": ITEM_STATS_BY_KEY_SQL,
     "award_ecdf_vs_geometric": AWARD_ECDF_VS_GEOMETRIC_SQL,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from drawstats.operators import frequency as FR
 from drawstats.operators import sequences as S
 from drawstats.operators.ordinals import DEFAULT_BLOCK, number_rows
 from drawstats.plans.frequency import clean_history
@@ -188,3 +189,16 @@ def streak_report_by_item(spark: SparkSession, base: str) -> DataFrame:
         *ITEM, "streak", "first_id", "first_date", "last_id", "last_date", "length",
         (F.col("_within") + F.col("_before")).cast("long").alias("rank"),
     )
+
+
+def longest_absences(spark: SparkSession, base: str, count: int = 10) -> DataFrame:
+    """The ``count`` longest absences of any item in each series, with their first and last draws."""
+    p = positioned_history(spark, base)
+    extent = p.groupBy("series_id").agg(F.max("pos").alias("trials"), F.max("universe_size").alias("universe_size"))
+    found = S.absences(item_waits_df(spark, base), FR.universe(extent).select(*ITEM, "trials"), ITEM)
+    longest = Window.partitionBy("series_id").orderBy(F.desc("length"), "start_pos", "item")
+    top = found.withColumn("rank", F.row_number().over(longest)).filter(F.col("rank") <= count)
+    for end, pos in (("first", "start_pos"), ("last", "end_pos")):
+        dated = p.select("series_id", F.col("pos").alias(pos), F.col("draw_id").alias(f"{end}_id"), F.col("draw_date").alias(f"{end}_date"))
+        top = top.join(dated, ["series_id", pos])
+    return top.select("series_id", "rank", "item", "first_id", "first_date", "last_id", "last_date", "length", "lasting")

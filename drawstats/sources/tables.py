@@ -118,6 +118,19 @@ BASKETS = T.StructType(
     ]
 )
 
+#: Registered 0/1 series that follow an item of a stored series, or its top-tier award.
+TRACKED_SERIES = T.StructType(
+    [
+        T.StructField("tracking_id", T.LongType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("series_id", T.LongType()),
+        T.StructField("item", T.IntegerType()),
+        T.StructField("first_draw_id", T.LongType()),
+        T.StructField("bits", T.StringType()),
+        T.StructField("registered_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "draws": DRAWS,
     "winners": WINNERS,
@@ -126,6 +139,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "draw_lines": DRAW_LINES,
     "packed_series": PACKED_SERIES,
     "refresh_runs": REFRESH_RUNS,
+    "tracked_series": TRACKED_SERIES,
     "deletion_requests": DELETION_REQUESTS,
     "baskets": BASKETS,
 }

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 VIEWS = ["draws", "series", "winners", "deletion_requests", "draw_lines", "packed_series",
-         "refresh_runs", "result_pages", "baskets"]
+         "refresh_runs", "result_pages", "baskets", "tracked_series"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

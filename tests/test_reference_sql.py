@@ -9,6 +9,11 @@ from drawstats.plans.reference_sql import REFERENCE_SQL, STATISTIC_SQL
 from tests.compare import assert_same, duck
 
 JOBS = {
+    "atypical_backtest": frequency.atypical_backtest,
+    "longest_absences": sequences.longest_absences,
+    "sales_by_rollovers": draws.sales_by_rollovers,
+    "history_at_runs": quality.history_at_runs,
+    "refresh_registered_series": catalog.refresh_registered_series,
     "replay_draw_range": frequency.replay_draw_range,
     "item_stats_by_key": frequency.item_stats_by_key,
     "award_ecdf_vs_geometric": stats.award_ecdf_vs_geometric,
