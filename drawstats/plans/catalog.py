@@ -20,6 +20,9 @@ from drawstats.sources.tables import History
 
 LABEL = ["label"]
 
+#: Characters of a registered string that are split at a time.
+PIECE = 4096
+
 
 def registrations(spark: SparkSession, base: str) -> DataFrame:
     """Latest registration per label with its rejection reason and active flag."""
@@ -128,10 +131,9 @@ def check_tracked(tracked: DataFrame, clean: DataFrame) -> DataFrame:
     draws after the last character.
     """
     drawn = clean.select("series_id", "draw_id", "items", "winners_1")
-    chars = tracked.select("tracking_id", "series_id", "item", "first_draw_id", F.posexplode(F.split("bits", "", -1)).alias("_i", "_c")).filter("_c <> ''")
-    chars = chars.withColumn("draw_id", F.col("first_draw_id") + F.col("_i"))
     wrong = F.col("_c") != F.when(_followed(), "1").otherwise("0")
-    compared = chars.join(drawn, ["series_id", "draw_id"]).groupBy("tracking_id").agg(
+    # The short table of strings gives very many characters, so they must not be broadcast.
+    compared = _characters(tracked).hint("merge").join(drawn, ["series_id", "draw_id"]).groupBy("tracking_id").agg(
         F.count(F.lit(1)).alias("compared"), F.count_if(wrong).alias("wrong"), F.min(F.when(wrong, F.col("draw_id"))).alias("first_wrong")
     )
     ends = tracked.select("tracking_id", "series_id", (F.col("first_draw_id") + F.length("bits")).alias("_end"))
@@ -144,6 +146,15 @@ def check_tracked(tracked: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def _characters(tracked: DataFrame) -> DataFrame:
+    """Every character ``_c`` of the registered strings with its draw id, split piece by piece."""
+    followed = ["tracking_id", "series_id", "item"]
+    pieces = F.regexp_extract_all("bits", F.lit(f"(?s).{{1,{PIECE}}}"), 0)
+    split = tracked.select(*followed, "first_draw_id", F.posexplode(pieces).alias("_piece", "_text"))
+    chars = split.select(*followed, (F.col("first_draw_id") + F.col("_piece") * PIECE).alias("_first"), F.posexplode(F.split("_text", "", -1)).alias("_i", "_c"))
+    return chars.filter("_c <> ''").select(*followed, (F.col("_first") + F.col("_i")).alias("draw_id"), "_c")
+
+
 def _followed() -> Column:
     """Whether a draw holds the followed ``item``, or has a top-tier winner if that is null."""
     return F.when(F.col("item").isNull(), F.coalesce(F.col("winners_1") > 0, F.lit(False))).otherwise(F.array_contains("items", F.col("item")))
