@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from drawstats.plans import catalog, frequency, ingest
 from drawstats.sources import delimited
-from drawstats.sources.tables import History
+from drawstats.sources.tables import DRAWS, History
 from drawstats.streaming import ingest as stream
 from tests.history import draw_row, series_row, write_tables
 
@@ -49,6 +50,13 @@ def test_written_files_load_back(spark, scratch, separator):
     assert {(r.file_name.rpartition("/")[2], r.line_no, r.reason) for r in bad} == {("broken.txt", 2, "wrong_field_count"), ("broken.txt", 3, "bad_field")}
 
 
+def test_every_series_is_written_to_few_files(spark, scratch):
+    draws = spark.createDataFrame([draw_row(s, i, [1, 2]) for i in range(1, 41) for s in (1, 2)], DRAWS).repartition(8)
+    delimited.write_draw_files(draws, f"{scratch}/files")
+    assert [len(list(Path(scratch, "files", f"series_id={s}").glob("*.txt"))) for s in (1, 2)] == [1, 1]
+    assert delimited.typed_lines(delimited.text_files(spark.read, f"{scratch}/files"), "|").filter("ok").count() == 80
+
+
 def test_text_files_stream_in(spark, scratch):
     written = write_tables(spark, f"{scratch}/written", series=[series_row(1, 9, 2)], draws=[draw_row(1, i, [i, 9]) for i in (1, 2, 3)])
     ingest.run_write_delimited(spark, written, f"{scratch}/files")
