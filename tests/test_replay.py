@@ -52,6 +52,7 @@ def test_waits_over_blocks(spark, history, monkeypatch):
 JOBS = [
     sequences.item_waits,
     stats.box_plot_stats,
+    stats.kruskal_wallis_streaks,
 ]
 
 
