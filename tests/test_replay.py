@@ -53,6 +53,7 @@ JOBS = [
     sequences.item_waits,
     stats.box_plot_stats,
     stats.kruskal_wallis_streaks,
+    sequences.waits_with_streaks,
 ]
 
 
