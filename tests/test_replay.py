@@ -54,6 +54,7 @@ JOBS = [
     stats.box_plot_stats,
     stats.kruskal_wallis_streaks,
     sequences.waits_with_streaks,
+    stats.wait_outliers,
 ]
 
 
