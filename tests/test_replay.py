@@ -55,6 +55,7 @@ JOBS = [
     stats.kruskal_wallis_streaks,
     sequences.waits_with_streaks,
     stats.wait_outliers,
+    sequences.item_streaks,
 ]
 
 
