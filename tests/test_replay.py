@@ -56,6 +56,7 @@ JOBS = [
     sequences.waits_with_streaks,
     stats.wait_outliers,
     sequences.item_streaks,
+    sequences.streak_summary,
 ]
 
 
