@@ -57,6 +57,7 @@ JOBS = [
     stats.wait_outliers,
     sequences.item_streaks,
     sequences.streak_summary,
+    sequences.longest_absences,
 ]
 
 
