@@ -58,6 +58,7 @@ JOBS = [
     sequences.item_streaks,
     sequences.streak_summary,
     sequences.longest_absences,
+    sequences.streak_report_by_item,
 ]
 
 
