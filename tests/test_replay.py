@@ -59,6 +59,7 @@ JOBS = [
     sequences.streak_summary,
     sequences.longest_absences,
     sequences.streak_report_by_item,
+    stats.smallest_fitting_order,
 ]
 
 
