@@ -60,6 +60,7 @@ JOBS = [
     sequences.longest_absences,
     sequences.streak_report_by_item,
     stats.smallest_fitting_order,
+    stats.fitting_order_groups,
 ]
 
 
