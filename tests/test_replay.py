@@ -61,6 +61,7 @@ JOBS = [
     sequences.streak_report_by_item,
     stats.smallest_fitting_order,
     stats.fitting_order_groups,
+    sequences.waits_to_rth,
 ]
 
 
