@@ -62,6 +62,7 @@ JOBS = [
     stats.smallest_fitting_order,
     stats.fitting_order_groups,
     sequences.waits_to_rth,
+    frequency.atypical_backtest,
 ]
 
 
