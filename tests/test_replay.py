@@ -63,6 +63,7 @@ JOBS = [
     stats.fitting_order_groups,
     sequences.waits_to_rth,
     frequency.atypical_backtest,
+    stats.kruskal_wallis_waits,
 ]
 
 
