@@ -64,6 +64,7 @@ JOBS = [
     sequences.waits_to_rth,
     frequency.atypical_backtest,
     stats.kruskal_wallis_waits,
+    stats.wait_box_stats,
 ]
 
 
