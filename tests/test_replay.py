@@ -65,6 +65,7 @@ JOBS = [
     frequency.atypical_backtest,
     stats.kruskal_wallis_waits,
     stats.wait_box_stats,
+    stats.ecdf_vs_geometric,
 ]
 
 
