@@ -66,6 +66,7 @@ JOBS = [
     stats.kruskal_wallis_waits,
     stats.wait_box_stats,
     stats.ecdf_vs_geometric,
+    stats.geometric_fit,
 ]
 
 
