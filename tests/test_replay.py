@@ -67,6 +67,7 @@ JOBS = [
     stats.wait_box_stats,
     stats.ecdf_vs_geometric,
     stats.geometric_fit,
+    sequences.wait_summary,
 ]
 
 
