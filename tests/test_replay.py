@@ -48,6 +48,27 @@ def test_waits_over_blocks(spark, history, monkeypatch):
     assert {tuple(r) for r in sequences.item_waits(spark, base).collect()} == expected
 
 
+def _runs(draws):
+    """Every run of draws that hold an item: item, ordinal, first and last position."""
+    found = []
+    for item in range(1, 8):
+        at = [pos for pos, items in enumerate(draws.values(), start=1) if item in items]
+        starts = [pos for pos in at if pos - 1 not in at]
+        found += [(item, n, a, next(p for p in range(a, len(draws) + 2) if p not in at) - 1) for n, a in enumerate(starts, start=1)]
+    return found
+
+
+@pytest.mark.parametrize("size", [1, 2, 7])
+def test_streaks_over_blocks(spark, history, monkeypatch, size):
+    monkeypatch.setattr(replay, "BLOCK", size)
+    base, draws = history
+    expected = {(1, item, n, first, last - first + 1) for item, n, first, last in _runs(draws)}
+    got = sequences.item_streaks(spark, base)
+    assert {tuple(r) for r in got.collect()} == expected
+    # Hits are not grouped into runs afterwards.
+    assert "_island" not in got._jdf.queryExecution().analyzed().toString()
+
+
 #: Jobs that lay out waits or replays, none of which may sort or shuffle every drawn item for it.
 JOBS = [
     sequences.item_waits,
