@@ -69,6 +69,18 @@ def test_streaks_over_blocks(spark, history, monkeypatch, size):
     assert "_island" not in got._jdf.queryExecution().analyzed().toString()
 
 
+def test_report_of_streaks_over_blocks(spark, history, monkeypatch):
+    monkeypatch.setattr(replay, "BLOCK", 7)
+    monkeypatch.setattr(sequences, "DEFAULT_BLOCK", 3)
+    base, draws = history
+    ids, expected = list(draws), set()
+    for item in range(1, 8):
+        own = sorted((first - last, n, ids[first - 1], ids[last - 1]) for i, n, first, last in _runs(draws) if i == item and last > first)
+        expected |= {(item, n, first, last, 1 - minus, rank) for rank, (minus, n, first, last) in enumerate(own, start=1)}
+    got = sequences.streak_report_by_item(spark, base).select("item", "streak", "first_id", "last_id", "length", "rank")
+    assert {tuple(r) for r in got.collect()} == expected
+
+
 #: Jobs that lay out waits or replays, none of which may sort or shuffle every drawn item for it.
 JOBS = [
     sequences.item_waits,
