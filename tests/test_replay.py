@@ -81,6 +81,11 @@ def test_report_of_streaks_over_blocks(spark, history, monkeypatch):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_waits_to_rth_filter_no_arrays(spark, history):
+    """Filters on arrays are not compiled, and every hit would pass one."""
+    assert "filter(array(" not in sequences.waits_to_rth(spark, history[0])._jdf.queryExecution().optimizedPlan().toString()
+
+
 #: Jobs that lay out waits or replays, none of which may sort or shuffle every drawn item for it.
 JOBS = [
     sequences.item_waits,
