@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from drawstats.operators import inference as INF
 from drawstats.operators import replay
 from drawstats.plans import frequency, sequences, stats
 from tests.history import draw_row, series_row, write_tables
@@ -86,6 +87,17 @@ def test_waits_to_rth_filter_no_arrays(spark, history):
     assert "filter(array(" not in sequences.waits_to_rth(spark, history[0])._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_waits_are_counted_once_for_a_fit(spark):
+    values = spark.range(40).selectExpr("id % 2 as k", "id % 7 as x", "1 as r", "0.25D as p").repartition(3)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else reuse shows only after a run
+    try:
+        plan = INF.goodness_of_fit(values, ["k"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("Range (") == 1
+
+
 #: Jobs that lay out waits or replays, none of which may sort or shuffle every drawn item for it.
 JOBS = [
     sequences.item_waits,
