@@ -9,6 +9,7 @@ import pytest
 from drawstats.operators import inference as INF
 from drawstats.operators import replay
 from drawstats.plans import frequency, sequences, stats
+from drawstats.sources.tables import History
 from tests.history import draw_row, series_row, write_tables
 
 
@@ -124,3 +125,16 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_waits_come_from_blocks_of_draws(spark, history, job):
     assert "FlatMapCoGroupsInArrow" in job(spark, history[0])._jdf.queryExecution().optimizedPlan().toString()
+
+
+#: Jobs whose tasks sort draws, so that a task's share of them must not grow with the table.
+SHARED = [
+    sequences.streak_summary,
+]
+
+
+@pytest.mark.parametrize("job", SHARED, ids=lambda job: job.__name__)
+def test_tasks_follow_the_parts_of_the_draws(spark, history, job):
+    plan = job(spark, history[0])._jdf.queryExecution().analyzed().toString()
+    parts = History(spark, history[0]).draws.rdd.getNumPartitions()
+    assert "RepartitionByExpression [series_id" in plan and f", {frequency.TASKS_PER_PART * parts}" in plan
