@@ -83,6 +83,19 @@ def test_report_of_streaks_over_blocks(spark, history, monkeypatch):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+@pytest.mark.parametrize("size", [1, 7, 1024])
+def test_longest_absences_over_blocks(spark, history, monkeypatch, size):
+    monkeypatch.setattr(replay, "BLOCK", size)
+    base, draws = history
+    ids, found = list(draws), []
+    for item in range(1, 8):
+        at = [0] + [pos for pos, items in enumerate(draws.values(), start=1) if item in items] + [len(draws) + 1]
+        found += [(a + 1 - b, a + 1, item, ids[a], ids[b - 2]) for a, b in zip(at, at[1:]) if b - a > 1]
+    expected = {(rank, item, first, last, -minus) for rank, (minus, _, item, first, last) in enumerate(sorted(found)[:4], start=1)}
+    got = sequences.longest_absences(spark, base, count=4).select("rank", "item", "first_id", "last_id", "length")
+    assert {tuple(r) for r in got.collect()} == expected
+
+
 def test_waits_to_rth_filter_no_arrays(spark, history):
     """Filters on arrays are not compiled, and every hit would pass one."""
     assert "filter(array(" not in sequences.waits_to_rth(spark, history[0])._jdf.queryExecution().optimizedPlan().toString()
