@@ -96,6 +96,18 @@ def test_longest_absences_over_blocks(spark, history, monkeypatch, size):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_outliers_are_chosen_within_blocks(spark, history, monkeypatch):
+    monkeypatch.setattr(replay, "BLOCK", 7)
+    base, _ = history
+    waits = sequences.item_waits(spark, base).collect()
+    box = {r.item: r for r in stats.wait_box_stats(spark, base).collect()}
+    expected = {tuple(w) for w in waits if not box[w.item].lower_whisker <= w.wait <= box[w.item].upper_whisker}
+    got = stats.wait_outliers(spark, base)
+    assert expected and {tuple(r) for r in got.collect()} == expected
+    # The whiskers go to the blocks, and no wait is sorted to meet them.
+    assert got._jdf.queryExecution().analyzed().toString().splitlines()[1].split()[1] == "FlatMapCoGroupsInArrow"
+
+
 def test_waits_to_rth_filter_no_arrays(spark, history):
     """Filters on arrays are not compiled, and every hit would pass one."""
     assert "filter(array(" not in sequences.waits_to_rth(spark, history[0])._jdf.queryExecution().optimizedPlan().toString()
