@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from drawstats.operators import describe as D
 from drawstats.operators import inference as INF
 from drawstats.operators import replay
 from drawstats.plans import frequency, sequences, stats
@@ -108,6 +109,12 @@ def test_outliers_are_chosen_within_blocks(spark, history, monkeypatch):
     assert got._jdf.queryExecution().analyzed().toString().splitlines()[1].split()[1] == "FlatMapCoGroupsInArrow"
 
 
+def test_box_stats_need_no_join(spark):
+    values = spark.range(40).selectExpr("id % 2 as k", "id * id % 7 as v")
+    plan = D.box_stats(D.histogram(values, ["k"], "v"), ["k"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_waits_to_rth_filter_no_arrays(spark, history):
     """Filters on arrays are not compiled, and every hit would pass one."""
     assert "filter(array(" not in sequences.waits_to_rth(spark, history[0])._jdf.queryExecution().optimizedPlan().toString()
@@ -156,6 +163,7 @@ def test_waits_come_from_blocks_of_draws(spark, history, job):
 SHARED = [
     sequences.streak_summary,
     frequency.atypical_backtest,
+    stats.wait_box_stats,
 ]
 
 
