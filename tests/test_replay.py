@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -115,6 +116,29 @@ def test_box_stats_need_no_join(spark):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize("size", [1, 7, 1024])
+def test_waits_to_rth_over_blocks(spark, history, monkeypatch, size):
+    monkeypatch.setattr(replay, "BLOCK", size)
+    base, draws = history
+    expected = set()
+    for item in range(1, 8):
+        at = [0] + [pos for pos, items in enumerate(draws.values(), start=1) if item in items]
+        expected |= {(item, r, n // r, at[n], at[n] - at[n - r]) for r in (2, 3) for n in range(r, len(at), r)}
+    got = sequences.waits_to_rth(spark, base)
+    assert {tuple(r)[1:] for r in got.collect()} == expected
+    # Hits are not sent out once more to look back at earlier ones.
+    assert "lag(" not in got._jdf.queryExecution().analyzed().toString()
+
+
+def test_fits_count_waits_within_blocks(spark, history, monkeypatch):
+    monkeypatch.setattr(replay, "BLOCK", 7)
+    base, _ = history
+    expected = Counter((w.item, w.r, w.wait) for w in sequences.waits_to_rth(spark, base).collect())
+    counts = replay.wait_counts(frequency.clean_blocks(spark, base), [2, 3]).groupBy("item", "r", "wait").sum("times")
+    assert {tuple(r)[:3]: r[3] for r in counts.collect()} == expected
+    assert "lag(" not in stats.fitting_order_groups(spark, base)._jdf.queryExecution().analyzed().toString()
+
+
 def test_waits_to_rth_filter_no_arrays(spark, history):
     """Filters on arrays are not compiled, and every hit would pass one."""
     assert "filter(array(" not in sequences.waits_to_rth(spark, history[0])._jdf.queryExecution().optimizedPlan().toString()
