@@ -50,6 +50,20 @@ def test_written_files_load_back(spark, scratch, separator):
     assert {(r.file_name.rpartition("/")[2], r.line_no, r.reason) for r in bad} == {("broken.txt", 2, "wrong_field_count"), ("broken.txt", 3, "bad_field")}
 
 
+def test_exchanged_files_are_read_once(spark, scratch):
+    draws = [
+        draw_row(1, 1, [4, 3]), draw_row(1, 1, [4, 3]), draw_row(1, 2, [1, 2], winners_1=None), draw_row(1, 3, [1, None]),
+        draw_row(2, 1, []), draw_row(2, 2, None), draw_row(2, 3, [7, 6, 5]),
+    ]
+    base = write_tables(spark, f"{scratch}/base", series=[series_row(1, 9, 2), series_row(2, 9, None)], draws=draws)
+    got = ingest.exchange_draw_files(spark, base)
+    rows = {(r.series_id, r.draw_id, tuple(r["items"]), r.winners_1, r.payout_3) for r in got.collect()}
+    assert rows == {(1, 1, (3, 4), 0, None), (1, 2, (1, 2), None, None), (2, 1, (), 0, None), (2, 3, (5, 6, 7), 0, None)}
+    assert got.count() == 4
+    # No line number is asked for, so the lines are not read again to count those before each part.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_every_series_is_written_to_few_files(spark, scratch):
     draws = spark.createDataFrame([draw_row(s, i, [1, 2]) for i in range(1, 41) for s in (1, 2)], DRAWS).repartition(8)
     delimited.write_draw_files(draws, f"{scratch}/files")
