@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from drawstats.operators import describe as D
+from drawstats.operators import frequency as FR
 from drawstats.operators import inference as INF
 from drawstats.operators import replay
 from drawstats.plans import frequency, sequences, stats
@@ -40,6 +41,37 @@ def test_replay_over_blocks(spark, history):
     assert "FlatMapCoGroupsInArrow" in got._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_ranges_take_the_latest_draw_of_shorter_series(spark):
+    ids = {1: [-2, 0, 1, 2, 5, 6, 9], 2: [1, 2, 3], 3: [-4, -1], 4: [7], 5: [1, 20]}
+    clean = spark.createDataFrame([(s, d) for s, own in ids.items() for d in own], "series_id long, draw_id long")
+    ranges = [(5, None), (8, 4), (2, 2), (-3, 1), (0, None), (30, 25), (6, -1), (-5, -2)]
+    inside, before = set(), set()
+    for request, (first, last) in enumerate(ranges):
+        for series, own in ids.items():
+            ends = sorted(max(own) if end is None and i else max(1, min(end, max(own))) for i, end in enumerate((first, last)))
+            held = [d for d in own if ends[0] <= d <= ends[1]]
+            inside |= {(request, series, d) for d in held}
+            before |= {(request, series, d) for d in own if held and d < held[0]}
+    columns = ["request", "series_id", "draw_id"]
+    assert {tuple(r) for r in FR.ids_between(clean, ranges).select(columns).collect()} == inside
+    asked = {r[:2] for r in inside}
+    assert {tuple(r) for r in FR.ids_before(clean, ranges).select(columns).collect() if r[:2] in asked} == before
+
+
+def test_more_ranges_need_no_more_shuffles(spark, history):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows only after a run
+    try:
+        plans = [
+            frequency.replay_draw_range(spark, history[0], ranges)._jdf.queryExecution().executedPlan().toString()
+            for ranges in ({"a": (9, None)}, {"a": (9, None), "b": (40, 7), "c": (3, 5)})
+        ]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    one, three = (plan.count("Exchange hashpartitioning") for plan in plans)
+    assert one == three
+
+
 def test_waits_over_blocks(spark, history, monkeypatch):
     monkeypatch.setattr(replay, "BLOCK", 7)
     base, draws = history
