value_runs: sort the items of a draw once

Symptom: CPU time grew with the square of the number of items in a draw, and was 755 s a GB on the check tables.
Evidence: the plan had a filter on draws without runs below the sort of their items. It worked out all runs a first time and sorted the draw's items again for every item it compared. In the event log of 8,000 draws, 20 items a draw took 1.9 CPU seconds and 80 items took 30.9.
Fix: leave out draws without runs after the runs are laid out, so Spark adds no such filter and each draw is sorted and searched once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 910 -> 426 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 66 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4489 -> 1616 s, shuffle 4.62 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 52 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 871 -> 413 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 66 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -35,10 +35,13 @@ def _with_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def value_runs(spark: SparkSession, base: str) -> DataFrame:
-    """Maximal runs of adjacent item values inside each clean draw."""
-    return _with_runs(spark, base).select(
-        "series_id", "draw_id", F.inline("_runs")
-    ).select("series_id", "draw_id", "first_item", "length")
+    """Maximal runs of adjacent item values inside each clean draw.
+
+    Draws without a run are left out after the runs are laid out.  A plain ``inline`` would
+    have Spark look for them first, and sort a draw's items again for every item it compares.
+    """
+    runs = _with_runs(spark, base).select("series_id", "draw_id", F.inline_outer("_runs"))
+    return runs.filter("first_item IS NOT NULL").select("series_id", "draw_id", "first_item", "length")
 
 
 def value_run_profile(spark: SparkSession, base: str) -> DataFrame:

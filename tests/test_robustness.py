@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from drawstats.functions.special import betainc, binom_two_sided
 from drawstats.operators import inference
-from drawstats.plans import frequency, stats
+from drawstats.plans import frequency, sets, stats
+from drawstats.session import SHARE_INTERMEDIATES
 from drawstats.sources import delimited
+from tests.history import draw_row, series_row, write_tables
 
 
 def test_oversized_item_is_a_parse_failure(spark):
@@ -51,6 +53,22 @@ def test_item_stats_reads_only_what_it_needs(spark, data_root):
     assert "revenue" not in plan.split("Relation")[0] and "payout_1" not in plan.split("Relation")[0]
 
 
+def test_items_are_sorted_once_for_value_runs(spark, scratch):
+    draws = [
+        draw_row(1, 1, [5, 1, 2, 9, 4]), draw_row(1, 1, [5, 1, 2, 9, 4]), draw_row(1, 2, []), draw_row(1, 3, None),
+        draw_row(1, 4, [3, None]), draw_row(1, 5, [9]), draw_row(2, 1, [1]),
+    ]
+    base = write_tables(spark, scratch, series=[series_row(1, 9, None)], draws=draws)
+    shared = spark.conf.get(SHARE_INTERMEDIATES)
+    spark.conf.set(SHARE_INTERMEDIATES, "false")  # kept draws would hide where they are sorted
+    try:
+        runs = sets.value_runs(spark, base)
+    finally:
+        spark.conf.set(SHARE_INTERMEDIATES, shared)
+    assert sorted(map(tuple, runs.collect())) == [(1, 1, 1, 2), (1, 1, 4, 2), (1, 1, 9, 1), (1, 5, 9, 1)]
+    assert runs._jdf.queryExecution().optimizedPlan().toString().count("sort_array(") == 1
+
+
 def test_periods_and_order_groups(spark, data_root):
     base = f"{data_root}/sf0.001"
     years = stats.uniformity_test_by_period(spark, base)
